@@ -35,10 +35,10 @@ def detection_counts(detections: DataFrame, threshold: float = CONFIDENCE_THRESH
     list gives zeros.  Counting is array arithmetic inside the row: no explode,
     no shuffle.
     """
-    counts = {
-        name: F.size(F.filter("boxes", lambda b, cid=cid: _counted(b, threshold) & (b["class_id"] == cid))).cast("int")
-        for name, cid in COUNTED_CLASSES.items()
-    }
+    def of_class(cid: int):
+        return lambda b: _counted(b, threshold) & (b["class_id"] == cid)
+
+    counts = {name: F.size(F.filter("boxes", of_class(cid))).cast("int") for name, cid in COUNTED_CLASSES.items()}
     return detections.where(F.col("boxes").isNotNull()).select(
         "frame_id", "street", "execution_time", *[c.alias(n) for n, c in counts.items()]
     )
