@@ -101,18 +101,20 @@ def read_live_weather(spark: SparkSession, live_table: str, with_extras: bool =
     return rows if with_extras else live_weather_table(rows)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; when any fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query ends; when any fails, stop the others and raise its error.
+
+    Only the given queries are watched, not every query of the session.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
