@@ -358,3 +358,158 @@ def approx_active_streets(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     return enriched.groupBy(hour).agg(
         F.greatest(F.approx_count_distinct("street", rsd), F.lit(1)).cast("bigint").alias("active_streets")
     )
+
+
+# DuckDB statements of the same analytics, for cross-checking.  ``lt`` and ``lw``
+# are the live tables, written with plain street-wide window functions.
+def _analytics_sql() -> dict[str, str]:
+    from streetlens.operators.enrich import LIVE_TRAFFIC_SQL, LIVE_WEATHER_SQL
+    from streetlens.sources.sqltext import with_ctes
+
+    lt = [("lt", LIVE_TRAFFIC_SQL)]
+    lw = [("lw", LIVE_WEATHER_SQL)]
+    gap_s = "(epoch_us(execution_time) - epoch_us(prev_time)) / 1e6"
+    high_share = "avg(CASE WHEN traffic_density = 'high' THEN 1e0 ELSE 0e0 END)"
+    asof = (
+        "SELECT street, execution_time, traffic_density, score, CASE WHEN ok THEN wt END AS weather_time, "
+        "CASE WHEN ok THEN weather_main END AS weather_main, CASE WHEN ok THEN temperature END AS temperature, "
+        "CASE WHEN ok THEN humidity END AS humidity FROM ("
+        "SELECT lt.street, lt.execution_time, lt.traffic_density, lt.density_score AS score, w.wt, w.weather_main, "
+        "w.temperature, w.humidity, coalesce(epoch_us(lt.execution_time) - epoch_us(w.wt) <= 1800000000, false) AS ok "
+        "FROM lt ASOF LEFT JOIN (SELECT street AS ws, execution_time AS wt, weather_main, temperature, humidity FROM lw) w "
+        "ON lt.street = w.ws AND lt.execution_time >= w.wt)"
+    )
+    part = (
+        "CASE WHEN hour(execution_time) < 6 THEN 'night' WHEN hour(execution_time) < 12 THEN 'morning' "
+        "WHEN hour(execution_time) < 18 THEN 'afternoon' ELSE 'evening' END"
+    )
+    episodes = with_ctes(
+        lt
+        + [
+            ("h", "SELECT street, execution_time, density_score, lag(execution_time) OVER (PARTITION BY street "
+                  "ORDER BY execution_time) AS prev_time FROM lt WHERE traffic_density = 'high'"),
+            ("g", f"SELECT *, sum(CASE WHEN prev_time IS NULL OR {gap_s} > 300 THEN 1 ELSE 0 END) OVER (PARTITION BY "
+                  "street ORDER BY execution_time ROWS UNBOUNDED PRECEDING) AS episode FROM h"),
+        ],
+        "SELECT street, min(execution_time) AS episode_start, max(execution_time) AS episode_end, count(*) AS observations, "
+        "max(density_score) AS max_score FROM g GROUP BY street, episode",
+    )
+    prior_date = "make_date(year, month, day)"
+    return {
+        "hourly_traffic_profile": with_ctes(
+            lt,
+            "SELECT street, execution_hour AS hour, count(*) AS observations, avg(car) AS avg_car, "
+            f"avg(motorcycle) AS avg_motorcycle, avg(density_score) AS avg_score, {high_share} AS high_share "
+            "FROM lt GROUP BY street, execution_hour",
+        ),
+        "weekday_traffic_trend": with_ctes(
+            lt,
+            "SELECT street, dayname(execution_time) AS day_of_week, CAST(isodow(execution_time) AS INTEGER) AS weekday, "
+            "count(*) AS observations, "
+            + ", ".join(f"avg({v}) AS avg_{v}" for v in VEHICLE_CLASSES)
+            + " FROM lt GROUP BY ALL",
+        ),
+        "density_distribution": with_ctes(
+            lt,
+            "SELECT street, CAST(execution_time AS DATE) AS obs_date, "
+            + ", ".join(f"CAST(sum(CASE WHEN traffic_density = '{x}' THEN 1 ELSE 0 END) AS BIGINT) AS {x}" for x in ("low", "medium", "high"))
+            + " FROM lt GROUP BY ALL",
+        ),
+        "peak_hour_per_street": with_ctes(
+            lt
+            + [("h", "SELECT street, execution_hour AS peak_hour, avg(density_score) AS avg_score, count(*) AS observations "
+                     "FROM lt WHERE density_score IS NOT NULL GROUP BY ALL")],
+            "SELECT street, peak_hour, avg_score, observations FROM h QUALIFY row_number() OVER (PARTITION BY street "
+            "ORDER BY avg_score DESC, peak_hour ASC) = 1",
+        ),
+        "busiest_streets_top_k": with_ctes(
+            lt
+            + [("d", "SELECT CAST(execution_time AS DATE) AS obs_date, street, avg(density_score) AS avg_score, "
+                     "count(*) AS observations FROM lt WHERE density_score IS NOT NULL GROUP BY ALL"),
+               ("r", "SELECT obs_date, CAST(row_number() OVER (PARTITION BY obs_date ORDER BY avg_score DESC, street ASC) "
+                     "AS INTEGER) AS rank, street, avg_score, observations FROM d")],
+            "SELECT * FROM r WHERE rank <= 10",
+        ),
+        "traffic_anomalies": with_ctes(
+            lt
+            + [("b", "SELECT street, execution_hour, avg(density_score) AS baseline_mean, stddev_samp(density_score) AS "
+                     "baseline_std, count(*) AS n FROM lt WHERE density_score IS NOT NULL GROUP BY ALL "
+                     "HAVING count(*) >= 10 AND stddev_samp(density_score) > 0"),
+               ("z", "SELECT lt.street, lt.execution_time, lt.density_score AS score, b.baseline_mean, b.baseline_std, "
+                     "(lt.density_score - b.baseline_mean) / b.baseline_std AS z FROM lt JOIN b "
+                     "ON lt.street = b.street AND lt.execution_hour = b.execution_hour WHERE lt.density_score IS NOT NULL")],
+            "SELECT * FROM z WHERE abs(z) >= 3",
+        ),
+        "congestion_episodes": episodes,
+        "congestion_session_stream": episodes,
+        "camera_outages": with_ctes(
+            lt
+            + [("p", "SELECT street, execution_time, lag(execution_time) OVER (PARTITION BY street ORDER BY execution_time) "
+                     "AS prev_time FROM lt")],
+            f"SELECT street, prev_time AS gap_start, execution_time AS gap_end, {gap_s} / 60 AS gap_minutes FROM p "
+            f"WHERE prev_time IS NOT NULL AND {gap_s} / 60 > 30",
+        ),
+        "density_transitions": with_ctes(
+            lt
+            + [("p", "SELECT street, lag(traffic_density) OVER (PARTITION BY street ORDER BY execution_time) AS from_density, "
+                     "traffic_density AS to_density, row_number() OVER (PARTITION BY street ORDER BY execution_time) AS i FROM lt")],
+            "SELECT street, from_density, to_density, count(*) AS transitions FROM p WHERE i > 1 GROUP BY ALL",
+        ),
+        "rain_onsets": with_ctes(
+            lw
+            + [("p", "SELECT street, execution_time, weather_main, weather_description, lag(execution_time) OVER w AS previous_time, "
+                     "lag(weather_main) OVER w AS prev_main FROM lw WINDOW w AS (PARTITION BY street ORDER BY execution_time)")],
+            "SELECT street, execution_time, previous_time, weather_main, weather_description FROM p WHERE "
+            "weather_main IN ('Rain', 'Drizzle', 'Thunderstorm') AND prev_main IS NOT NULL AND "
+            "prev_main NOT IN ('Rain', 'Drizzle', 'Thunderstorm')",
+        ),
+        "traffic_weather_asof": with_ctes(lt + lw, asof),
+        "weather_effect_on_traffic": with_ctes(
+            lt + lw + [("a", asof)],
+            f"SELECT weather_main, {part} AS part_of_day, count(*) AS observations, avg(score) AS avg_score, "
+            f"{high_share} AS high_share FROM a WHERE weather_main IS NOT NULL GROUP BY ALL",
+        ),
+        "daily_conditions": (
+            "SELECT t.year, t.month, t.day, t.street, t.part_of_day, t.car_per_observation, t.motorcycle_per_observation, "
+            "w.avg_temperature, w.avg_humidity, w.avg_heat_index FROM daily_traffic_prior t JOIN daily_weather_prior w "
+            "ON t.year = w.year AND t.month = w.month AND t.day = w.day AND t.street = w.street AND t.part_of_day = w.part_of_day"
+        ),
+        "rolling_7day_traffic": with_ctes(
+            [("d", f"SELECT street, {prior_date} AS obs_date, avg(CAST(car_per_observation AS DOUBLE)) AS car_daily "
+                   "FROM daily_traffic_prior GROUP BY ALL HAVING avg(car_per_observation) IS NOT NULL")],
+            "SELECT street, obs_date, car_daily, avg(car_daily) OVER w AS car_7day, CAST(count(*) OVER w AS INTEGER) AS "
+            "days_in_window FROM d WINDOW w AS (PARTITION BY street ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAYS "
+            "PRECEDING AND CURRENT ROW)",
+        ),
+        "street_rank_by_day": (
+            f"SELECT {prior_date} AS obs_date, part_of_day, street, car_per_observation, CAST(rank() OVER (PARTITION BY "
+            f"{prior_date}, part_of_day ORDER BY car_per_observation DESC) AS INTEGER) AS rank FROM daily_traffic_prior "
+            "WHERE car_per_observation IS NOT NULL"
+        ),
+        "part_of_day_profile": (
+            "SELECT street, part_of_day, count(*) AS days, avg(CAST(car_per_observation AS DOUBLE)) AS car_mean, "
+            "avg(CAST(motorcycle_per_observation AS DOUBLE)) AS motorcycle_mean FROM daily_traffic_prior GROUP BY ALL"
+        ),
+        "wind_rose": with_ctes(
+            lw,
+            "SELECT street, wind_direction, count(*) AS observations, avg(CAST(wind_speed AS DOUBLE)) AS avg_wind_speed, "
+            "max(wind_speed) AS max_wind_speed FROM lw GROUP BY ALL",
+        ),
+        "comfort_summary": with_ctes(
+            lw,
+            "SELECT street, CAST(execution_time AS DATE) AS obs_date, thermal_comfort, humidity_level, count(*) AS observations "
+            "FROM lw GROUP BY ALL",
+        ),
+        "heat_alerts": with_ctes(
+            lw, "SELECT street, execution_time, temperature, humidity, heat_index, humidex FROM lw WHERE heat_index >= 40"
+        ),
+        "hourly_weather_rollup": with_ctes(
+            lw,
+            "SELECT street, CAST(execution_time AS DATE) AS obs_date, execution_hour AS hour, count(*) AS observations, "
+            "avg(CAST(temperature AS DOUBLE)) AS avg_temperature, max(temperature) AS max_temperature, "
+            "avg(CAST(humidity AS DOUBLE)) AS avg_humidity, avg(CAST(humidex AS DOUBLE)) AS avg_humidex FROM lw GROUP BY ALL",
+        ),
+    }
+
+
+ANALYTICS_SQL = _analytics_sql()

@@ -59,3 +59,26 @@ def traffic_message_value(counts: DataFrame) -> DataFrame:
         fields.append(F.col(name).alias(MESSAGE_KEYS.get(name, name)))
     fields.append(F.date_format("execution_time", WIRE_TIME_PATTERN).alias("execution_time"))
     return counts.select("frame_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+
+
+# DuckDB statements of the same counts, for cross-checking.
+def _counted_sql(cid: str) -> str:
+    return (
+        f"len(list_filter(boxes, lambda b: b.class_id IS NOT NULL AND b.confidence IS NOT NULL "
+        f"AND b.confidence > {CONFIDENCE_THRESHOLD}{cid}))"
+    )
+
+
+DETECTION_COUNTS_SQL = (
+    "SELECT frame_id, street, execution_time, "
+    + ", ".join(
+        f"CAST({_counted_sql(f' AND b.class_id = {cid}')} AS INTEGER) AS {name}" for name, cid in COUNTED_CLASSES.items()
+    )
+    + " FROM camera_detections WHERE boxes IS NOT NULL"
+)
+
+DETECTION_CLASS_TOTALS_SQL = (
+    "SELECT street, b.class_id AS class_id, count(*) AS boxes, avg(b.confidence) AS avg_confidence FROM "
+    "(SELECT street, unnest(boxes) AS b FROM camera_detections) WHERE b.class_id IS NOT NULL AND "
+    f"b.confidence IS NOT NULL AND b.confidence > {CONFIDENCE_THRESHOLD} GROUP BY ALL"
+)

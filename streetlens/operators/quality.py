@@ -230,3 +230,98 @@ def weather_range_violations(enriched_weather: DataFrame) -> DataFrame:
     return enriched_weather.select("msg_id", "street", "execution_time", F.inline(hits)).select(
         "msg_id", "street", "execution_time", "field", "value"
     )
+
+
+# DuckDB statements of the same checks, for cross-checking.
+def _quality_sql() -> dict[str, str]:
+    from streetlens.operators.enrich import LIVE_TRAFFIC_SQL, TRAFFIC_ENRICH_SQL, WEATHER_ENRICH_SQL
+    from streetlens.sources.messages import _DUCKDB_TIME_REGEX, _duckdb_payloads
+    from streetlens.sources.sqltext import with_ctes
+
+    te = [("te", TRAFFIC_ENRICH_SQL)]
+    lag = "(epoch_us(broker_time) - epoch_us(execution_time)) / 1e6"
+    objects = [("tp", _duckdb_payloads("traffic_messages")), ("wp", _duckdb_payloads("weather_messages"))]
+
+    def dup(topic: str, src: str) -> str:
+        return (
+            f"SELECT '{topic}' AS topic, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id, count(*) AS copies, "
+            f"any_value(raw_value) AS raw_value FROM {src} WHERE is_object GROUP BY raw_value HAVING count(*) >= 2"
+        )
+
+    def unexpected(topic: str, src: str) -> str:
+        declared = ", ".join(f"'{k}'" for k in DECLARED_KEYS[topic])
+        return (
+            f"SELECT '{topic}' AS topic, k AS json_key, count(*) AS messages, min(msg_id) AS first_msg_id FROM ("
+            f"SELECT msg_id, unnest(list_distinct(json_keys(j))) AS k FROM {src} WHERE is_object) "
+            f"WHERE k NOT IN ({declared}) GROUP BY k"
+        )
+
+    def field(topic: str, src: str, key: str) -> str:
+        path = f'$."{key}"' if " " in key else f"$.{key}"
+        kind = f"json_type(j, '{path}')"
+        if topic == "traffic" and key in TRAFFIC_INTEGER_KEYS:
+            ok = (f"{kind} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '{path}') AS HUGEINT) "
+                  "BETWEEN -2147483648 AND 2147483647")
+        elif topic == "weather" and key in WEATHER_NUMBER_KEYS:
+            ok = f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+        elif key == "execution_time":
+            ok = (f"{kind} = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '{path}'), '{_DUCKDB_TIME_REGEX}') "
+                  f"AND try_strptime(json_extract_string(j, '{path}'), '%Y-%m-%d %H:%M:%S') IS NOT NULL")
+        else:
+            ok = f"{kind} = 'VARCHAR'"
+        return (
+            f"SELECT '{topic}' AS topic, '{key}' AS field, CAST(sum(CASE WHEN {kind} IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
+            f"AS missing, CAST(sum(CASE WHEN {kind} = 'NULL' THEN 1 ELSE 0 END) AS BIGINT) AS null_value, "
+            f"CAST(sum(CASE WHEN {kind} IS NOT NULL AND {kind} <> 'NULL' AND NOT coalesce({ok}, false) THEN 1 ELSE 0 END) "
+            f"AS BIGINT) AS mistyped FROM {src} WHERE is_object"
+        )
+
+    fields = " UNION ALL ".join(
+        [field("traffic", "tp", k) for k in TRAFFIC_DECLARED_KEYS] + [field("weather", "wp", k) for k in WEATHER_DECLARED_KEYS]
+    )
+    violations = " UNION ALL ".join(
+        f"SELECT msg_id, street, execution_time, '{f}' AS field, {f} AS value FROM we WHERE {cond}"
+        for f, cond in [
+            ("humidity", "humidity < 0 OR humidity > 100"),
+            ("wind_deg", "wind_deg < 0 OR wind_deg > 360"),
+            ("wind_speed", "wind_speed < 0"),
+        ]
+    )
+    return {
+        "late_messages": with_ctes(
+            te,
+            f"SELECT CAST(execution_time AS DATE) AS obs_date, count(*) AS late_rows, max({lag}) AS max_delay_seconds "
+            "FROM te WHERE CAST(broker_time AS DATE) > CAST(execution_time AS DATE) GROUP BY ALL",
+        ),
+        "ingest_lag": with_ctes(
+            te,
+            f"SELECT street, CAST(execution_time AS DATE) AS obs_date, count(*) AS messages, "
+            f"CAST(sum(CASE WHEN {lag} > 60 THEN 1 ELSE 0 END) AS BIGINT) AS late_over_60s, "
+            f"CAST(sum(CASE WHEN {lag} < 0 THEN 1 ELSE 0 END) AS BIGINT) AS ahead, max({lag}) AS max_lag_seconds "
+            "FROM te GROUP BY ALL",
+        ),
+        "poller_errors": (
+            "SELECT street, CAST(requested_at AS DATE) AS request_date, status, count(DISTINCT response_id) AS responses "
+            "FROM weather_responses GROUP BY ALL"
+        ),
+        "observation_coverage": with_ctes(
+            [("lt", LIVE_TRAFFIC_SQL)],
+            "SELECT street, CAST(execution_time AS DATE) AS obs_date, count(*) AS observations, "
+            "CAST(count(DISTINCT execution_hour) AS INTEGER) AS hours_covered, min(execution_time) AS first_time, "
+            "max(execution_time) AS last_time FROM lt GROUP BY ALL",
+        ),
+        "unknown_streets": with_ctes(
+            te + [("we", WEATHER_ENRICH_SQL),
+                  ("u", "SELECT 'traffic' AS topic, street, broker_time FROM te UNION ALL "
+                        "SELECT 'weather' AS topic, street, broker_time FROM we")],
+            "SELECT topic, street, count(*) AS messages, min(broker_time) AS first_seen, max(broker_time) AS last_seen "
+            "FROM u WHERE street NOT IN (SELECT street FROM locations) GROUP BY ALL",
+        ),
+        "duplicate_messages": with_ctes(objects, dup("traffic", "tp") + " UNION ALL " + dup("weather", "wp")),
+        "unexpected_keys": with_ctes(objects, unexpected("traffic", "tp") + " UNION ALL " + unexpected("weather", "wp")),
+        "field_type_errors": with_ctes(objects, fields),
+        "weather_range_violations": with_ctes([("we", WEATHER_ENRICH_SQL)], violations),
+    }
+
+
+QUALITY_SQL = _quality_sql()

@@ -47,3 +47,36 @@ def daily_weather(observations: DataFrame) -> DataFrame:
     aggs.append(F.avg(F.col("feels_like_temperature").cast("double")).alias("avg_feels_like_temperature"))
     rolled = observations.where(F.col("street").isNotNull()).groupBy(*ROLLUP_KEYS).agg(*aggs)
     return conform(rolled, DAILY_WEATHER_SCHEMA)
+
+
+# DuckDB statements of the same rollups over every observation, for cross-checking.
+def _traffic_rollup_select(source: str) -> str:
+    cols = ", ".join(
+        f"CAST(avg({v}) AS FLOAT) AS {v}_per_observation, max({v}) AS max_{v}_count" for v in VEHICLE_CLASSES
+    )
+    return (
+        f"SELECT street, {cols}, part_of_day, day_of_week, day, month, year FROM ({source}) "
+        "WHERE street IS NOT NULL GROUP BY street, part_of_day, day_of_week, day, month, year"
+    )
+
+
+def _weather_rollup_select(source: str) -> str:
+    cols = []
+    for m in WEATHER_ROLLUP_MEASURES:
+        for agg in ("avg", "max", "min"):
+            cols.append(f"CAST({agg}(CAST({m} AS DOUBLE)) AS FLOAT) AS {agg}_{m}")
+        if m == "temperature":
+            cols.append("CAST(avg(CAST(feels_like_temperature AS DOUBLE)) AS FLOAT) AS avg_feels_like_temperature")
+    return (
+        f"SELECT street, {', '.join(cols)}, part_of_day, day_of_week, day, month, year FROM ({source}) "
+        "WHERE street IS NOT NULL GROUP BY street, part_of_day, day_of_week, day, month, year"
+    )
+
+
+def _all_days_sql() -> tuple[str, str]:
+    from streetlens.operators.enrich import TRAFFIC_ENRICH_SQL, WEATHER_ENRICH_SQL
+
+    return _traffic_rollup_select(TRAFFIC_ENRICH_SQL), _weather_rollup_select(WEATHER_ENRICH_SQL)
+
+
+DAILY_TRAFFIC_ROLLUP_SQL, DAILY_WEATHER_ROLLUP_SQL = _all_days_sql()

@@ -183,3 +183,93 @@ def city_snapshot(locations: DataFrame, live_traffic_rows: DataFrame, live_weath
         "thermal_comfort",
         "weather_main",
     )
+
+
+# DuckDB statements of the dashboard queries, for cross-checking.  ``lt`` and
+# ``lw`` are the live tables; the street parameter is the first location id.
+def _serving_sql() -> dict[str, str]:
+    from streetlens.operators.enrich import LIVE_TRAFFIC_SQL, LIVE_WEATHER_SQL
+    from streetlens.sources.sqltext import with_ctes
+
+    first = "(SELECT min(street) FROM locations)"
+    live = [("lt", LIVE_TRAFFIC_SQL), ("lw", LIVE_WEATHER_SQL)]
+    part_order = (
+        "CASE part_of_day WHEN 'night' THEN 0 WHEN 'morning' THEN 1 WHEN 'afternoon' THEN 2 "
+        "WHEN 'evening' THEN 3 ELSE 4 END"
+    )
+    trend = (
+        "SELECT TRY(make_date(year, month, day)) AS date, part_of_day, "
+        "concat_ws(' ', part_of_day, strftime(TRY(make_date(year, month, day)), '%d-%m-%Y')) AS period, {cols} "
+        f"FROM {{table}} WHERE street = {first} ORDER BY date NULLS LAST, {part_order}, part_of_day"
+    )
+    weather_cols = (
+        "street, weather_main, weather_description, temperature, feels_like_temperature, temp_min, temp_max, "
+        "pressure, humidity, wind_speed, wind_deg, execution_time, humidity_level, thermal_comfort, wind_direction, "
+        "humidex, heat_index, execution_hour"
+    )
+    initcap = (
+        "array_to_string(list_transform(string_split(weather_description, ' '), "
+        "lambda w: upper(left(w, 1)) || lower(substr(w, 2))), ' ')"
+    )
+    mix = " UNION ALL ".join(
+        f"SELECT '{v}' AS vehicle, CAST(coalesce(sum({v}), 0) AS BIGINT) AS total FROM lt WHERE street = {first}"
+        for v in VEHICLE_CLASSES
+    )
+    return {
+        "live_traffic": with_ctes(live, "SELECT street, execution_time, bicycle, bus, car, motorcycle, truck FROM lt"),
+        "live_weather": with_ctes(live, f"SELECT {weather_cols} FROM lw WHERE street = {first}"),
+        "traffic_history": f"SELECT * FROM daily_traffic_prior WHERE street = {first}",
+        "weather_history": f"SELECT * FROM daily_weather_prior WHERE street = {first}",
+        "current_weather": with_ctes(
+            live,
+            f"SELECT street, execution_time, CASE WHEN weather_description IS NULL THEN NULL ELSE {initcap} END "
+            "AS weather_description, round_even(CAST(temperature AS DOUBLE), 2) AS temperature, humidity, "
+            "wind_direction, round_even(CAST(wind_speed AS DOUBLE), 1) AS wind_speed, "
+            "round_even(CAST(pressure AS DOUBLE), 2) AS pressure, round_even(CAST(humidex AS DOUBLE), 2) AS humidex, "
+            f"round_even(CAST(heat_index AS DOUBLE), 2) AS heat_index FROM lw WHERE street = {first} "
+            "QUALIFY row_number() OVER (PARTITION BY street ORDER BY execution_time DESC) = 1",
+        ),
+        "recent_traffic": with_ctes(
+            live,
+            f"SELECT execution_time, bicycle, car, motorcycle, bus, truck FROM lt WHERE street = {first} AND "
+            f"execution_time >= (SELECT max(execution_time) FROM lt WHERE street = {first}) - INTERVAL 10 MINUTE "
+            "ORDER BY execution_time",
+        ),
+        "weather_trend": trend.format(cols="avg_temperature, avg_humidex, avg_heat_index", table="daily_weather_prior"),
+        "traffic_trend": trend.format(
+            cols=", ".join(f"{v}_per_observation" for v in VEHICLE_CLASSES), table="daily_traffic_prior"
+        ),
+        "vehicle_mix": with_ctes(
+            live + [("m", mix)],
+            "SELECT vehicle, total, CASE WHEN sum(total) OVER () = 0 THEN NULL "
+            "ELSE CAST(total AS DOUBLE) / sum(total) OVER () END AS share FROM m",
+        ),
+        "street_comparison": with_ctes(
+            live, "SELECT street, " + ", ".join(f"avg({v}) AS {v}" for v in VEHICLE_CLASSES) + " FROM lt GROUP BY street"
+        ),
+        "location_lookup": with_ctes(
+            live,
+            "SELECT lt.street, lt.execution_time, l.display_name, l.lat, l.lon, l.camera_url "
+            "FROM lt LEFT JOIN locations l ON lt.street = l.street",
+        ),
+        "current_traffic": with_ctes(
+            live,
+            "SELECT street, execution_time, bicycle, car, motorcycle, bus, truck, traffic_density FROM lt "
+            "QUALIFY row_number() OVER (PARTITION BY street ORDER BY execution_time DESC) = 1",
+        ),
+        "city_snapshot": with_ctes(
+            live
+            + [
+                ("t", "SELECT street, execution_time AS traffic_time, traffic_density FROM lt QUALIFY row_number() "
+                      "OVER (PARTITION BY street ORDER BY execution_time DESC) = 1"),
+                ("w", "SELECT street, execution_time AS weather_time, temperature, thermal_comfort, weather_main FROM lw "
+                      "QUALIFY row_number() OVER (PARTITION BY street ORDER BY execution_time DESC) = 1"),
+            ],
+            "SELECT l.street, l.display_name, l.lat, l.lon, t.traffic_time, t.traffic_density, w.weather_time, "
+            "w.temperature, w.thermal_comfort, w.weather_main FROM locations l LEFT JOIN t ON l.street = t.street "
+            "LEFT JOIN w ON l.street = w.street",
+        ),
+    }
+
+
+SERVING_SQL = _serving_sql()

@@ -1,3 +1,49 @@
-"""DuckDB statements that state what some jobs return, used to cross-check them."""
+"""DuckDB statements, by query name, of what the jobs return.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the landed tables registered as views under their table
+names.  They restate the rules with plain SQL (street-wide window functions,
+an as-of join, a JSON decoder) and serve as an independent check of the Spark
+jobs.  Queries whose answer is approximate, depends on a detector or is JSON
+text with free formatting have none.
+"""
+
+from __future__ import annotations
+
+from streetlens.operators.analytics import ANALYTICS_SQL
+from streetlens.operators.detections import DETECTION_CLASS_TOTALS_SQL, DETECTION_COUNTS_SQL
+from streetlens.operators.enrich import TRAFFIC_ENRICH_SQL, WEATHER_ENRICH_SQL
+from streetlens.operators.quality import QUALITY_SQL
+from streetlens.operators.rollups import DAILY_TRAFFIC_ROLLUP_SQL, DAILY_WEATHER_ROLLUP_SQL
+from streetlens.operators.serving import SERVING_SQL
+from streetlens.plans.daily import DAILY_SQL
+from streetlens.sources.frames import FRAME_SCAN_SQL, LATEST_FRAMES_SQL
+from streetlens.sources.messages import TRAFFIC_QUARANTINE_SQL, WEATHER_QUARANTINE_SQL
+from streetlens.sources.responses import RESPONSE_QUARANTINE_SQL, WEATHER_FLATTEN_SQL
+from streetlens.streaming.live import TRAFFIC_STREAM_SQL, WEATHER_STREAM_SQL
+from streetlens.streaming.monitors import MONITORS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "traffic_enrich": TRAFFIC_ENRICH_SQL,
+    "weather_enrich": "SELECT msg_id, broker_time, street, weather_main, weather_description, temperature, "
+    "feels_like_temperature, temp_min, temp_max, pressure, humidity, wind_speed, wind_deg, execution_time, "
+    "humidity_level, thermal_comfort, wind_direction, humidex, heat_index, execution_hour, part_of_day, day_of_week, "
+    f"day, month, year, time_of_day FROM ({WEATHER_ENRICH_SQL})",
+    "traffic_quarantine": TRAFFIC_QUARANTINE_SQL,
+    "weather_quarantine": WEATHER_QUARANTINE_SQL,
+    "daily_traffic_rollup": DAILY_TRAFFIC_ROLLUP_SQL,
+    "daily_weather_rollup": DAILY_WEATHER_ROLLUP_SQL,
+    "detection_counts": DETECTION_COUNTS_SQL,
+    "detection_class_totals": DETECTION_CLASS_TOTALS_SQL,
+    "weather_flatten": WEATHER_FLATTEN_SQL,
+    "response_quarantine": RESPONSE_QUARANTINE_SQL,
+    "frame_scan": FRAME_SCAN_SQL,
+    "latest_frames": LATEST_FRAMES_SQL,
+    "traffic_stream": TRAFFIC_STREAM_SQL,
+    "stream_restart": TRAFFIC_STREAM_SQL,
+    "weather_stream": WEATHER_STREAM_SQL,
+    **SERVING_SQL,
+    **ANALYTICS_SQL,
+    **QUALITY_SQL,
+    **MONITORS_SQL,
+    **DAILY_SQL,
+}

@@ -194,3 +194,60 @@ def daily_backfill(
     t = rollup_traffic_into(spark, traffic_archive, dates, traffic_table, f"{staging}/traffic")
     w = rollup_weather_into(spark, weather_archive, dates, weather_table, f"{staging}/weather")
     return t, w
+
+
+# DuckDB statements of the archives and daily-table merges, for cross-checking.
+# Run dates are those the jobs default to: the first delivery date for one-day
+# runs, the day before the last delivery date for the nightly run, and every
+# delivery date for the backfill.
+def _daily_sql() -> dict[str, str]:
+    from streetlens.operators.enrich import _duckdb_calendar, _duckdb_traffic_features, _duckdb_weather_features
+    from streetlens.operators.rollups import _traffic_rollup_select, _weather_rollup_select
+    from streetlens.sources.messages import DECODED_TRAFFIC_SQL, DECODED_WEATHER_SQL
+    from streetlens.sources.sqltext import with_ctes
+
+    first = "(SELECT min(CAST(broker_time AS DATE)) FROM traffic_messages)"
+    last = "(SELECT max(CAST(broker_time AS DATE)) FROM traffic_messages)"
+
+    def in_dates(lo: str, hi: str) -> str:
+        return f"CAST(execution_time AS DATE) BETWEEN {lo} AND {hi}"
+
+    def traffic_rows(lo: str, hi: str) -> str:
+        return (
+            "SELECT " + ", ".join(TRAFFIC_ARCHIVE_COLUMNS) + " FROM (SELECT *, "
+            f"{_duckdb_traffic_features()}, {_duckdb_calendar()} FROM ({DECODED_TRAFFIC_SQL}) "
+            f"WHERE is_object AND {in_dates(lo, hi)})"
+        )
+
+    def weather_rows(lo: str, hi: str) -> str:
+        return (
+            "SELECT " + ", ".join(WEATHER_ARCHIVE_COLUMNS) + " FROM (SELECT * EXCLUDE (temp_min, temp_max), "
+            f"{_duckdb_weather_features()}, {_duckdb_calendar()} FROM ({DECODED_WEATHER_SQL}) "
+            f"WHERE is_object AND {in_dates(lo, hi)})"
+        )
+
+    def merged(prior: str, new: str) -> str:
+        key = "year, month, day, street, part_of_day"
+        return with_ctes(
+            [("n", new)],
+            f"SELECT * FROM {prior} WHERE ({key}) NOT IN (SELECT ({key}) FROM n) UNION ALL SELECT * FROM n",
+        )
+
+    def traffic_merge(lo: str, hi: str) -> str:
+        return merged("daily_traffic_prior", _traffic_rollup_select(traffic_rows(lo, hi)))
+
+    def weather_merge(lo: str, hi: str) -> str:
+        return merged("daily_weather_prior", _weather_rollup_select(weather_rows(lo, hi)))
+
+    nightly = f"({last} - INTERVAL 1 DAY)::DATE"
+    return {
+        "traffic_archive": traffic_rows(first, first),
+        "weather_archive": weather_rows(first, first),
+        "daily_traffic_batch": traffic_merge(first, first),
+        "daily_weather_batch": weather_merge(first, first),
+        "daily_batch": traffic_merge(nightly, nightly),
+        "daily_backfill": traffic_merge(first, last),
+    }
+
+
+DAILY_SQL = _daily_sql()

@@ -110,3 +110,15 @@ def frame_detect(
         ]
     )
     return scanned.select("path", "street", "execution_time", "content").mapInPandas(run, schema)
+
+
+# DuckDB statements of the frame scan, for cross-checking.
+FRAME_SCAN_SQL = (
+    "SELECT path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^screenshot_([^/.]+)\\.png$', 1) AS street, "
+    "modification_time AS execution_time, length, content FROM camera_frames "
+    "WHERE regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'screenshot_[^/.]+\\.png')"
+)
+LATEST_FRAMES_SQL = (
+    f"SELECT street, path, execution_time AS modification_time, length FROM ({FRAME_SCAN_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY street ORDER BY execution_time DESC, path DESC) = 1"
+)

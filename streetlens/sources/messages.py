@@ -107,3 +107,92 @@ def quarantine(decoded: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("msg_id", "broker_time", "raw_value", "reason")
     )
+
+
+# DuckDB statements decoding the landed topics the same way, used to cross-check
+# the Spark jobs.  ``j`` is the payload when it is a JSON object, else null.
+_DUCKDB_TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _duckdb_int(key: str, name: str) -> str:
+    path = f'$."{key}"' if " " in key else f"$.{key}"
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract(j, '{path}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647 "
+        f"THEN TRY_CAST(json_extract(j, '{path}') AS INTEGER) END AS {name}"
+    )
+
+
+def _duckdb_float(key: str, name: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(TRY_CAST(json_extract(j, '$.{key}') AS DOUBLE) AS FLOAT) END AS {name}"
+    )
+
+
+def _duckdb_str(key: str, name: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{key}') = 'VARCHAR' THEN json_extract_string(j, '$.{key}') END AS {name}"
+
+
+_DUCKDB_TIME = (
+    "CASE WHEN json_type(j, '$.execution_time') = 'VARCHAR' "
+    f"AND regexp_full_match(json_extract_string(j, '$.execution_time'), '{_DUCKDB_TIME_REGEX}') "
+    "THEN try_strptime(json_extract_string(j, '$.execution_time'), '%Y-%m-%d %H:%M:%S') END AS execution_time"
+)
+
+
+def _duckdb_payloads(table: str) -> str:
+    return (
+        "SELECT msg_id, broker_time, raw_value, j, j IS NOT NULL AS is_object FROM (\n"
+        "  SELECT msg_id, broker_time, decode(value) AS raw_value,\n"
+        "    CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value)::JSON END AS j\n"
+        f"  FROM {table}\n"
+        ")"
+    )
+
+
+DECODED_TRAFFIC_SQL = (
+    "SELECT msg_id, broker_time, raw_value, is_object, "
+    + _duckdb_str("street", "street")
+    + ", "
+    + ", ".join(
+        _duckdb_int(k, k.replace(" ", "_"))
+        for k in ["bicycle", "car", "motorcycle", "bus", "truck", "traffic light", "stop sign"]
+    )
+    + ", "
+    + _DUCKDB_TIME
+    + "\nFROM ("
+    + _duckdb_payloads("traffic_messages")
+    + ")"
+)
+
+DECODED_WEATHER_SQL = (
+    "SELECT msg_id, broker_time, raw_value, is_object, "
+    + _duckdb_str("street", "street")
+    + ", "
+    + _duckdb_str("main", "weather_main")
+    + ", "
+    + _duckdb_str("description", "weather_description")
+    + ", "
+    + ", ".join(
+        _duckdb_float(k, k)
+        for k in ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity", "wind_speed", "wind_deg"]
+    )
+    + ", "
+    + _DUCKDB_TIME
+    + "\nFROM ("
+    + _duckdb_payloads("weather_messages")
+    + ")"
+)
+
+
+def _quarantine_sql(decoded: str) -> str:
+    return (
+        "SELECT msg_id, broker_time, raw_value, CASE WHEN NOT is_object THEN 'unparsable' "
+        "WHEN street IS NULL THEN 'missing_street' ELSE 'bad_time' END AS reason\n"
+        f"FROM ({decoded}) WHERE NOT is_object OR street IS NULL OR execution_time IS NULL"
+    )
+
+
+TRAFFIC_QUARANTINE_SQL = _quarantine_sql(DECODED_TRAFFIC_SQL)
+WEATHER_QUARANTINE_SQL = _quarantine_sql(DECODED_WEATHER_SQL)

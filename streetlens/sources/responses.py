@@ -94,3 +94,37 @@ def weather_message_value(flat: DataFrame) -> DataFrame:
     fields = [F.col("main"), F.col("description")] + [F.col(k) for k in WEATHER_MEASURE_KEYS]
     fields += [F.col("street"), F.date_format("execution_time", WIRE_TIME_PATTERN).alias("execution_time")]
     return flat.select("response_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+
+
+# DuckDB statements of flattening and quarantine, for cross-checking.
+def _responses_sql() -> tuple[str, str]:
+    def num(path: str, name: str) -> str:
+        return (f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN "
+                f"CAST(TRY_CAST(json_extract(j, '{path}') AS DOUBLE) AS FLOAT) END AS {name}")
+
+    def text(path: str, name: str) -> str:
+        return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END AS {name}"
+
+    base = (
+        "SELECT response_id, street, requested_at, status, body, CASE WHEN status = 200 AND body IS NOT NULL AND "
+        "json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS j "
+        "FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses)"
+    )
+    first = "CASE WHEN json_type(j, '$.weather') = 'ARRAY' AND json_type(j, '$.weather[0]') = 'OBJECT' THEN 1 END"
+    flat = (
+        "SELECT response_id, street, requested_at AS execution_time, "
+        f"CASE WHEN {first} = 1 THEN main0 END AS main, CASE WHEN {first} = 1 THEN desc0 END AS description, "
+        "temp, feels_like, temp_min, temp_max, pressure, humidity, wind_speed, wind_deg FROM (SELECT *, "
+        + text("$.weather[0].main", "main0") + ", " + text("$.weather[0].description", "desc0") + ", "
+        + ", ".join(num(f"$.main.{k}", k) for k in ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"])
+        + ", " + num("$.wind.speed", "wind_speed") + ", " + num("$.wind.deg", "wind_deg")
+        + f" FROM ({base})) WHERE j IS NOT NULL"
+    )
+    quarantined = (
+        "SELECT response_id, street, requested_at, status, CASE WHEN status <> 200 THEN 'http_error' ELSE 'unparsable' END "
+        f"AS reason FROM ({base}) WHERE j IS NULL"
+    )
+    return flat, quarantined
+
+
+WEATHER_FLATTEN_SQL, RESPONSE_QUARANTINE_SQL = _responses_sql()

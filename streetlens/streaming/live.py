@@ -139,3 +139,15 @@ def run_live_streams(
         weather_stream(weather_source, weather_live, weather_quarantine, weather_checkpoint, trigger),
     ]
     await_all(spark, queries)
+
+
+# DuckDB statements of the live tables the streams leave behind, for cross-checking.
+def _live_sql() -> tuple[str, str]:
+    from streetlens.operators.enrich import LIVE_TRAFFIC_SQL, LIVE_WEATHER_SQL
+
+    t = ", ".join(f.name for f in LIVE_TRAFFIC_SCHEMA.fields)
+    w = ", ".join(f.name for f in LIVE_WEATHER_SCHEMA.fields)
+    return f"SELECT {t} FROM ({LIVE_TRAFFIC_SQL})", f"SELECT {w} FROM ({LIVE_WEATHER_SQL})"
+
+
+TRAFFIC_STREAM_SQL, WEATHER_STREAM_SQL = _live_sql()

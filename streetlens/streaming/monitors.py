@@ -146,3 +146,36 @@ def weather_alert_stream(source: DataFrame, table: str, checkpoint: str, trigger
 def read_keyed_table(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current value of every group of a keyed monitor table."""
     return read_live_table(spark, table, keys, None)
+
+
+# DuckDB statements of the final monitor results, for cross-checking.
+def _monitors_sql() -> dict[str, str]:
+    from streetlens.operators.enrich import TRAFFIC_ENRICH_SQL, WEATHER_ENRICH_SQL
+
+    admitted = f"(epoch_us(broker_time) - epoch_us(execution_time)) <= {MAX_LATENESS_SECONDS * 1_000_000}"
+    vehicles = " + ".join(f"coalesce({v}, 0)" for v in VEHICLE_CLASSES)
+    return {
+        "traffic_window_stream": (
+            "SELECT street, time_bucket(INTERVAL 5 MINUTE, execution_time) AS window_start, "
+            "time_bucket(INTERVAL 5 MINUTE, execution_time) + INTERVAL 5 MINUTE AS window_end, count(*) AS observations, "
+            "CAST(coalesce(sum(car), 0) AS BIGINT) AS car_total, CAST(coalesce(sum(motorcycle), 0) AS BIGINT) AS "
+            f"motorcycle_total, avg(density_score) AS avg_score FROM ({TRAFFIC_ENRICH_SQL}) WHERE {admitted} GROUP BY ALL"
+        ),
+        "weather_window_stream": (
+            "SELECT street, date_trunc('hour', execution_time) AS window_start, date_trunc('hour', execution_time) + "
+            "INTERVAL 1 HOUR AS window_end, count(*) AS observations, avg(temperature) AS avg_temperature, "
+            f"max(temperature) AS max_temperature, avg(humidex) AS avg_humidex FROM ({WEATHER_ENRICH_SQL}) "
+            f"WHERE {admitted} GROUP BY ALL"
+        ),
+        "street_activity_stream": (
+            f"SELECT street, count(*) AS observations, CAST(sum({vehicles}) AS BIGINT) AS vehicles, "
+            f"max(execution_time) AS last_time FROM ({TRAFFIC_ENRICH_SQL}) GROUP BY street"
+        ),
+        "weather_alert_stream": (
+            f"SELECT msg_id, street, execution_time, temperature, humidity, heat_index FROM ({WEATHER_ENRICH_SQL}) "
+            "WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND thermal_comfort = 'hot' AND humidity_level = 'high'"
+        ),
+    }
+
+
+MONITORS_SQL = _monitors_sql()
