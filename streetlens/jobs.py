@@ -58,6 +58,27 @@ def _live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_weather_rows(_t(spark, data_dir, "weather_messages"))
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows once to the shared work folder and read them back.
+
+    Used where a job reads the same live table several times (neighbour-row
+    queries join a table with a summary of itself): on a cluster the live
+    tables are stored Parquet written by the streams, and this gives the batch
+    form the same shape instead of decoding the topic once per reference.
+    """
+    path = f"{work_dir(spark, name)}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _stored_live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, _live_traffic(spark, data_dir), "live_traffic")
+
+
+def _stored_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, _live_weather(spark, data_dir), "live_weather")
+
+
 def default_street(spark: SparkSession, data_dir: str) -> str:
     """The first location id in sort order: one scalar from the small locations table."""
     return _t(spark, data_dir, "locations").agg(F.min("street")).first()[0]
@@ -134,19 +155,19 @@ def city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.traffic_anomalies(_live_traffic(spark, data_dir))
+    return analytics.traffic_anomalies(_stored_live_traffic(spark, data_dir))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.congestion_episodes(_live_traffic(spark, data_dir))
+    return analytics.congestion_episodes(_stored_live_traffic(spark, data_dir))
 
 
 def rain_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rain_onsets(_live_weather(spark, data_dir))
+    return analytics.rain_onsets(_stored_live_weather(spark, data_dir))
 
 
 def traffic_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.traffic_weather_asof(_live_traffic(spark, data_dir), _live_weather(spark, data_dir))
+    return analytics.traffic_weather_asof(_stored_live_traffic(spark, data_dir), _stored_live_weather(spark, data_dir))
 
 
 def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +191,7 @@ def hourly_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.density_transitions(_live_traffic(spark, data_dir))
+    return analytics.density_transitions(_stored_live_traffic(spark, data_dir))
 
 
 def traffic_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +211,7 @@ def observation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_outages(spark: SparkSession, data_dir: str, max_gap_minutes: float = 30) -> DataFrame:
-    return analytics.camera_outages(_live_traffic(spark, data_dir), max_gap_minutes)
+    return analytics.camera_outages(_stored_live_traffic(spark, data_dir), max_gap_minutes)
 
 
 # -- daily-table analytics -----------------------------------------------------

@@ -352,8 +352,13 @@ def temperature_quantiles(live_weather: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def approx_active_streets(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct streets reporting traffic in each hour (HyperLogLog++)."""
+def approx_active_streets(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate number of distinct streets reporting traffic in each hour (HyperLogLog++).
+
+    A relative standard deviation of 2 % keeps each estimate well inside 10 % of
+    the exact count while the per-group sketch stays a few kilobytes, so the
+    partial aggregates shuffle little however many rows an hour holds.
+    """
     hour = F.date_trunc("hour", "execution_time").cast("timestamp_ntz").alias("hour_start")
     return enriched.groupBy(hour).agg(
         F.greatest(F.approx_count_distinct("street", rsd), F.lit(1)).cast("bigint").alias("active_streets")

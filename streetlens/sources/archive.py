@@ -35,9 +35,14 @@ def write_archive_day(rows: DataFrame, archive: str, run_date: dt.date) -> None:
 
 
 def write_archive(rows: DataFrame, archive: str) -> None:
-    """Write rows of several dates; each date present replaces its partition (dynamic overwrite)."""
+    """Write rows of several dates; each date present replaces its partition (dynamic overwrite).
+
+    The ``rebalance`` hint lets adaptive execution cut each date into files of
+    the advisory size, instead of every input task writing a small file per date.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(archive)

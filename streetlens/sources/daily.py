@@ -20,7 +20,9 @@ PARTITION_COLUMNS = ["year", "month", "day"]
 
 
 def _write_partitioned(df: DataFrame, path: str, dynamic: bool) -> None:
-    w = df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    # Daily tables hold a few rows per street and date: rebalance on the date
+    # so each date partition gets few files of a useful size.
+    w = df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)

@@ -166,4 +166,3 @@ def test_daily_table_analytics(spark, sf001):
     assert all(r["period"] == f"{r['part_of_day']} {r['date'].strftime('%d-%m-%Y')}" for r in trend)
     hist = rows_of(serving.weather_history(dw_prior, street))
     assert len(hist) == int((wp.street == street).sum()) and all(r["street"] == street for r in hist)
-    assert pd is not None
