@@ -17,7 +17,12 @@ from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.sources.archive import day_filter, read_archive, write_archive, write_archive_day
 from streetlens.sources.daily import merge_daily_table, read_daily_table
 from streetlens.sources.messages import decode_traffic, decode_weather
-from streetlens.sources.schemas import DAILY_TRAFFIC_SCHEMA, DAILY_WEATHER_SCHEMA
+from streetlens.sources.schemas import (
+    DAILY_TRAFFIC_SCHEMA,
+    DAILY_WEATHER_SCHEMA,
+    TRAFFIC_ARCHIVE_SCHEMA,
+    WEATHER_ARCHIVE_SCHEMA,
+)
 
 TRAFFIC_ARCHIVE_COLUMNS = [
     "street",
@@ -95,20 +100,20 @@ def weather_archive_rows(messages: DataFrame, first: dt.date, last: dt.date | No
 def archive_traffic(spark: SparkSession, messages: DataFrame, archive: str, run_date: dt.date) -> DataFrame:
     """Replace ``run_date``'s traffic archive partition and return that partition as read back."""
     write_archive_day(traffic_archive_rows(messages, run_date), archive, run_date)
-    return read_archive(spark, archive, [run_date]).select(TRAFFIC_ARCHIVE_COLUMNS)
+    return read_archive(spark, archive, [run_date], TRAFFIC_ARCHIVE_SCHEMA).select(TRAFFIC_ARCHIVE_COLUMNS)
 
 
 def archive_weather(spark: SparkSession, messages: DataFrame, archive: str, run_date: dt.date) -> DataFrame:
     """Replace ``run_date``'s weather archive partition and return that partition as read back."""
     write_archive_day(weather_archive_rows(messages, run_date), archive, run_date)
-    return read_archive(spark, archive, [run_date]).select(WEATHER_ARCHIVE_COLUMNS)
+    return read_archive(spark, archive, [run_date], WEATHER_ARCHIVE_SCHEMA).select(WEATHER_ARCHIVE_COLUMNS)
 
 
 def rollup_traffic_into(
     spark: SparkSession, archive: str, dates: list[dt.date], table: str, staging: str
 ) -> DataFrame:
     """Roll up the archived dates and merge the rows into the daily traffic table."""
-    rolled = daily_traffic(read_archive(spark, archive, dates))
+    rolled = daily_traffic(read_archive(spark, archive, dates, TRAFFIC_ARCHIVE_SCHEMA))
     merge_daily_table(spark, table, rolled, DAILY_TRAFFIC_SCHEMA, staging)
     return read_daily_table(spark, table, DAILY_TRAFFIC_SCHEMA)
 
@@ -117,7 +122,7 @@ def rollup_weather_into(
     spark: SparkSession, archive: str, dates: list[dt.date], table: str, staging: str
 ) -> DataFrame:
     """Roll up the archived dates and merge the rows into the daily weather table."""
-    rolled = daily_weather(read_archive(spark, archive, dates))
+    rolled = daily_weather(read_archive(spark, archive, dates, WEATHER_ARCHIVE_SCHEMA))
     merge_daily_table(spark, table, rolled, DAILY_WEATHER_SCHEMA, staging)
     return read_daily_table(spark, table, DAILY_WEATHER_SCHEMA)
 
@@ -189,8 +194,15 @@ def daily_backfill(
     produced.
     """
     dates = _date_range(from_date, to_date)
-    write_archive(traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive)
-    write_archive(weather_archive_rows(weather_messages, from_date, to_date), weather_archive)
+    for rows, archive in [
+        (traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive),
+        (weather_archive_rows(weather_messages, from_date, to_date), weather_archive),
+    ]:
+        # Every date of the range is replaced, as a one-day run replaces its date
+        # even when it has no rows: empty each partition, then write the new rows.
+        for day in dates:
+            write_archive_day(rows.limit(0), archive, day)
+        write_archive(rows, archive)
     t = rollup_traffic_into(spark, traffic_archive, dates, traffic_table, f"{staging}/traffic")
     w = rollup_weather_into(spark, weather_archive, dates, weather_table, f"{staging}/weather")
     return t, w

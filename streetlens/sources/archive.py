@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 
@@ -49,9 +50,18 @@ def write_archive(rows: DataFrame, archive: str) -> None:
     )
 
 
-def read_archive(spark: SparkSession, archive: str, dates: list[dt.date] | None = None) -> DataFrame:
-    """Read the archive; with ``dates``, only those partitions are listed and read."""
-    df = spark.read.option("basePath", archive).parquet(archive)
+def read_archive(
+    spark: SparkSession, archive: str, dates: list[dt.date] | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read the archive; with ``dates``, only those partitions are listed and read.
+
+    With ``schema`` (partition columns included) the archive is read as declared,
+    which also works when every partition is empty.
+    """
+    reader = spark.read.option("basePath", archive)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(archive)
     df = df.withColumns({c: F.col(c).cast("int") for c in PARTITION_COLUMNS})
     if dates:
         cond = None

@@ -47,7 +47,7 @@ def merge_daily_table(
     """
     staged_updates = f"{staging}/updates"
     _write_partitioned(conform(updates, schema), staged_updates, dynamic=False)
-    upd = spark.read.option("basePath", staged_updates).parquet(staged_updates)
+    upd = spark.read.schema(schema).option("basePath", staged_updates).parquet(staged_updates)
     # The partition values come from the folder listing: a metadata-only read.
     dates = [tuple(r) for r in upd.select(*PARTITION_COLUMNS).distinct().collect()]
     if not dates:
@@ -62,5 +62,7 @@ def merge_daily_table(
     staged_merge = f"{staging}/merged"
     _write_partitioned(merged, staged_merge, dynamic=False)
     _write_partitioned(
-        conform(spark.read.option("basePath", staged_merge).parquet(staged_merge), schema), path, dynamic=True
+        conform(spark.read.schema(schema).option("basePath", staged_merge).parquet(staged_merge), schema),
+        path,
+        dynamic=True,
     )

@@ -140,3 +140,42 @@ SERVING_SCHEMAS = {
     "daily_traffic": DAILY_TRAFFIC_SCHEMA,
     "daily_weather": DAILY_WEATHER_SCHEMA,
 }
+
+TRAFFIC_ARCHIVE_SCHEMA = T.StructType(
+    [T.StructField("street", T.StringType())]
+    + [T.StructField(k, T.IntegerType()) for k in VEHICLE_CLASSES + ["traffic_light", "stop_sign"]]
+    + [
+        T.StructField("execution_time", T.TimestampNTZType()),
+        T.StructField("traffic_density", T.StringType()),
+        T.StructField("part_of_day", T.StringType()),
+        T.StructField("day_of_week", T.StringType()),
+        T.StructField("time_of_day", T.StringType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)
+
+WEATHER_ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("street", T.StringType()),
+        T.StructField("weather_main", T.StringType()),
+        T.StructField("weather_description", T.StringType()),
+    ]
+    + [T.StructField(k, T.DoubleType()) for k in ["temperature", "feels_like_temperature", "temp_min", "temp_max"]]
+    + [T.StructField(k, T.FloatType()) for k in ["pressure", "humidity", "wind_speed", "wind_deg"]]
+    + [
+        T.StructField("execution_time", T.TimestampNTZType()),
+        T.StructField("humidity_level", T.StringType()),
+        T.StructField("thermal_comfort", T.StringType()),
+        T.StructField("wind_direction", T.StringType()),
+        T.StructField("humidex", T.DoubleType()),
+        T.StructField("heat_index", T.DoubleType()),
+        T.StructField("part_of_day", T.StringType()),
+        T.StructField("day_of_week", T.StringType()),
+        T.StructField("time_of_day", T.StringType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from streetlens.operators import analytics, serving
 from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans import daily as plans
 from streetlens.sources.archive import read_archive
 from streetlens.sources.daily import create_daily_table, read_daily_table
-from streetlens.sources.schemas import DAILY_KEY, DAILY_TRAFFIC_SCHEMA, DAILY_WEATHER_SCHEMA, VEHICLE_CLASSES
+from streetlens.sources.schemas import (
+    DAILY_KEY,
+    DAILY_TRAFFIC_SCHEMA,
+    DAILY_WEATHER_SCHEMA,
+    TRAFFIC_ARCHIVE_SCHEMA,
+    VEHICLE_CLASSES,
+)
 from streetlens.sources.tables import read_table
 from tests import model
 from tests.compare import assert_same_rows, frame_rows, rows_of
@@ -166,3 +174,20 @@ def test_daily_table_analytics(spark, sf001):
     assert all(r["period"] == f"{r['part_of_day']} {r['date'].strftime('%d-%m-%Y')}" for r in trend)
     hist = rows_of(serving.weather_history(dw_prior, street))
     assert len(hist) == int((wp.street == street).sum()) and all(r["street"] == street for r in hist)
+
+
+def test_backfill_empties_dates_without_new_rows(spark, sf001, scratch):
+    t = read_table(spark, sf001, "traffic_messages")
+    w = read_table(spark, sf001, "weather_messages")
+    p = _setup(spark, sf001, scratch)
+    quiet = dt.date(2030, 1, 1)
+    # A stale archive partition for a date the topics do not cover.
+    stale = plans.traffic_archive_rows(t, RUN_DATE).withColumn("execution_time", F.lit(dt.datetime(2030, 1, 1, 8)))
+    from streetlens.sources.archive import write_archive_day
+
+    write_archive_day(stale, p["traffic_archive"], quiet)
+    assert read_archive(spark, p["traffic_archive"], [quiet], TRAFFIC_ARCHIVE_SCHEMA).count() > 0
+    bt, _ = plans.daily_backfill(spark, t, w, p["traffic_archive"], p["weather_archive"], p["traffic_table"],
+                                 p["weather_table"], p["staging"], quiet, quiet)
+    assert read_archive(spark, p["traffic_archive"], [quiet], TRAFFIC_ARCHIVE_SCHEMA).count() == 0
+    assert bt.where((F.col("year") == 2030)).count() == 0
