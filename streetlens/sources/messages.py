@@ -72,11 +72,22 @@ def _decode(messages: DataFrame, schema: T.StructType, renames: dict[str, str])
         src = p.getField(f.name)
         if f.name == "execution_time":
             cols.append(parse_wire_time(src).alias("execution_time"))
+        elif isinstance(f.dataType, T.FloatType):
+            cols.append(json_number(src).alias(renames.get(f.name, f.name)))
         else:
             cols.append(src.alias(renames.get(f.name, f.name)))
     return parsed.select(cols)
 
 
+def json_number(value: Column) -> Column:
+    """A decoded float, null when it came from ``"NaN"`` text rather than a JSON number.
+
+    The JSON reader turns the strings ``"NaN"`` and ``NaN`` into a float NaN; no
+    JSON number can be NaN, so those are nulls like any other non-number.
+    """
+    return F.when(~F.isnan(value), value)
+
+
 def decode_traffic(messages: DataFrame) -> DataFrame:
     """Every traffic message with its decoded fields, plus ``raw_value`` and ``is_object``."""
     return _decode(messages, TRAFFIC_MESSAGE_SCHEMA, TRAFFIC_RENAMES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streetlens.sources.messages import CORRUPT_COLUMN, is_json_object
+from streetlens.sources.messages import CORRUPT_COLUMN, is_json_object, json_number
 from streetlens.sources.schemas import WEATHER_MEASURE_KEYS, WIRE_TIME_PATTERN
 
 HTTP_OK = 200
@@ -69,9 +69,12 @@ def _flatten(parsed: DataFrame) -> DataFrame:
         F.col("requested_at").alias("execution_time"),
         first.getField("main").alias("main"),
         first.getField("description").alias("description"),
-        *[F.col("b.main").getField(k).alias(k) for k in ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"]],
-        F.col("b.wind.speed").alias("wind_speed"),
-        F.col("b.wind.deg").alias("wind_deg"),
+        *[
+            json_number(F.col("b.main").getField(k)).alias(k)
+            for k in ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"]
+        ],
+        json_number(F.col("b.wind.speed")).alias("wind_speed"),
+        json_number(F.col("b.wind.deg")).alias("wind_deg"),
     )
 
 

@@ -51,6 +51,19 @@ def _messages(spark, payloads):
     return spark.createDataFrame(rows, MSG_SCHEMA)
 
 
+def test_weather_measures_must_be_json_numbers(spark):
+    # Made-up payloads: numbers, a numeric string, NaN text and a NaN token.
+    payloads = [
+        '{"street": "a", "temp": 300, "humidity": 55.5, "execution_time": "2026-03-02 10:00:00"}',
+        '{"street": "a", "temp": "300", "humidity": "NaN", "execution_time": "2026-03-02 10:00:01"}',
+        '{"street": "a", "temp": NaN, "execution_time": "2026-03-02 10:00:02"}',
+    ]
+    got = {r["msg_id"]: r for r in rows_of(decode_weather(_messages(spark, payloads)))}
+    assert got[1]["temperature"] == 300.0 and got[1]["humidity"] == 55.5
+    assert got[2]["temperature"] is None and got[2]["humidity"] is None
+    assert got[3]["temperature"] is None
+
+
 def test_odd_payloads_decode_like_the_rules(spark):
     msgs = _messages(spark, ODD_TRAFFIC)
     got = {r["msg_id"]: r for r in rows_of(decode_traffic(msgs))}

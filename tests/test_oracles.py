@@ -1,4 +1,4 @@
-"""Every job with a DuckDB statement returns the same rows as that statement at sf0.01."""
+"""Every job with a DuckDB statement returns the same rows as that statement (sf0.01 and odd tables)."""
 
 from __future__ import annotations
 
@@ -14,11 +14,19 @@ from streetlens.oracles import ORACLE_SQL
 from streetlens.sources.tables import TABLES
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not there")
+    return path
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
+def con(folder):
     c = duckdb.connect()
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return c
 
 
@@ -53,8 +61,8 @@ def _close(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_equals_oracle(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_equals_oracle(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
     rel = con.execute(ORACLE_SQL[name])
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
