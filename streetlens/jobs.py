@@ -349,6 +349,10 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_messages(_t(spark, data_dir, "traffic_messages"), _t(spark, data_dir, "weather_messages"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_summary(_t(spark, data_dir, "traffic_messages"), _t(spark, data_dir, "weather_messages"))
+
+
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_messages(traffic_enrich(spark, data_dir))
 

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetlens.sources.messages import decode_traffic, decode_weather, is_json_object, parse_wire_time
+from streetlens.sources.messages import (
+    REASON_BAD_TIME,
+    REASON_MISSING_STREET,
+    REASON_UNPARSABLE,
+    decode_traffic,
+    decode_weather,
+    is_json_object,
+    parse_wire_time,
+    quarantine_reason,
+)
 
 TRAFFIC_DECLARED_KEYS = [
     "street",
@@ -104,6 +113,29 @@ def _topic_objects(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
+QUARANTINE_REASONS = [REASON_UNPARSABLE, REASON_MISSING_STREET, REASON_BAD_TIME]
+
+
+def quarantine_summary(traffic_messages: DataFrame, weather_messages: DataFrame) -> DataFrame:
+    """Per topic and delivery date: messages, those set aside for each reason, and their share.
+
+    A rising share means a producer is sending broken payloads; one partial
+    aggregate per task feeds a tiny shuffle.
+    """
+    def per_topic(messages: DataFrame, topic: str) -> DataFrame:
+        decode = decode_traffic if topic == "traffic" else decode_weather
+        rows = decode(messages).select(
+            F.to_date("broker_time").alias("delivery_date"), quarantine_reason().alias("reason")
+        )
+        return rows.groupBy(F.lit(topic).alias("topic"), "delivery_date").agg(
+            F.count(F.lit(1)).alias("messages"),
+            *[F.count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS],
+            F.avg(F.when(F.col("reason").isNotNull(), 1.0).otherwise(0.0)).alias("quarantined_share"),
+        )
+
+    return per_topic(traffic_messages, "traffic").unionByName(per_topic(weather_messages, "weather"))
+
+
 def duplicate_messages(traffic_messages: DataFrame, weather_messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once, byte for byte, with copies and first and last ``msg_id``.
 
@@ -287,7 +319,22 @@ def _quality_sql() -> dict[str, str]:
             ("wind_speed", "wind_speed < 0"),
         ]
     )
+    def summary(topic: str, decoded: str) -> str:
+        reason = ("CASE WHEN NOT is_object THEN 'unparsable' WHEN street IS NULL THEN 'missing_street' "
+                  "WHEN execution_time IS NULL THEN 'bad_time' END")
+        counts = ", ".join(
+            f"CAST(sum(CASE WHEN reason = '{r}' THEN 1 ELSE 0 END) AS BIGINT) AS {r}" for r in QUARANTINE_REASONS
+        )
+        return (
+            f"SELECT '{topic}' AS topic, delivery_date, count(*) AS messages, {counts}, "
+            "avg(CASE WHEN reason IS NOT NULL THEN 1e0 ELSE 0e0 END) AS quarantined_share FROM ("
+            f"SELECT CAST(broker_time AS DATE) AS delivery_date, {reason} AS reason FROM ({decoded})) GROUP BY ALL"
+        )
+
+    from streetlens.sources.messages import DECODED_TRAFFIC_SQL, DECODED_WEATHER_SQL
+
     return {
+        "quarantine_summary": summary("traffic", DECODED_TRAFFIC_SQL) + " UNION ALL " + summary("weather", DECODED_WEATHER_SQL),
         "late_messages": with_ctes(
             te,
             f"SELECT CAST(execution_time AS DATE) AS obs_date, count(*) AS late_rows, max({lag}) AS max_delay_seconds "

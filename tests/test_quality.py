@@ -241,3 +241,18 @@ def test_frame_names(spark):
                                T.StructType([T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampNTZType()),
                                              T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())]))
     assert sorted(r.street for r in frame_scan(df).collect()) == ["abc", "x_y"]
+
+
+def test_quarantine_summary(spark, any_dir):
+    t = read_table(spark, any_dir, "traffic_messages")
+    w = read_table(spark, any_dir, "weather_messages")
+    expected = []
+    for topic, df in [("traffic", t), ("weather", w)]:
+        d = model.decode(df.toPandas(), topic)
+        d["reason"] = [model.reason(r) for r in d.to_dict("records")]
+        d["delivery_date"] = d.broker_time.dt.date
+        for day, g in d.groupby("delivery_date"):
+            expected.append({"topic": topic, "delivery_date": day, "messages": len(g),
+                             **{r: int((g.reason == r).sum()) for r in ("unparsable", "missing_street", "bad_time")},
+                             "quarantined_share": float(g.reason.notna().mean())})
+    assert_same_rows(rows_of(quality.quarantine_summary(t, w)), expected, ["topic", "delivery_date"])
