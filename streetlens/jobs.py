@@ -30,13 +30,21 @@ from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans import daily as daily_plans
 from streetlens.plans import ingest as ingest_plans
 from streetlens.sources import frames as frame_sources
+from streetlens.functions.calendar import period_label as period_label_expr
+from streetlens.functions.calendar import safe_date
+from streetlens.sources.archive import day_filter, read_archive, write_archive
 from streetlens.sources.daily import create_daily_table
 from streetlens.sources.messages import decode_traffic, decode_weather, quarantine
 from streetlens.sources.responses import response_quarantine as response_quarantine_op
 from streetlens.sources.responses import weather_flatten as weather_flatten_op
-from streetlens.sources.schemas import DAILY_TRAFFIC_SCHEMA, DAILY_WEATHER_SCHEMA
-from streetlens.sources.tables import read_table, table_path, work_dir
-from streetlens.sources.topics import landed_stream_scan
+from streetlens.sources.schemas import (
+    DAILY_TRAFFIC_SCHEMA,
+    DAILY_WEATHER_SCHEMA,
+    LIVE_TRAFFIC_SCHEMA,
+    TRAFFIC_ARCHIVE_SCHEMA,
+)
+from streetlens.sources.tables import conform, read_table, table_path, work_dir
+from streetlens.sources.topics import landed_batch_scan, landed_stream_scan
 from streetlens.streaming import live as live_streams
 from streetlens.streaming import monitors
 
@@ -580,3 +588,154 @@ def street_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor(spark, data_dir, "weather_messages", monitors.weather_alert_stream, "weather_alert_stream", None)
+
+
+# -- single operators ---------------------------------------------------------------------------
+# Each building block of the jobs above, runnable on its own over the landed tables.
+
+
+def topic_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounded read of the landed traffic topic."""
+    return landed_batch_scan(spark, table_path(data_dir, "traffic_messages"))
+
+
+def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbounded read of the landed traffic topic, run until caught up into a Parquet sink."""
+    base = work_dir(spark, "topic_stream_scan")
+    q = (
+        _source(spark, data_dir, "traffic_messages")
+        .writeStream.format("parquet")
+        .option("path", f"{base}/messages")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    live_streams.await_all(spark, [q])
+    return spark.read.parquet(f"{base}/messages")
+
+
+def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every frame's counts as a traffic message, publish it unkeyed, and read the topic back."""
+    target = f"{work_dir(spark, 'topic_publish')}/traffic_data"
+    ingest_plans.publish(ingest_plans.traffic_ingest(_t(spark, data_dir, "camera_detections")), target)
+    return spark.read.parquet(target)
+
+
+def traffic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traffic message decoded with the declared schema (renamed columns), valid or not."""
+    return decode_traffic(_t(spark, data_dir, "traffic_messages"))
+
+
+def weather_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather message decoded with the declared schema (renamed columns), valid or not."""
+    return decode_weather(_t(spark, data_dir, "weather_messages"))
+
+
+def run_day_filter(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Decoded traffic observations timed on one run date (the first delivery date by default)."""
+    run_date = run_date or first_landing_date(spark, data_dir)
+    return decode_traffic(_t(spark, data_dir, "traffic_messages")).where(day_filter(run_date))
+
+
+def archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every delivery date of the traffic topic in one partitioned write and read it back."""
+    first, last = landing_dates(spark, data_dir)
+    archive = f"{work_dir(spark, 'archive_write')}/archive"
+    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages"), first, last), archive)
+    return read_archive(spark, archive, schema=TRAFFIC_ARCHIVE_SCHEMA).select(daily_plans.TRAFFIC_ARCHIVE_COLUMNS)
+
+
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every delivery date, then scan only the first date's partition."""
+    first, last = landing_dates(spark, data_dir)
+    archive = f"{work_dir(spark, 'archive_scan')}/archive"
+    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages"), first, last), archive)
+    return read_archive(spark, archive, [first], TRAFFIC_ARCHIVE_SCHEMA).select(daily_plans.TRAFFIC_ARCHIVE_COLUMNS)
+
+
+def serving_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live traffic rows conformed to the declared live traffic serving table."""
+    return conform(_live_traffic(spark, data_dir), LIVE_TRAFFIC_SCHEMA)
+
+
+def _traffic_feature(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
+    return traffic_enrich(spark, data_dir).select("msg_id", "street", "execution_time", *cols)
+
+
+def _weather_feature(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
+    return weather_enrich(spark, data_dir).select("msg_id", "street", "execution_time", *cols)
+
+
+def density_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _traffic_feature(spark, data_dir, "bicycle", "car", "motorcycle", "bus", "truck", "density_score")
+
+
+def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _traffic_feature(spark, data_dir, "density_score", "traffic_density")
+
+
+def kelvin_to_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "temperature", "feels_like_temperature", "temp_min", "temp_max")
+
+
+def humidity_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "humidity", "humidity_level")
+
+
+def thermal_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "temperature", "thermal_comfort")
+
+
+def wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "wind_deg", "wind_direction")
+
+
+def humidex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "temperature", "humidity", "humidex")
+
+
+def heat_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weather_feature(spark, data_dir, "temperature", "humidity", "heat_index")
+
+
+def execution_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _traffic_feature(spark, data_dir, "execution_hour")
+
+
+def part_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _traffic_feature(spark, data_dir, "part_of_day")
+
+
+def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _traffic_feature(spark, data_dir, "day_of_week", "day", "month", "year", "time_of_day")
+
+
+def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and chart label of every daily traffic row."""
+    daily = _t(spark, data_dir, "daily_traffic_prior").withColumn("date", safe_date("year", "month", "day"))
+    return daily.select("street", "date", "part_of_day", period_label_expr("part_of_day", "date").alias("period"))
+
+
+def live_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the traffic topic into its keyed live table (the upsert sink on its own)."""
+    return traffic_stream(spark, data_dir)
+
+
+def daily_table_upsert(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Merge one run date's traffic rollup into the daily traffic table by key."""
+    return daily_traffic_batch(spark, data_dir, run_date)
+
+
+def daily_traffic_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and peak count per vehicle type, street, date and part of day over every observation."""
+    return daily_traffic_rollup(spark, data_dir)
+
+
+def daily_weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, maximum and minimum of each weather measure per street, date and part of day."""
+    return daily_weather_rollup(spark, data_dir)
+
+
+def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both streams in one session, resumed from their own checkpoints."""
+    return stream_restart(spark, data_dir)

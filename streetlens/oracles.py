@@ -17,7 +17,12 @@ from streetlens.operators.rollups import DAILY_TRAFFIC_ROLLUP_SQL, DAILY_WEATHER
 from streetlens.operators.serving import SERVING_SQL
 from streetlens.plans.daily import DAILY_SQL
 from streetlens.sources.frames import FRAME_SCAN_SQL, LATEST_FRAMES_SQL
-from streetlens.sources.messages import TRAFFIC_QUARANTINE_SQL, WEATHER_QUARANTINE_SQL
+from streetlens.sources.messages import (
+    DECODED_TRAFFIC_SQL,
+    DECODED_WEATHER_SQL,
+    TRAFFIC_QUARANTINE_SQL,
+    WEATHER_QUARANTINE_SQL,
+)
 from streetlens.sources.responses import RESPONSE_QUARANTINE_SQL, WEATHER_FLATTEN_SQL
 from streetlens.streaming.live import TRAFFIC_STREAM_SQL, WEATHER_STREAM_SQL
 from streetlens.streaming.monitors import MONITORS_SQL
@@ -47,3 +52,47 @@ ORACLE_SQL: dict[str, str] = {
     **MONITORS_SQL,
     **DAILY_SQL,
 }
+
+
+def _feature(enrich: str, cols: str) -> str:
+    return f"SELECT msg_id, street, execution_time, {cols} FROM ({enrich})"
+
+
+_FIRST_DATE = "(SELECT min(CAST(broker_time AS DATE)) FROM traffic_messages)"
+_LAST_DATE = "(SELECT max(CAST(broker_time AS DATE)) FROM traffic_messages)"
+_DECODED_COLUMNS = "msg_id, broker_time, raw_value, is_object"
+
+ORACLE_SQL.update(
+    {
+        "topic_batch_scan": "SELECT msg_id, topic_partition, broker_time, value FROM traffic_messages",
+        "topic_stream_scan": "SELECT msg_id, topic_partition, broker_time, value FROM traffic_messages",
+        "traffic_decode": DECODED_TRAFFIC_SQL,
+        "weather_decode": f"SELECT {_DECODED_COLUMNS}, weather_main, weather_description, temp AS temperature, "
+        "feels_like AS feels_like_temperature, temp_min, "
+        f"temp_max, pressure, humidity, wind_speed, wind_deg, street, execution_time FROM ({DECODED_WEATHER_SQL})",
+        "run_day_filter": f"SELECT * FROM ({DECODED_TRAFFIC_SQL}) WHERE CAST(execution_time AS DATE) = {_FIRST_DATE}",
+        "archive_write": f"SELECT * FROM ({DAILY_SQL['traffic_archive']})".replace(
+            f"BETWEEN {_FIRST_DATE} AND {_FIRST_DATE}", f"BETWEEN {_FIRST_DATE} AND {_LAST_DATE}"
+        ),
+        "archive_scan": DAILY_SQL["traffic_archive"],
+        "live_table_upsert": TRAFFIC_STREAM_SQL,
+        "stream_resume": TRAFFIC_STREAM_SQL,
+        "serving_conform": TRAFFIC_STREAM_SQL,
+        "daily_table_upsert": DAILY_SQL["daily_traffic_batch"],
+        "daily_traffic": DAILY_TRAFFIC_ROLLUP_SQL,
+        "daily_weather": DAILY_WEATHER_ROLLUP_SQL,
+        "density_score": _feature(TRAFFIC_ENRICH_SQL, "bicycle, car, motorcycle, bus, truck, density_score"),
+        "traffic_density": _feature(TRAFFIC_ENRICH_SQL, "density_score, traffic_density"),
+        "execution_hour": _feature(TRAFFIC_ENRICH_SQL, "execution_hour"),
+        "part_of_day": _feature(TRAFFIC_ENRICH_SQL, "part_of_day"),
+        "calendar_columns": _feature(TRAFFIC_ENRICH_SQL, "day_of_week, day, month, year, time_of_day"),
+        "kelvin_to_celsius": _feature(WEATHER_ENRICH_SQL, "temperature, feels_like_temperature, temp_min, temp_max"),
+        "humidity_level": _feature(WEATHER_ENRICH_SQL, "humidity, humidity_level"),
+        "thermal_comfort": _feature(WEATHER_ENRICH_SQL, "temperature, thermal_comfort"),
+        "wind_direction": _feature(WEATHER_ENRICH_SQL, "wind_deg, wind_direction"),
+        "humidex": _feature(WEATHER_ENRICH_SQL, "temperature, humidity, humidex"),
+        "heat_index": _feature(WEATHER_ENRICH_SQL, "temperature, humidity, heat_index"),
+        "period_label": "SELECT street, TRY(make_date(year, month, day)) AS date, part_of_day, concat_ws(' ', part_of_day, "
+        "strftime(TRY(make_date(year, month, day)), '%d-%m-%Y')) AS period FROM daily_traffic_prior",
+    }
+)

@@ -60,9 +60,12 @@ def _close(a, b):
     return a == b
 
 
+JOB_NAMES = {"daily_traffic": "daily_traffic_means", "daily_weather": "daily_weather_measures"}
+
+
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_equals_oracle(spark, folder, con, name):
-    df = getattr(jobs, name)(spark, folder)
+    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, folder)
     rel = con.execute(ORACLE_SQL[name])
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
