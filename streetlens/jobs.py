@@ -416,15 +416,19 @@ def frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _DailyPaths:
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    """Fresh archive and daily-table folders, the daily tables created from the prior tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, traffic: bool = True, weather: bool = True):
         base = work_dir(spark, name)
         self.traffic_archive = f"{base}/archive/traffic"
         self.weather_archive = f"{base}/archive/weather"
         self.traffic_table = f"{base}/daily_traffic"
         self.weather_table = f"{base}/daily_weather"
         self.staging = f"{base}/staging"
-        create_daily_table(_t(spark, data_dir, "daily_traffic_prior"), self.traffic_table, DAILY_TRAFFIC_SCHEMA)
-        create_daily_table(_t(spark, data_dir, "daily_weather_prior"), self.weather_table, DAILY_WEATHER_SCHEMA)
+        if traffic:
+            create_daily_table(_t(spark, data_dir, "daily_traffic_prior"), self.traffic_table, DAILY_TRAFFIC_SCHEMA)
+        if weather:
+            create_daily_table(_t(spark, data_dir, "daily_weather_prior"), self.weather_table, DAILY_WEATHER_SCHEMA)
 
 
 def traffic_archive(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -441,7 +445,7 @@ def weather_archive(spark: SparkSession, data_dir: str, run_date: dt.date | None
 
 def daily_traffic_batch(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     run_date = run_date or first_landing_date(spark, data_dir)
-    p = _DailyPaths(spark, data_dir, "daily_traffic_batch")
+    p = _DailyPaths(spark, data_dir, "daily_traffic_batch", weather=False)
     return daily_plans.daily_traffic_batch(
         spark, _t(spark, data_dir, "traffic_messages"), p.traffic_archive, p.traffic_table, run_date, p.staging
     )
@@ -449,7 +453,7 @@ def daily_traffic_batch(spark: SparkSession, data_dir: str, run_date: dt.date |
 
 def daily_weather_batch(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
     run_date = run_date or first_landing_date(spark, data_dir)
-    p = _DailyPaths(spark, data_dir, "daily_weather_batch")
+    p = _DailyPaths(spark, data_dir, "daily_weather_batch", traffic=False)
     return daily_plans.daily_weather_batch(
         spark, _t(spark, data_dir, "weather_messages"), p.weather_archive, p.weather_table, run_date, p.staging
     )

@@ -12,7 +12,9 @@ helpers split each series into time buckets instead:
    per (street, bucket) and is tiny next to the data.
 
 The answer is exactly that of a street-wide ``lag``, but no task ever holds
-more than one bucket of one street.
+more than one bucket of one street.  Buckets default to one minute: a street
+sending a third of all rows then spreads over as many tasks as it has minutes
+of data, while the summary keeps at most one row per street and minute.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = "hour"
+DEFAULT_BUCKET = "minute"
 
 
 def _bucket(ts: str, unit: str) -> Column:

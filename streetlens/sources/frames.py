@@ -84,7 +84,8 @@ def frame_detect(
     ``make_detector`` builds the model; it runs once per Python worker and the
     model is reused for every Arrow batch that worker receives.  A detector
     takes a list of image bytes and returns, per image, ``(class_id, confidence)``
-    pairs.
+    pairs.  Arrow batches are capped by ``spark.sql.execution.arrow.maxBytesPerBatch``
+    as well as by record count, so large frames never build oversized batches.
     """
     key = id(make_detector)
 
