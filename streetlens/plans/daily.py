@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streetlens.operators.enrich import traffic_features, weather_features
 from streetlens.operators.rollups import daily_traffic, daily_weather
-from streetlens.sources.archive import day_filter, read_archive, write_archive, write_archive_day
+from streetlens.sources.archive import archived_dates, read_archive, write_archive, write_archive_day
 from streetlens.sources.daily import merge_daily_table, read_daily_table
 from streetlens.sources.messages import decode_traffic, decode_weather
 from streetlens.sources.schemas import (
@@ -194,13 +194,14 @@ def daily_backfill(
     produced.
     """
     dates = _date_range(from_date, to_date)
-    for rows, archive in [
-        (traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive),
-        (weather_archive_rows(weather_messages, from_date, to_date), weather_archive),
+    for rows, archive, schema in [
+        (traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive, TRAFFIC_ARCHIVE_SCHEMA),
+        (weather_archive_rows(weather_messages, from_date, to_date), weather_archive, WEATHER_ARCHIVE_SCHEMA),
     ]:
         # Every date of the range is replaced, as a one-day run replaces its date
-        # even when it has no rows: empty each partition, then write the new rows.
-        for day in dates:
+        # even when it has no rows: partitions already archived in the range are
+        # emptied first, then the new rows are written.
+        for day in sorted(archived_dates(spark, archive, schema) & set(dates)):
             write_archive_day(rows.limit(0), archive, day)
         write_archive(rows, archive)
     t = rollup_traffic_into(spark, traffic_archive, dates, traffic_table, f"{staging}/traffic")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,20 @@ def read_archive(
             cond = c if cond is None else cond | c
         df = df.where(cond)
     return df
+
+
+_PARTITION_RE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
+
+
+def archived_dates(spark: SparkSession, archive: str, schema: T.StructType) -> set[dt.date]:
+    """Dates that have a partition in the archive, from the file listing alone (no job)."""
+    try:
+        files = spark.read.schema(schema).option("basePath", archive).parquet(archive).inputFiles()
+    except AnalysisException:
+        return set()
+    found = set()
+    for f in files:
+        m = _PARTITION_RE.search(f)
+        if m:
+            found.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
+    return found

@@ -9,6 +9,8 @@ a folder it is reading in the same job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,12 +19,15 @@ from streetlens.sources.schemas import DAILY_KEY
 from streetlens.sources.tables import conform
 
 PARTITION_COLUMNS = ["year", "month", "day"]
+_PARTITION_RE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
 
 
-def _write_partitioned(df: DataFrame, path: str, dynamic: bool) -> None:
+def _write_partitioned(df: DataFrame, path: str, dynamic: bool, rebalance: bool = True) -> None:
     # Daily tables hold a few rows per street and date: rebalance on the date
-    # so each date partition gets few files of a useful size.
-    w = df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    # so each date partition of the table gets few files of a useful size.
+    if rebalance:
+        df = df.hint("rebalance", *PARTITION_COLUMNS)
+    w = df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
@@ -46,21 +51,21 @@ def merge_daily_table(
     ``staging`` is a fresh folder for this run's intermediate files.
     """
     staged_updates = f"{staging}/updates"
-    _write_partitioned(conform(updates, schema), staged_updates, dynamic=False)
+    _write_partitioned(conform(updates, schema), staged_updates, dynamic=False, rebalance=False)
     upd = spark.read.schema(schema).option("basePath", staged_updates).parquet(staged_updates)
-    # The partition values come from the folder listing: a metadata-only read.
-    dates = [tuple(r) for r in upd.select(*PARTITION_COLUMNS).distinct().collect()]
+    # The dates touched come from the staged folder's file listing: no job.
+    dates = sorted({m.groups() for m in map(_PARTITION_RE.search, upd.inputFiles()) if m})
     if not dates:
         return
     cond = None
     for y, m, d in dates:
-        c = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
+        c = (F.col("year") == int(y)) & (F.col("month") == int(m)) & (F.col("day") == int(d))
         cond = c if cond is None else cond | c
     existing = spark.read.option("basePath", path).parquet(path).where(cond)
     kept = existing.join(upd.select(*DAILY_KEY), on=DAILY_KEY, how="left_anti")
     merged = conform(kept, schema).unionByName(conform(upd, schema))
     staged_merge = f"{staging}/merged"
-    _write_partitioned(merged, staged_merge, dynamic=False)
+    _write_partitioned(merged, staged_merge, dynamic=False, rebalance=False)
     _write_partitioned(
         conform(spark.read.schema(schema).option("basePath", staged_merge).parquet(staged_merge), schema),
         path,
