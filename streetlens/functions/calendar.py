@@ -12,7 +12,6 @@ AFTERNOON_FROM_HOUR = 12
 EVENING_FROM_HOUR = 18
 
 WEEKDAY_PATTERN = "EEEE"
-TIME_OF_DAY_PATTERN = "HH:mm:ss"
 PERIOD_DATE_PATTERN = "dd-MM-yyyy"
 
 
@@ -48,12 +47,14 @@ def part_of_day_order(part: str | Column = "part_of_day") -> Column:
 def calendar_columns(ts: str | Column = "execution_time") -> dict[str, Column]:
     """``day_of_week``, ``day``, ``month``, ``year`` and ``time_of_day`` of a timestamp."""
     t = _col(ts)
+    # Formatting goes through the date and the time fields, never a zoned
+    # timestamp, so a wall time is shown as written in every session zone.
     return {
-        "day_of_week": F.date_format(t, WEEKDAY_PATTERN),
+        "day_of_week": F.date_format(F.to_date(t), WEEKDAY_PATTERN),
         "day": F.dayofmonth(t).cast("int"),
         "month": F.month(t).cast("int"),
         "year": F.year(t).cast("int"),
-        "time_of_day": F.date_format(t, TIME_OF_DAY_PATTERN),
+        "time_of_day": F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)),
     }
 
 
@@ -68,3 +69,43 @@ def safe_date(year: str | Column = "year", month: str | Column = "month", day: s
 def period_label(part: str | Column = "part_of_day", date: str | Column = "date") -> Column:
     """Chart label ``<part_of_day> dd-MM-yyyy``, e.g. ``morning 03-03-2026``."""
     return F.concat_ws(" ", _col(part), F.date_format(_col(date), PERIOD_DATE_PATTERN))
+
+
+# Zone-free arithmetic on wall-clock times.  Observation times are zone-less
+# (TIMESTAMP_NTZ); functions that cast them to a zoned timestamp would shift
+# wall times that fall into a daylight-saving gap of the session's zone, so
+# everything below works on the wall-clock fields alone.
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds with fractions, on wall-clock time whatever the session zone."""
+    d = _col(end) - _col(start)
+    return (
+        F.extract(F.lit("DAY"), d) * F.lit(86400)
+        + F.extract(F.lit("HOUR"), d) * F.lit(3600)
+        + F.extract(F.lit("MINUTE"), d) * F.lit(60)
+        + F.extract(F.lit("SECOND"), d)
+    ).cast("double")
+
+
+def truncate_wall_time(ts: str | Column, unit: str) -> Column:
+    """Cut a zone-less time down to the ``minute``, ``hour`` or ``day``, as a zone-less time."""
+    t = _col(ts)
+    minute = F.minute(t) if unit == "minute" else F.lit(0)
+    hour = F.hour(t) if unit in ("minute", "hour") else F.lit(0)
+    if unit not in ("minute", "hour", "day"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), hour, minute, F.lit(0))
+
+
+def wall_time_literal(value) -> Column:
+    """A zone-less time literal from a ``datetime`` or ``date``, read as wall-clock time."""
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, _dt.date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        raise TypeError(f"expected a datetime or date, got {type(value).__name__}")
+    return F.lit(text).cast("timestamp_ntz")

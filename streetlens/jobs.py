@@ -20,7 +20,6 @@ from streetlens.operators.detections import detection_class_totals as detection_
 from streetlens.operators.detections import detection_counts as detection_counts_op
 from streetlens.operators.enrich import (
     live_traffic_rows,
-    live_traffic_table,
     live_weather_rows,
     live_weather_table,
     traffic_enrich as traffic_enrich_op,

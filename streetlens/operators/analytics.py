@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetlens.functions.calendar import part_of_day, safe_date
+from streetlens.functions.calendar import part_of_day, safe_date, seconds_between, truncate_wall_time
 from streetlens.operators.sequences import latest_before, previous_row, running_max
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
@@ -19,7 +19,7 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 def _seconds_between(start: str, end: str):
     """``end - start`` in seconds with fractions, computed on zone-less wall time."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1_000_000.0)
+    return seconds_between(start, end)
 
 
 def _obs_date():
@@ -39,7 +39,7 @@ def hourly_traffic_profile(live: DataFrame) -> DataFrame:
 
 def weekday_traffic_trend(live: DataFrame) -> DataFrame:
     """Mean count of each vehicle type per street and weekday (1 = Monday ... 7 = Sunday)."""
-    wd = F.date_format("execution_time", "EEEE")
+    wd = F.date_format(F.to_date("execution_time"), "EEEE")
     num = F.dayofweek("execution_time")  # 1 = Sunday in Spark
     iso = ((num + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
     return live.groupBy("street", wd.alias("day_of_week"), iso.alias("weekday")).agg(
@@ -359,7 +359,7 @@ def approx_active_streets(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
     the exact count while the per-group sketch stays a few kilobytes, so the
     partial aggregates shuffle little however many rows an hour holds.
     """
-    hour = F.date_trunc("hour", "execution_time").cast("timestamp_ntz").alias("hour_start")
+    hour = truncate_wall_time("execution_time", "hour").alias("hour_start")
     return enriched.groupBy(hour).agg(
         F.greatest(F.approx_count_distinct("street", rsd), F.lit(1)).cast("bigint").alias("active_streets")
     )

@@ -17,7 +17,6 @@ from streetlens.functions.bundles import (
     generate_traffic_features,
     generate_weather_features,
 )
-from streetlens.functions.weather import humidity_level, thermal_comfort, wind_direction
 from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation
 from streetlens.sources.schemas import LIVE_TRAFFIC_SCHEMA, LIVE_WEATHER_SCHEMA, VEHICLE_CLASSES
 
@@ -151,6 +150,8 @@ def live_weather_table(live: DataFrame) -> DataFrame:
 __all__ = [
     "traffic_enrich",
     "weather_enrich",
+    "traffic_features",
+    "weather_features",
     "latest_per_key",
     "live_traffic_rows",
     "live_weather_rows",
@@ -158,9 +159,6 @@ __all__ = [
     "live_weather_frame",
     "live_traffic_table",
     "live_weather_table",
-    "humidity_level",
-    "thermal_comfort",
-    "wind_direction",
 ]
 
 

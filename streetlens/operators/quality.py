@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetlens.functions.calendar import seconds_between
 from streetlens.sources.messages import (
     REASON_BAD_TIME,
     REASON_MISSING_STREET,
@@ -51,7 +52,7 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
 def _lag_seconds():
-    return F.timestamp_diff("MICROSECOND", F.col("execution_time"), F.col("broker_time")) / F.lit(1_000_000.0)
+    return seconds_between("execution_time", "broker_time")
 
 
 def late_messages(enriched: DataFrame) -> DataFrame:

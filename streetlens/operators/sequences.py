@@ -22,11 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetlens.functions.calendar import truncate_wall_time
+
 DEFAULT_BUCKET = "minute"
 
 
 def _bucket(ts: str, unit: str) -> Column:
-    return F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz")
+    return truncate_wall_time(ts, unit)
 
 
 def previous_row(

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetlens.functions.calendar import part_of_day_order, period_label, safe_date
+from streetlens.functions.calendar import part_of_day_order, period_label, safe_date, wall_time_literal
 from streetlens.operators.enrich import latest_per_key
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
@@ -82,9 +82,8 @@ def recent_traffic(live: DataFrame, street: str, as_of: dt.datetime | Column | N
     """
     if as_of is None:
         as_of = local_now()
-    start = (F.lit(as_of) if not isinstance(as_of, Column) else as_of).cast("timestamp_ntz") - F.expr(
-        f"INTERVAL {RECENT_WINDOW_MINUTES} MINUTES"
-    )
+    as_of_col = as_of.cast("timestamp_ntz") if isinstance(as_of, Column) else wall_time_literal(as_of)
+    start = as_of_col - F.expr(f"INTERVAL {RECENT_WINDOW_MINUTES} MINUTES")
     rows = _street(live, street).where(F.col("execution_time") >= start)
     return rows.select("execution_time", *VEHICLE_CLASSES).orderBy("execution_time")
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetlens.functions.calendar import wall_time_literal
 from streetlens.operators.enrich import traffic_features, weather_features
 from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.sources.archive import archived_dates, read_archive, write_archive, write_archive_day
@@ -80,7 +81,7 @@ def _range_filter(first: dt.date, last: dt.date):
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     t = F.col("execution_time")
-    return (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
+    return (t >= wall_time_literal(start)) & (t < wall_time_literal(end))
 
 
 def traffic_archive_rows(messages: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streetlens.functions.calendar import wall_time_literal
+
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
@@ -18,7 +20,7 @@ def day_filter(run_date: dt.date, ts: str = "execution_time"):
     start = dt.datetime.combine(run_date, dt.time())
     end = start + dt.timedelta(days=1)
     t = F.col(ts)
-    return (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
+    return (t >= wall_time_literal(start)) & (t < wall_time_literal(end))
 
 
 def partition_path(archive: str, run_date: dt.date) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetlens.functions.calendar import seconds_between
 from streetlens.operators.enrich import traffic_enrich, weather_enrich
 from streetlens.sources.live import read_live_table, upsert_batch
 from streetlens.sources.schemas import VEHICLE_CLASSES
@@ -21,7 +22,7 @@ MAX_LATENESS_SECONDS = 2 * 60 * 60
 
 
 def _lag_seconds():
-    return F.timestamp_diff("MICROSECOND", F.col("execution_time"), F.col("broker_time")) / F.lit(1_000_000.0)
+    return seconds_between("execution_time", "broker_time")
 
 
 def _admitted(enriched: DataFrame, max_lateness_seconds: int) -> DataFrame:

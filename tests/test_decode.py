@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import types as T
 
 from streetlens.operators.enrich import traffic_enrich, weather_enrich
