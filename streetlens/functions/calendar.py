@@ -11,7 +11,8 @@ MORNING_FROM_HOUR = 6
 AFTERNOON_FROM_HOUR = 12
 EVENING_FROM_HOUR = 18
 
-WEEKDAY_PATTERN = "EEEE"
+# English weekday names in the order of Spark's ``dayofweek`` (1 = Sunday).
+WEEKDAYS_FROM_SUNDAY = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 PERIOD_DATE_PATTERN = "dd-MM-yyyy"
 
 
@@ -47,17 +48,24 @@ def part_of_day_order(part: str | Column = "part_of_day") -> Column:
 def calendar_columns(ts: str | Column = "execution_time") -> dict[str, Column]:
     """``day_of_week``, ``day``, ``month``, ``year`` and ``time_of_day`` of a timestamp."""
     t = _col(ts)
-    # Formatting goes through the date and the time fields, never a zoned
-    # timestamp, so a wall time is shown as written in every session zone.
+    # Both labels come from the wall-clock value itself, never from a zoned
+    # timestamp, so a time is shown as written in every session zone: the
+    # weekday from its day number, the time of day from its text form
+    # ``yyyy-MM-dd HH:mm:ss[.ffffff]``.
     return {
-        "day_of_week": F.date_format(F.to_date(t), WEEKDAY_PATTERN),
+        "day_of_week": weekday_name(t),
         "day": F.dayofmonth(t).cast("int"),
         "month": F.month(t).cast("int"),
         "year": F.year(t).cast("int"),
-        "time_of_day": F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)),
+        "time_of_day": F.substring(t.cast("string"), 12, 8),
     }
 
 
+def weekday_name(ts: str | Column = "execution_time") -> Column:
+    """English weekday name of a zone-less time or a date."""
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS_FROM_SUNDAY]), F.dayofweek(_col(ts)))
+
+
 def safe_date(year: str | Column = "year", month: str | Column = "month", day: str | Column = "day") -> Column:
     """Date from its parts, or null when the parts name no valid date."""
     y, m, d = _col(year), _col(month), _col(day)
@@ -109,3 +117,8 @@ def wall_time_literal(value) -> Column:
     else:
         raise TypeError(f"expected a datetime or date, got {type(value).__name__}")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def wire_time_text(ts: str | Column) -> Column:
+    """A zone-less time written ``yyyy-MM-dd HH:mm:ss`` (whole seconds), as on the topics."""
+    return F.substring(_col(ts).cast("string"), 1, 19)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetlens.functions.calendar import part_of_day, safe_date, seconds_between, truncate_wall_time
+from streetlens.functions.calendar import part_of_day, safe_date, seconds_between, truncate_wall_time, weekday_name
 from streetlens.operators.sequences import latest_before, previous_row, running_max
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
@@ -39,7 +39,7 @@ def hourly_traffic_profile(live: DataFrame) -> DataFrame:
 
 def weekday_traffic_trend(live: DataFrame) -> DataFrame:
     """Mean count of each vehicle type per street and weekday (1 = Monday ... 7 = Sunday)."""
-    wd = F.date_format(F.to_date("execution_time"), "EEEE")
+    wd = weekday_name("execution_time")
     num = F.dayofweek("execution_time")  # 1 = Sunday in Spark
     iso = ((num + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
     return live.groupBy("street", wd.alias("day_of_week"), iso.alias("weekday")).agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetlens.sources.schemas import WIRE_TIME_PATTERN
+from streetlens.functions.calendar import wire_time_text
+
 
 CONFIDENCE_THRESHOLD = 0.15
 
@@ -57,7 +58,7 @@ def traffic_message_value(counts: DataFrame) -> DataFrame:
     fields = [F.col("street")]
     for name in COUNTED_CLASSES:
         fields.append(F.col(name).alias(MESSAGE_KEYS.get(name, name)))
-    fields.append(F.date_format("execution_time", WIRE_TIME_PATTERN).alias("execution_time"))
+    fields.append(wire_time_text("execution_time").alias("execution_time"))
     return counts.select("frame_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
 
 

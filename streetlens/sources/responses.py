@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streetlens.functions.calendar import wire_time_text
+
 from streetlens.sources.messages import CORRUPT_COLUMN, is_json_object, json_number
-from streetlens.sources.schemas import WEATHER_MEASURE_KEYS, WIRE_TIME_PATTERN
+from streetlens.sources.schemas import WEATHER_MEASURE_KEYS
 
 HTTP_OK = 200
 
@@ -95,7 +97,7 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
 def weather_message_value(flat: DataFrame) -> DataFrame:
     """Encode each flat record as one weather topic message; nulls are written as JSON null."""
     fields = [F.col("main"), F.col("description")] + [F.col(k) for k in WEATHER_MEASURE_KEYS]
-    fields += [F.col("street"), F.date_format("execution_time", WIRE_TIME_PATTERN).alias("execution_time")]
+    fields += [F.col("street"), wire_time_text("execution_time").alias("execution_time")]
     return flat.select("response_id", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
 
 
