@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streetlens.functions.calendar import wire_time_text
-
 from streetlens.sources.messages import CORRUPT_COLUMN, is_json_object, json_number
 from streetlens.sources.schemas import WEATHER_MEASURE_KEYS
 
