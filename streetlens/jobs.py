@@ -30,6 +30,7 @@ from streetlens.operators.enrich import (
 from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans import daily as daily_plans
 from streetlens.plans import ingest as ingest_plans
+from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
 from streetlens.sources.daily import create_daily_table
@@ -86,6 +87,10 @@ def _stored_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, _live_weather(spark, data_dir), "live_weather")
 
 
+def _stored_live_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(run_together(lambda: _stored_live_traffic(spark, data_dir), lambda: _stored_live_weather(spark, data_dir)))
+
+
 def default_street(spark: SparkSession, data_dir: str) -> str:
     """The first location id in sort order: one scalar from the small locations table."""
     return _t(spark, data_dir, "locations").agg(F.min("street")).first()[0]
@@ -174,7 +179,7 @@ def rain_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.traffic_weather_asof(_stored_live_traffic(spark, data_dir), _stored_live_weather(spark, data_dir))
+    return analytics.traffic_weather_asof(*_stored_live_both(spark, data_dir))
 
 
 def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,10 +429,14 @@ class _DailyPaths:
         self.traffic_table = f"{base}/daily_traffic"
         self.weather_table = f"{base}/daily_weather"
         self.staging = f"{base}/staging"
+        steps = []
         if traffic:
-            create_daily_table(_t(spark, data_dir, "daily_traffic_prior"), self.traffic_table, DAILY_TRAFFIC_SCHEMA)
+            steps.append(lambda: create_daily_table(
+                _t(spark, data_dir, "daily_traffic_prior"), self.traffic_table, DAILY_TRAFFIC_SCHEMA))
         if weather:
-            create_daily_table(_t(spark, data_dir, "daily_weather_prior"), self.weather_table, DAILY_WEATHER_SCHEMA)
+            steps.append(lambda: create_daily_table(
+                _t(spark, data_dir, "daily_weather_prior"), self.weather_table, DAILY_WEATHER_SCHEMA))
+        run_together(*steps)
 
 
 def traffic_archive(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:

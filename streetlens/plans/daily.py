@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streetlens.functions.calendar import wall_time_literal
 from streetlens.operators.enrich import traffic_features, weather_features
 from streetlens.operators.rollups import daily_traffic, daily_weather
+from streetlens.plans.parallel import run_together
 from streetlens.sources.archive import archived_dates, read_archive, write_archive, write_archive_day
 from streetlens.sources.daily import merge_daily_table, read_daily_table
 from streetlens.sources.messages import decode_traffic, decode_weather
@@ -167,10 +168,14 @@ def daily_batch(
     Returns the daily traffic and daily weather tables afterwards.
     """
     run_date = run_date or yesterday()
-    archive_traffic(spark, traffic_messages, traffic_archive, run_date)
-    archive_weather(spark, weather_messages, weather_archive, run_date)
-    t = rollup_traffic_into(spark, traffic_archive, [run_date], traffic_table, f"{staging}/traffic")
-    w = rollup_weather_into(spark, weather_archive, [run_date], weather_table, f"{staging}/weather")
+    run_together(
+        lambda: archive_traffic(spark, traffic_messages, traffic_archive, run_date),
+        lambda: archive_weather(spark, weather_messages, weather_archive, run_date),
+    )
+    t, w = run_together(
+        lambda: rollup_traffic_into(spark, traffic_archive, [run_date], traffic_table, f"{staging}/traffic"),
+        lambda: rollup_weather_into(spark, weather_archive, [run_date], weather_table, f"{staging}/weather"),
+    )
     return t, w
 
 
@@ -195,18 +200,27 @@ def daily_backfill(
     produced.
     """
     dates = _date_range(from_date, to_date)
-    for rows, archive, schema in [
-        (traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive, TRAFFIC_ARCHIVE_SCHEMA),
-        (weather_archive_rows(weather_messages, from_date, to_date), weather_archive, WEATHER_ARCHIVE_SCHEMA),
-    ]:
+
+    def archive_range(rows: DataFrame, archive: str, schema) -> None:
         # Every date of the range is replaced, as a one-day run replaces its date
         # even when it has no rows: partitions already archived in the range are
         # emptied first, then the new rows are written.
         for day in sorted(archived_dates(spark, archive, schema) & set(dates)):
             write_archive_day(rows.limit(0), archive, day)
         write_archive(rows, archive)
-    t = rollup_traffic_into(spark, traffic_archive, dates, traffic_table, f"{staging}/traffic")
-    w = rollup_weather_into(spark, weather_archive, dates, weather_table, f"{staging}/weather")
+
+    run_together(
+        lambda: archive_range(
+            traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive, TRAFFIC_ARCHIVE_SCHEMA
+        ),
+        lambda: archive_range(
+            weather_archive_rows(weather_messages, from_date, to_date), weather_archive, WEATHER_ARCHIVE_SCHEMA
+        ),
+    )
+    t, w = run_together(
+        lambda: rollup_traffic_into(spark, traffic_archive, dates, traffic_table, f"{staging}/traffic"),
+        lambda: rollup_weather_into(spark, weather_archive, dates, weather_table, f"{staging}/weather"),
+    )
     return t, w
 
 

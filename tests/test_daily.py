@@ -191,3 +191,16 @@ def test_backfill_empties_dates_without_new_rows(spark, sf001, scratch):
                                  p["weather_table"], p["staging"], quiet, quiet)
     assert read_archive(spark, p["traffic_archive"], [quiet], TRAFFIC_ARCHIVE_SCHEMA).count() == 0
     assert bt.where((F.col("year") == 2030)).count() == 0
+
+
+def test_run_together_raises_a_failed_step():
+    import pytest
+
+    from streetlens.plans.parallel import run_together
+
+    def fails():
+        raise OSError("made-up write failure for the test")
+
+    assert run_together(lambda: 1, lambda: 2) == [1, 2]
+    with pytest.raises(OSError):
+        run_together(lambda: 1, fails)
