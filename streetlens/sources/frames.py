@@ -90,9 +90,14 @@ def frame_detect(
     key = id(make_detector)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _LOADED.get(key)
+        # The cache is looked up through the module so every task of a worker
+        # process shares it (a captured global would be copied into each task).
+        import importlib
+
+        loaded = importlib.import_module(__name__)._LOADED
+        model = loaded.get(key)
         if model is None:
-            model = _LOADED[key] = make_detector()
+            model = loaded[key] = make_detector()
         for pdf in batches:
             found = model([bytes(c) if c is not None else b"" for c in pdf["content"]])
             pdf = pdf.drop(columns=["content"])
