@@ -365,6 +365,10 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_summary(_t(spark, data_dir, "traffic_messages"), _t(spark, data_dir, "weather_messages"))
 
 
+def street_health(spark: SparkSession, data_dir: str, max_gap_minutes: float = 30) -> DataFrame:
+    return quality.street_health(_stored_live_traffic(spark, data_dir), _t(spark, data_dir, "weather_responses"), max_gap_minutes)
+
+
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_messages(traffic_enrich(spark, data_dir))
 

@@ -107,6 +107,44 @@ def unknown_streets(traffic: DataFrame, weather: DataFrame, locations: DataFrame
     )
 
 
+def street_health(live: DataFrame, responses: DataFrame, max_gap_minutes: float = 30) -> DataFrame:
+    """One status row per street and day with live traffic: coverage, outages and poller errors.
+
+    ``outages`` counts gaps longer than ``max_gap_minutes`` ending that day and
+    ``longest_gap_minutes`` is the longest of them (null when none); poller
+    counts are distinct responses that day, errors those not answered with 200.
+    Each part is aggregated to (street, day) before the joins, so they join
+    small tables on that key.
+    """
+    from streetlens.operators.analytics import camera_outages
+
+    coverage = observation_coverage(live).drop("first_time", "last_time")
+    gaps = (
+        camera_outages(live, max_gap_minutes)
+        .groupBy("street", F.to_date("gap_end").alias("obs_date"))
+        .agg(F.count(F.lit(1)).alias("outages"), F.max("gap_minutes").alias("longest_gap_minutes"))
+    )
+    polls = (
+        responses.dropDuplicates(["response_id"])
+        .groupBy("street", F.to_date("requested_at").alias("obs_date"))
+        .agg(
+            F.count(F.lit(1)).alias("poller_responses"),
+            F.count_if(F.col("status") != 200).alias("poller_errors"),
+        )
+    )
+    joined = coverage.join(gaps, ["street", "obs_date"], "left").join(polls, ["street", "obs_date"], "left")
+    return joined.select(
+        "street",
+        "obs_date",
+        "observations",
+        "hours_covered",
+        F.coalesce("outages", F.lit(0)).cast("bigint").alias("outages"),
+        "longest_gap_minutes",
+        F.coalesce("poller_responses", F.lit(0)).cast("bigint").alias("poller_responses"),
+        F.coalesce("poller_errors", F.lit(0)).cast("bigint").alias("poller_errors"),
+    )
+
+
 def _topic_objects(messages: DataFrame, topic: str) -> DataFrame:
     decode = decode_traffic if topic == "traffic" else decode_weather
     return decode(messages).where(F.col("is_object")).select(
@@ -334,7 +372,26 @@ def _quality_sql() -> dict[str, str]:
 
     from streetlens.sources.messages import DECODED_TRAFFIC_SQL, DECODED_WEATHER_SQL
 
+    health = with_ctes(
+        [("lt", LIVE_TRAFFIC_SQL),
+         ("c", "SELECT street, CAST(execution_time AS DATE) AS obs_date, count(*) AS observations, "
+               "CAST(count(DISTINCT execution_hour) AS INTEGER) AS hours_covered FROM lt GROUP BY ALL"),
+         ("p", "SELECT street, execution_time, lag(execution_time) OVER (PARTITION BY street ORDER BY execution_time) "
+               "AS prev_time FROM lt"),
+         ("g", "SELECT street, CAST(execution_time AS DATE) AS obs_date, count(*) AS outages, "
+               "max((epoch_us(execution_time) - epoch_us(prev_time)) / 60e6) AS longest_gap_minutes FROM p "
+               "WHERE prev_time IS NOT NULL AND (epoch_us(execution_time) - epoch_us(prev_time)) / 60e6 > 30 GROUP BY ALL"),
+         ("r", "SELECT street, CAST(requested_at AS DATE) AS obs_date, count(*) AS poller_responses, "
+               "CAST(sum(CASE WHEN status <> 200 THEN 1 ELSE 0 END) AS BIGINT) AS poller_errors "
+               "FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) GROUP BY ALL")],
+        "SELECT c.street, c.obs_date, c.observations, c.hours_covered, CAST(coalesce(g.outages, 0) AS BIGINT) AS outages, "
+        "g.longest_gap_minutes, CAST(coalesce(r.poller_responses, 0) AS BIGINT) AS poller_responses, "
+        "CAST(coalesce(r.poller_errors, 0) AS BIGINT) AS poller_errors FROM c "
+        "LEFT JOIN g ON c.street = g.street AND c.obs_date = g.obs_date "
+        "LEFT JOIN r ON c.street = r.street AND c.obs_date = r.obs_date",
+    )
     return {
+        "street_health": health,
         "quarantine_summary": summary("traffic", DECODED_TRAFFIC_SQL) + " UNION ALL " + summary("weather", DECODED_WEATHER_SQL),
         "late_messages": with_ctes(
             te,
