@@ -580,30 +580,32 @@ def congestion_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.congestion_episodes(live_streams.read_live_traffic(spark, p.traffic_live, with_extras=True))
 
 
-def _monitor(spark: SparkSession, data_dir: str, topic: str, start, name: str, keys: list[str] | None) -> DataFrame:
+def _monitor(spark: SparkSession, data_dir: str, topic: str, start, name: str, read) -> DataFrame:
     base = work_dir(spark, name)
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    q = start(_source(spark, data_dir, topic), table, checkpoint, AVAILABLE_NOW)
-    live_streams.await_all(spark, [q])
-    if keys is None:
-        return spark.read.parquet(table)
-    return monitors.read_keyed_table(spark, table, keys)
+    started = start(_source(spark, data_dir, topic), table, checkpoint, AVAILABLE_NOW)
+    live_streams.await_all(spark, started if isinstance(started, list) else [started])
+    return read(spark, table)
 
 
 def traffic_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _monitor(spark, data_dir, "traffic_messages", monitors.traffic_window_stream, "traffic_window_stream", ["street", "window_start"])
+    return _monitor(spark, data_dir, "traffic_messages", monitors.traffic_window_stream, "traffic_window_stream",
+                    monitors.read_traffic_windows)
 
 
 def weather_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _monitor(spark, data_dir, "weather_messages", monitors.weather_window_stream, "weather_window_stream", ["street", "window_start"])
+    return _monitor(spark, data_dir, "weather_messages", monitors.weather_window_stream, "weather_window_stream",
+                    monitors.read_weather_windows)
 
 
 def street_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _monitor(spark, data_dir, "traffic_messages", monitors.street_activity_stream, "street_activity_stream", ["street"])
+    return _monitor(spark, data_dir, "traffic_messages", monitors.street_activity_stream, "street_activity_stream",
+                    lambda s, t: monitors.read_keyed_table(s, t, ["street"]))
 
 
 def weather_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _monitor(spark, data_dir, "weather_messages", monitors.weather_alert_stream, "weather_alert_stream", None)
+    return _monitor(spark, data_dir, "weather_messages", monitors.weather_alert_stream, "weather_alert_stream",
+                    lambda s, t: s.read.parquet(t))
 
 
 # -- single operators ---------------------------------------------------------------------------

@@ -1,10 +1,20 @@
 """Streaming monitors: windowed traffic and weather, hot-and-humid alerts and running street totals.
 
-Windowed and running aggregates run in update mode and are written through a
-keyed sink: every micro-batch writes the groups it changed, and the latest
-write of a group is its current value.  Rows are admitted on their own delivery
-delay (``broker_time - execution_time``), which is deterministic, instead of on
-a stream watermark, which depends on what has arrived so far.
+Windowed monitors admit a row on its own delivery delay (``broker_time -
+execution_time`` at most two hours), which is deterministic, and keep their
+state bounded with a watermark that follows the rules exactly:
+
+* a row stamped no later than its delivery can only be admitted while its
+  execution time is at most two hours behind the newest delivery, so with a
+  watermark of (newest execution time - two hours - an arrival slack) no
+  admitted row is ever behind it, and every window the watermark passes is
+  complete and leaves the state store;
+* rows stamped after their delivery would drag such a watermark ahead, so they
+  are aggregated apart, without one; they are few.
+
+Both parts write partial aggregates per (street, window) through a keyed sink
+in update mode; readers combine them.  The running street totals aggregate
+every row in update mode through the same kind of sink.
 """
 
 from __future__ import annotations
@@ -19,6 +29,28 @@ from streetlens.sources.live import read_live_table, upsert_batch
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
 MAX_LATENESS_SECONDS = 2 * 60 * 60
+# Delivery order may differ from broker-time order by up to this much.
+ARRIVAL_SLACK_SECONDS = 10 * 60
+ON_TIME, AHEAD = "on_time", "ahead"
+
+
+def _event_instant(ts: str):
+    """The wall time as a UTC instant: a zoned timestamp for watermarks, independent of the session zone."""
+    t = F.col(ts)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t).cast("decimal(8,6)"), F.lit("UTC")
+    )
+
+
+def _window_start(ts: str, minutes: int):
+    """Start of the clock-aligned window of ``minutes`` holding a zone-less time, as a zone-less time."""
+    t = F.col(ts)
+    if minutes % 60 == 0 and minutes <= 60:
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    if 60 % minutes:
+        raise ValueError("window length must divide an hour")
+    minute = F.minute(t) - F.minute(t) % F.lit(minutes)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
 
 
 def _lag_seconds():
@@ -46,48 +78,92 @@ def _keyed_sink(agg: DataFrame, table: str, keys: list[str], checkpoint: str, na
 
 
 def traffic_windows(enriched: DataFrame, minutes: int = 5, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
-    """Per street and clock-aligned window: observations, car and motorcycle totals, mean score."""
-    rows = _admitted(enriched, max_lateness_seconds)
-    return (
-        rows.groupBy("street", F.window("execution_time", f"{minutes} minutes").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.coalesce(F.sum("car"), F.lit(0)).cast("bigint").alias("car_total"),
-            F.coalesce(F.sum("motorcycle"), F.lit(0)).cast("bigint").alias("motorcycle_total"),
-            F.avg("density_score").alias("avg_score"),
-        )
-        .select(
-            "street",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "observations",
-            "car_total",
-            "motorcycle_total",
-            "avg_score",
-        )
-    )
+    """Per street and clock-aligned window: observations, car and motorcycle totals, mean score (batch form)."""
+    parts = windowed_partials(enriched, minutes, traffic_partials(), max_lateness_seconds)
+    return combine_traffic_windows(parts[ON_TIME].unionByName(parts[AHEAD]), minutes)
 
 
 def weather_windows(enriched: DataFrame, minutes: int = 60, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
-    """Per street and clock hour: observations, mean and top temperature, mean humidex."""
+    """Per street and clock hour: observations, mean and top temperature, mean humidex (batch form)."""
+    parts = windowed_partials(enriched, minutes, weather_partials(), max_lateness_seconds)
+    return combine_weather_windows(parts[ON_TIME].unionByName(parts[AHEAD]), minutes)
+
+
+def _partial_windows(rows: DataFrame, minutes: int, aggs: list):
+    """Rows with their event instant and window start, and the step aggregating them per street and window."""
+    rows = rows.withColumns({"_event": _event_instant("execution_time"), "_start": _window_start("execution_time", minutes)})
+    return rows, lambda df: df.groupBy("street", F.window("_event", f"{minutes} minutes").alias("_w")).agg(
+        F.min("_start").alias("window_start"), *aggs
+    ).drop("_w")
+
+
+def traffic_partials() -> list:
+    """Partial aggregates of a traffic window: counts and sums that combine by addition."""
+    return [
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("car").cast("bigint").alias("car_sum"),
+        F.sum("motorcycle").cast("bigint").alias("motorcycle_sum"),
+        F.sum("density_score").alias("score_sum"),
+        F.count("density_score").alias("score_count"),
+    ]
+
+def weather_partials() -> list:
+    """Partial aggregates of a weather window: counts, sums and maxima."""
+    return [
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("temperature").alias("temperature_sum"),
+        F.count("temperature").alias("temperature_count"),
+        F.max("temperature").alias("max_temperature"),
+        F.sum("humidex").alias("humidex_sum"),
+        F.count("humidex").alias("humidex_count"),
+    ]
+
+
+def _split(enriched: DataFrame, max_lateness_seconds: int) -> dict[str, DataFrame]:
     rows = _admitted(enriched, max_lateness_seconds)
-    return (
-        rows.groupBy("street", F.window("execution_time", f"{minutes} minutes").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("humidex").alias("avg_humidex"),
-        )
-        .select(
-            "street",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "observations",
-            "avg_temperature",
-            "max_temperature",
-            "avg_humidex",
-        )
+    ahead = F.col("execution_time") > F.col("broker_time")
+    return {ON_TIME: rows.where(~ahead), AHEAD: rows.where(ahead)}
+
+
+def windowed_partials(
+    enriched: DataFrame, minutes: int, partials: list, max_lateness_seconds: int = MAX_LATENESS_SECONDS,
+    slack_seconds: int = ARRIVAL_SLACK_SECONDS,
+) -> dict[str, DataFrame]:
+    """The two partial aggregations of a window monitor: on-time rows under a watermark, future-stamped rows apart."""
+    out = {}
+    for part, rows in _split(enriched, max_lateness_seconds).items():
+        rows, aggregate = _partial_windows(rows, minutes, partials)
+        if part == ON_TIME and rows.isStreaming:
+            rows = rows.withWatermark("_event", f"{max_lateness_seconds + slack_seconds} seconds")
+        out[part] = aggregate(rows)
+    return out
+
+
+def combine_traffic_windows(partials: DataFrame, minutes: int = 5) -> DataFrame:
+    """Final traffic windows from partial rows of one or more parts."""
+    g = partials.groupBy("street", "window_start").agg(
+        F.sum("observations").cast("bigint").alias("observations"),
+        F.coalesce(F.sum("car_sum"), F.lit(0)).cast("bigint").alias("car_total"),
+        F.coalesce(F.sum("motorcycle_sum"), F.lit(0)).cast("bigint").alias("motorcycle_total"),
+        F.try_divide(F.sum("score_sum"), F.sum("score_count")).alias("avg_score"),
+    )
+    return g.select(
+        "street", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+        "observations", "car_total", "motorcycle_total", "avg_score",
+    )
+
+
+def combine_weather_windows(partials: DataFrame, minutes: int = 60) -> DataFrame:
+    """Final weather windows from partial rows of one or more parts."""
+    g = partials.groupBy("street", "window_start").agg(
+        F.sum("observations").cast("bigint").alias("observations"),
+        F.try_divide(F.sum("temperature_sum"), F.sum("temperature_count")).alias("avg_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.try_divide(F.sum("humidex_sum"), F.sum("humidex_count")).alias("avg_humidex"),
+    )
+    return g.select(
+        "street", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+        "observations", "avg_temperature", "max_temperature", "avg_humidex",
     )
 
 
@@ -112,16 +188,38 @@ def weather_alerts(enriched: DataFrame) -> DataFrame:
     return enriched.where(hot_humid).select("msg_id", "street", "execution_time", "temperature", "humidity", "heat_index")
 
 
-def traffic_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream five-minute traffic windows into a keyed table (street, window_start)."""
-    agg = traffic_windows(traffic_enrich(source))
-    return _keyed_sink(agg, table, ["street", "window_start"], checkpoint, "traffic_window_stream", trigger)
+def _window_streams(parts: dict[str, DataFrame], table: str, checkpoint: str, name: str, trigger: dict | None):
+    return [
+        _keyed_sink(agg, f"{table}/{part}", ["street", "window_start"], f"{checkpoint}/{part}", f"{name}_{part}", trigger)
+        for part, agg in parts.items()
+    ]
+
+
+def traffic_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Stream five-minute traffic window partials into ``table``; read them with ``read_traffic_windows``."""
+    parts = windowed_partials(traffic_enrich(source), 5, traffic_partials())
+    return _window_streams(parts, table, checkpoint, "traffic_window_stream", trigger)
+
+
+def weather_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Stream hourly weather window partials into ``table``; read them with ``read_weather_windows``."""
+    parts = windowed_partials(weather_enrich(source), 60, weather_partials())
+    return _window_streams(parts, table, checkpoint, "weather_window_stream", trigger)
+
+
+def _read_partials(spark: SparkSession, table: str) -> DataFrame:
+    parts = [read_keyed_table(spark, f"{table}/{p}", ["street", "window_start"]) for p in (ON_TIME, AHEAD)]
+    return parts[0].unionByName(parts[1])
+
+
+def read_traffic_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Current traffic windows: the on-time and future-stamped partials combined."""
+    return combine_traffic_windows(_read_partials(spark, table))
 
 
-def weather_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream hourly weather windows into a keyed table (street, window_start)."""
-    agg = weather_windows(weather_enrich(source))
-    return _keyed_sink(agg, table, ["street", "window_start"], checkpoint, "weather_window_stream", trigger)
+def read_weather_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Current weather windows: the on-time and future-stamped partials combined."""
+    return combine_weather_windows(_read_partials(spark, table))
 
 
 def street_activity_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -117,16 +117,17 @@ def test_monitor_streams_equal_batch(spark, sf001, scratch):
     t = _split(spark, sf001, "traffic", tf)
     w = _split(spark, sf001, "weather", wf)
     now = {"availableNow": True}
+    windows = ["street", "window_start"]
     runs = [
-        (monitors.traffic_window_stream, tf, ["street", "window_start"], monitors.traffic_windows(traffic_enrich(t))),
-        (monitors.street_activity_stream, tf, ["street"], monitors.street_activity(traffic_enrich(t))),
-        (monitors.weather_window_stream, wf, ["street", "window_start"], monitors.weather_windows(weather_enrich(w))),
+        (monitors.traffic_window_stream, tf, windows, monitors.read_traffic_windows, monitors.traffic_windows(traffic_enrich(t))),
+        (monitors.street_activity_stream, tf, ["street"], lambda s, p: monitors.read_keyed_table(s, p, ["street"]),
+         monitors.street_activity(traffic_enrich(t))),
+        (monitors.weather_window_stream, wf, windows, monitors.read_weather_windows, monitors.weather_windows(weather_enrich(w))),
     ]
-    for i, (start, folder, keys, batch) in enumerate(runs):
-        q = start(landed_stream_scan(spark, f"{folder}/landed", 1), f"{scratch}/m{i}", f"{scratch}/c{i}", now)
-        live_streams.await_all(spark, [q])
-        got = rows_of(monitors.read_keyed_table(spark, f"{scratch}/m{i}", keys))
-        assert_same_rows(got, rows_of(batch), keys, rel=1e-9)
+    for i, (start, folder, keys, read, batch) in enumerate(runs):
+        started = start(landed_stream_scan(spark, f"{folder}/landed", 1), f"{scratch}/m{i}", f"{scratch}/c{i}", now)
+        live_streams.await_all(spark, started if isinstance(started, list) else [started])
+        assert_same_rows(rows_of(read(spark, f"{scratch}/m{i}")), rows_of(batch), keys, rel=1e-9)
     q = monitors.weather_alert_stream(landed_stream_scan(spark, f"{wf}/landed", 1), f"{scratch}/alerts", f"{scratch}/ca", now)
     live_streams.await_all(spark, [q])
     assert_same_rows(rows_of(spark.read.parquet(f"{scratch}/alerts")), rows_of(monitors.weather_alerts(weather_enrich(w))), ["msg_id"])
@@ -156,3 +157,17 @@ def test_compacted_live_table_reads_the_same(spark, sf001, scratch):
         rel=0,
         abs_=0,
     )
+
+
+def test_window_state_is_bounded_by_a_watermark(spark, sf001, scratch):
+    folder = _landing(scratch, "traffic")
+    _split(spark, sf001, "traffic", folder)
+    queries = monitors.traffic_window_stream(
+        landed_stream_scan(spark, f"{folder}/landed", 1), f"{scratch}/w", f"{scratch}/c", {"availableNow": True}
+    )
+    live_streams.await_all(spark, queries)
+    on_time = [q for q in queries if q.name.endswith("on_time")][0]
+    progress = on_time.lastProgress or on_time.recentProgress[-1]
+    # The on-time part carries an event-time watermark, so Spark evicts finished windows.
+    assert progress["eventTime"].get("watermark")
+    assert progress["stateOperators"][0]["numRowsTotal"] < sum(p["numInputRows"] for p in on_time.recentProgress)
