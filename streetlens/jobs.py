@@ -72,7 +72,7 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     Used where a job reads the same live table several times (neighbour-row
     queries join a table with a summary of itself): on a cluster the live
     tables are stored Parquet written by the streams, and this gives the batch
-    form the same shape instead of decoding the topic once per reference.
+    form the same shape instead of decoding the topic once for every read.
     """
     path = f"{work_dir(spark, name)}/{name}"
     rows.write.mode("overwrite").parquet(path)

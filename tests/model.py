@@ -1,6 +1,6 @@
 """A plain-Python statement of the decoding and query rules, for brute-force comparison.
 
-Everything here runs on the driver over pandas and is meant for small test
+Everything here runs in the test process over pandas and is meant for small test
 inputs only: it restates what each query returns as directly as possible,
 without any of the library's code.
 """
