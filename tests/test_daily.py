@@ -181,7 +181,7 @@ def test_backfill_empties_dates_without_new_rows(spark, sf001, scratch):
     w = read_table(spark, sf001, "weather_messages")
     p = _setup(spark, sf001, scratch)
     quiet = dt.date(2030, 1, 1)
-    # A stale archive partition for a date the topics do not cover.
+    # A stale archive partition, made up for the test, for a date the topics do not cover.
     stale = plans.traffic_archive_rows(t, RUN_DATE).withColumn("execution_time", F.lit(dt.datetime(2030, 1, 1, 8)))
     from streetlens.sources.archive import write_archive_day
 

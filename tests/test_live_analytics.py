@@ -196,6 +196,7 @@ def test_current_traffic_and_comparison_and_mix(traffic):
 
 
 def test_recent_traffic_window_edges(spark):
+    # Made-up observation times for the test, around a 10:00 as-of time.
     rows = [("s", dt.datetime(2026, 3, 2, 9, 50, 0)), ("s", dt.datetime(2026, 3, 2, 9, 49, 59)),
             ("s", dt.datetime(2026, 3, 2, 10, 30, 0)), ("t", dt.datetime(2026, 3, 2, 10, 0, 0))]
     df = spark.createDataFrame([(s, t, 1, 2, 3, 4, 5) for s, t in rows],
@@ -207,6 +208,7 @@ def test_recent_traffic_window_edges(spark):
 def test_current_weather_picks_newest_and_formats(spark):
     schema = ("street string, execution_time timestamp_ntz, weather_description string, temperature float, "
               "humidity float, wind_direction string, wind_speed float, pressure float, humidex float, heat_index float")
+    # Made-up weather rows for the test: an old one and a newer one just after midnight.
     rows = [("s", dt.datetime(2026, 3, 2, 23, 59), "old", 1.0, 1.0, "N", 1.0, 1.0, 1.0, 1.0),
             ("s", dt.datetime(2026, 3, 3, 0, 1), "sand/dust whirls", 30.126, 80.0, "E", 2.25, 1009.0, 37.555, 33.333)]
     got = serving.current_weather(spark.createDataFrame(rows, schema), "s").collect()

@@ -235,6 +235,7 @@ def test_frame_scan_and_latest(spark, any_dir):
 
 
 def test_frame_names(spark):
+    # Made-up frame paths for the test, one of each naming case.
     rows = [("file:/f/2026-03-02/c=1/screenshot_abc.png",), ("file:/f/screenshot_abc.png.tmp",), ("file:/f/Screenshot_abc.PNG",),
             ("file:/f/screenshot_.png",), ("file:/f/screenshot_a.b.png",), ("file:/f/x/screenshot_x_y.png",)]
     df = spark.createDataFrame([(p, dt.datetime(2026, 3, 2), 0, b"") for (p,) in rows],

@@ -28,6 +28,7 @@ def _in_zone(spark, zone, fn):
 
 
 def test_wall_time_helpers_in_a_gap_hour(spark):
+    # Made-up times for the test, the second inside the New York gap hour.
     df = spark.createDataFrame([("2026-03-08 01:59:30", "2026-03-08 02:30:15")], "a string, b string").selectExpr(
         "try_cast(a AS TIMESTAMP_NTZ) AS a", "try_cast(b AS TIMESTAMP_NTZ) AS b"
     )
