@@ -757,3 +757,20 @@ def daily_weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both streams in one session, resumed from their own checkpoints."""
     return stream_restart(spark, data_dir)
+
+
+def traffic_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded traffic messages under their stored names: ``traffic light`` and ``stop sign`` become
+    ``traffic_light`` and ``stop_sign``."""
+    return decode_traffic(_t(spark, data_dir, "traffic_messages")).select(
+        "msg_id", "street", "traffic_light", "stop_sign", "execution_time"
+    )
+
+
+def weather_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded weather messages under their stored names: ``main``, ``description``, ``temp`` and
+    ``feels_like`` become ``weather_main``, ``weather_description``, ``temperature`` and
+    ``feels_like_temperature`` (still in Kelvin here)."""
+    return decode_weather(_t(spark, data_dir, "weather_messages")).select(
+        "msg_id", "street", "weather_main", "weather_description", "temperature", "feels_like_temperature", "execution_time"
+    )

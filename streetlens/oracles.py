@@ -70,6 +70,9 @@ ORACLE_SQL.update(
         "weather_decode": f"SELECT {_DECODED_COLUMNS}, weather_main, weather_description, temp AS temperature, "
         "feels_like AS feels_like_temperature, temp_min, "
         f"temp_max, pressure, humidity, wind_speed, wind_deg, street, execution_time FROM ({DECODED_WEATHER_SQL})",
+        "traffic_rename": f"SELECT msg_id, street, traffic_light, stop_sign, execution_time FROM ({DECODED_TRAFFIC_SQL})",
+        "weather_rename": "SELECT msg_id, street, weather_main, weather_description, temp AS temperature, "
+        f"feels_like AS feels_like_temperature, execution_time FROM ({DECODED_WEATHER_SQL})",
         "run_day_filter": f"SELECT * FROM ({DECODED_TRAFFIC_SQL}) WHERE CAST(execution_time AS DATE) = {_FIRST_DATE}",
         "archive_write": f"SELECT * FROM ({DAILY_SQL['traffic_archive']})".replace(
             f"BETWEEN {_FIRST_DATE} AND {_FIRST_DATE}", f"BETWEEN {_FIRST_DATE} AND {_LAST_DATE}"
