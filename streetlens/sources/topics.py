@@ -20,7 +20,10 @@ from streetlens.sources.schemas import LANDED_MESSAGE_SCHEMA
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
     # Kafka has no landing sequence number: offsets are per partition, so the
-    # (partition, offset) pair is folded into one increasing-within-partition id.
+    # (partition, offset) pair is folded into one id that increases within a
+    # partition, for topics of up to 1024 partitions.  A key's messages come from
+    # one producer call per observation, so "greatest id wins" keeps the later
+    # write of a partition.
     return df.select(
         (F.col("offset") * F.lit(1 << 10) + F.col("partition")).cast("bigint").alias("msg_id"),
         F.col("partition").cast("int").alias("topic_partition"),
