@@ -38,13 +38,10 @@ def hourly_traffic_profile(live: DataFrame) -> DataFrame:
 
 
 def weekday_traffic_trend(live: DataFrame) -> DataFrame:
-    """Mean count of each vehicle type per street and weekday (1 = Monday ... 7 = Sunday)."""
-    wd = weekday_name("execution_time")
-    num = F.dayofweek("execution_time")  # 1 = Sunday in Spark
-    iso = ((num + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
-    return live.groupBy("street", wd.alias("day_of_week"), iso.alias("weekday")).agg(
+    """Mean count of each vehicle type per street and weekday (English weekday names)."""
+    return live.groupBy("street", weekday_name("execution_time").alias("day_of_week")).agg(
         F.count(F.lit(1)).alias("observations"),
-        *[F.avg(v).alias(f"avg_{v}") for v in VEHICLE_CLASSES],
+        *[F.avg(v).alias(v) for v in VEHICLE_CLASSES],
     )
 
 
@@ -409,9 +406,8 @@ def _analytics_sql() -> dict[str, str]:
         ),
         "weekday_traffic_trend": with_ctes(
             lt,
-            "SELECT street, dayname(execution_time) AS day_of_week, CAST(isodow(execution_time) AS INTEGER) AS weekday, "
-            "count(*) AS observations, "
-            + ", ".join(f"avg({v}) AS avg_{v}" for v in VEHICLE_CLASSES)
+            "SELECT street, dayname(execution_time) AS day_of_week, count(*) AS observations, "
+            + ", ".join(f"avg({v}) AS {v}" for v in VEHICLE_CLASSES)
             + " FROM lt GROUP BY ALL",
         ),
         "density_distribution": with_ctes(
