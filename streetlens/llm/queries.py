@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm import lines, personal, quality, secrets, shards
+from streetlens.llm import decontaminate, lines, personal, quality, secrets, shards, simhash
 from streetlens.llm.rows import row_key
 from streetlens.sources.tables import read_table
 
@@ -77,3 +77,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without later copies of repeated line runs."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("group").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the edits between passage and item."""
+    return decontaminate.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
