@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm import decontaminate, lines, personal, quality, secrets, shards, simhash
+from streetlens.llm import decontaminate, lines, personal, pieces, quality, secrets, shards, simhash
 from streetlens.llm.rows import row_key
 from streetlens.sources.tables import read_table
 
@@ -88,3 +90,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the edits between passage and item."""
     return decontaminate.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether they decode to the text again.
+
+    The environment variable TOKENIZER_DIR names the folder of the model.
+    """
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
