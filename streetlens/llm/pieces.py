@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from streetlens.llm.rows import row_key, stored
+from streetlens.llm.rows import let, row_key, stored
 
 BLANK = "▁"
 COMMON_UNITS = 200_000
@@ -101,11 +101,12 @@ def _merged(edges: Column, length: Column) -> Column:
     # Two neighbouring pieces make this one: its ends are ends of pieces, with one place between them.
     joins = lambda e, cuts: (cuts.bitwiseAND(ends(e)) == ends(e)) & (F.bit_count(cuts.bitwiseAND(within(e))) == 1)
 
-    def step(cuts: Column, _: Column) -> Column:
-        best = F.get(F.filter(edges, lambda e: joins(e, cuts)), F.lit(0))
-        return F.coalesce(cuts.bitwiseAND(F.bitwise_not(within(best))), cuts)
+    def merge(longer: Column, cuts: Column) -> Column:
+        best = F.get(F.filter(longer, lambda e: joins(e, cuts)), F.lit(0))
+        return F.coalesce(let(best, lambda e: cuts.bitwiseAND(F.bitwise_not(within(e)))), cuts)
 
-    return F.aggregate(F.sequence(F.lit(1), length), bit(length + 1) - 1, step)
+    fold = lambda longer: F.aggregate(F.sequence(F.lit(1), length), bit(length + 1) - 1, lambda cuts, _: merge(longer, cuts))
+    return let(F.filter(edges, lambda e: e.end - e.start > 1), fold)
 
 
 def _viterbi(edges: Column, length: Column, unknown: float) -> Column:
@@ -137,12 +138,14 @@ def encode_units(units: DataFrame, model: Model) -> DataFrame:
     starts = units.select("unit", "n", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(length, F.col("start") + longest))).alias("end"))
     found = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece", "left")
+    # Of substrings that are no piece, one stays, so that no unit is lost.
+    found = found.where("id is not null or end = 1")
     edge = F.when(F.col("id").isNotNull(), F.struct((-F.col("score")).alias("cost"), "start", "end", "id", "score"))
     # The rows of a unit are still where counting put them, so this grouping needs no shuffle.
     lattice = found.groupBy("unit").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
     unknown = min(s for *_, s in model.pieces) - 10
     cuts = _merged(F.col("edges"), length) if model.merges else _viterbi(F.col("edges"), length, unknown)
-    ends = F.filter(F.sequence(F.lit(0), length), lambda i: F.call_function("shiftright", F.col("cuts"), i).bitwiseAND(F.lit(1)) == 1)
+    ends = let(cuts, lambda c: F.filter(F.sequence(F.lit(0), length), lambda i: F.call_function("shiftright", c, i).bitwiseAND(F.lit(1)) == 1))
     octets = lambda c: F.transform(F.sequence(F.lit(1), F.octet_length(c)), lambda i: F.conv(F.hex(F.substring(F.encode(c, "UTF-8"), i, F.lit(1))), 16, 10).cast("int") + model.first_byte)
 
     def piece(start: Column, i: Column) -> Column:
@@ -150,7 +153,7 @@ def encode_units(units: DataFrame, model: Model) -> DataFrame:
         known = F.get(F.filter("edges", lambda e: (e.start == start) & (e.end == end)), F.lit(0)).id
         return F.when(known.isNotNull(), F.array(known)).otherwise(octets(F.substring("unit", start + 1, end - start)))
 
-    pathed = lattice.withColumn("cuts", cuts).withColumn("ends", ends)
+    pathed = lattice.withColumn("ends", ends)
     return pathed.select("unit", "n", F.flatten(F.transform(F.slice("ends", F.lit(1), F.size("ends") - 1), piece)).alias("ids"))
 
 

@@ -10,11 +10,14 @@ columns added here replace columns of the same name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetlens.llm.rows import let
+
 SPACE = r" \t-\r"  # of a character class: blank, tab, line feed, vertical tab, form feed, carriage return
 
 # The most frequent function words of English, French, German and Spanish.
@@ -27,6 +30,9 @@ STOP_WORDS = (
 _STOP_FORMS = [form for w in STOP_WORDS for form in (w, w.capitalize())]
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+
+
 class Rule(NamedTuple):
     """Documents pass where ``least <= measure <= most``."""
 
@@ -49,65 +55,57 @@ def _shifted(starts: str, by: int) -> Column:
     return F.transform(starts, lambda i: i + by)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts and ratios that rules refer to.
-
-    A word counts as repeated where a window of three words that covers it occurs
-    twice or more in the text.  Windows are told apart by 64-bit hashes.
-    """
-    size = lambda c: F.size(c).cast("long")
-    # Each step names arrays that later steps use several times, so they are built once.
-    out = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    out = out.withColumns(
-        {
-            "_words": F.array_remove(F.split("_text", f"[{SPACE}]+"), ""),
-            "_lines": F.filter(F.split("_text", "\n"), lambda x: x.rlike(f"[^{SPACE}]")),
-        }
-    )
-    out = out.withColumn(
-        "_windows",
-        F.when(F.size("_words") < 3, F.array().cast("array<bigint>")).otherwise(
-            F.transform(F.slice("_words", F.lit(1), F.size("_words") - 2), lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
-        ),
-    )
-    out = out.withColumn(
-        "_sorted",
-        F.when(
-            F.size(F.array_distinct("_windows")) < F.size("_windows"),
-            F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
-        ),
-    )
-    repeated = F.filter("_sorted", lambda x, i: F.coalesce(x.h == F.get("_sorted", i - 1).h, F.lit(False)) | F.coalesce(x.h == F.get("_sorted", i + 1).h, F.lit(False)))
-    out = out.withColumn("_starts", F.transform(repeated, lambda x: x.i))
-    covered = F.array_distinct(F.concat("_starts", _shifted("_starts", 1), _shifted("_starts", 2)))
-    out = out.withColumns(
-        {
-            "n_words": size("_words"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": size(F.split("_text", "[#*$%&|<>]")) - 1,
-            "n_dup_lines": size("_lines") - size(F.array_distinct("_lines")),
-            "n_repeat_words": F.when(F.col("_starts").isNull(), 0).otherwise(size(covered)).cast("long"),
-            "_n_stop": size(F.filter("_words", lambda w: w.isin(_STOP_FORMS))),
-        }
-    )
+def _n_repeat_words(words: Column) -> Column:
+    """Words in windows of three that occur twice or more; windows are told apart by 64-bit hashes."""
+    hashes = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    pairs = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+    same = lambda x, y: F.coalesce(x.h == y.h, F.lit(False))
+    repeated = lambda p: F.filter(p, lambda x, i: same(x, F.get(p, i - 1)) | same(x, F.get(p, i + 1)))
+    covered = lambda starts: F.array_distinct(F.concat(starts, F.transform(starts, lambda i: i + 1), F.transform(starts, lambda i: i + 2)))
+    count = lambda h: F.size(let(F.transform(let(pairs(h), repeated), lambda x: x.i), covered))
+    return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(count(h)))
+
+
+def measures(text: str | Column) -> Column:
+    """The counts and ratios that rules refer to, as one struct."""
+    long = lambda c: c.cast("long")
     ratio = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
-    return out.withColumns(
-        {
-            "mean_word_length": ratio(F.col("word_chars"), F.col("n_words")),
-            "symbol_ratio": ratio(F.col("n_symbols"), F.col("word_chars")),
-            "stop_word_ratio": ratio(F.col("_n_stop"), F.col("n_words")),
-            "dup_line_ratio": ratio(F.col("n_dup_lines"), F.size("_lines")),
-            "repeat_word_ratio": ratio(F.col("n_repeat_words"), F.col("n_words")),
-        }
-    ).drop("_text", "_words", "_lines", "_windows", "_sorted", "_starts", "_n_stop")
 
+    def counts(t: Column) -> Column:
+        lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
+        return let(F.array_remove(F.split(t, f"[{SPACE}]+"), ""), lambda words: let(lines, lambda found: F.struct(
+            long(F.size(words)).alias("n_words"),
+            long(F.length(F.array_join(words, ""))).alias("word_chars"),
+            long(F.size(F.split(t, "[#*$%&|<>]")) - 1).alias("n_symbols"),
+            long(F.size(found)).alias("n_lines"),
+            long(F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines"),
+            long(_n_repeat_words(words)).alias("n_repeat_words"),
+            long(F.size(F.filter(words, lambda w: w.isin(_STOP_FORMS)))).alias("n_stop_words"),
+        )))
 
-def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The measures whose thresholds a document misses, as one array."""
-    broken = [F.when(~F.col(r.measure).between(r.least, r.most), F.lit(r.measure)) for r in rules]
-    return F.array_compact(F.array(*broken))
+    def with_ratios(c: Column) -> Column:
+        return F.struct(
+            *(c[n].alias(n) for n in COUNTS),
+            ratio(c.word_chars, c.n_words).alias("mean_word_length"),
+            ratio(c.n_symbols, c.word_chars).alias("symbol_ratio"),
+            ratio(c.n_stop_words, c.n_words).alias("stop_word_ratio"),
+            ratio(c.n_dup_lines, c.n_lines).alias("dup_line_ratio"),
+            ratio(c.n_repeat_words, c.n_words).alias("repeat_word_ratio"),
+        )
+
+    return let(let(F.coalesce(text, F.lit("")), counts), with_ratios)
+
+
+def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The measures whose thresholds a document misses, as one array; ``measured`` is a struct of ``measures``."""
+    return let(measured, lambda m: F.array_compact(F.array(*(F.when(~m[r.measure].between(r.least, r.most), F.lit(r.measure)) for r in rules))))
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Measure documents and add ``failed_rules``: empty for documents to keep."""
-    return measure(docs, text).withColumn("failed_rules", failed_rules(rules))
+    """Add the ``measures`` of each document and ``failed_rules``: empty for documents to keep."""
+    return docs.withColumn("measures", measures(F.col(text))).withColumn("failed_rules", failed_rules(F.col("measures"), rules))
+
+
+def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Keep documents that miss no threshold."""
+    return docs.where(F.size(failed_rules(measures(F.col(text)), rules)) == 0)

@@ -38,7 +38,7 @@ def _count(kind: str) -> Column:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures per document and whether the rules keep it."""
-    measured = quality.apply_quality_rules(read_table(spark, data_dir, "documents"))
+    measured = quality.apply_quality_rules(read_table(spark, data_dir, "documents")).select("doc_id", "measures.*", "failed_rules")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,13 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     join like any other; rows equal in both get one result.
     """
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it.
+
+    Unlike a column of its own, this also holds where Spark moves a filter on the outcome
+    to the scan, or merges projections so that a lambda would compute the value anew for
+    every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from streetlens.llm.quality import RULES, Rule, apply_quality_rules, measure
+from streetlens.llm.quality import RULES, Rule, apply_quality_rules, good_documents
 from tests.llm.samples import documents, odd_documents
 
 TEXTS = ["a b c a b c", "a a a a a", "x\ty\x0bz\n\nx\ty\x0bz\r\n#$ <b>|% é 😀", "one\ntwo\none\n \none", "the cat sat on the mat and the cat sat on the hat", "a b"]
@@ -19,14 +19,14 @@ def expected(text):
 
 def test_measures_of_odd_rows(spark):
     docs = odd_documents(spark, TEXTS)
-    rows = measure(docs).collect()
+    rows = apply_quality_rules(docs).select("text", "measures.*").collect()
     assert len(rows) == docs.count()
     for r in rows:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected(r.text), r.text
 
 
 def test_measures_of_landed_documents(spark, sf0001):
-    rows = measure(spark.read.parquet(f"{sf0001}/documents.parquet")).collect()
+    rows = apply_quality_rules(spark.read.parquet(f"{sf0001}/documents.parquet")).select("text", "measures.*").collect()
     assert all((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected(r.text) for r in rows)
 
 
@@ -48,6 +48,13 @@ def test_rules_need_no_shuffle_and_no_python(spark):
 
 def test_clean_labelled_documents_pass(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
-    docs = apply_quality_rules(spark.read.parquet(f"{sf001}/documents.parquet").join(labels, "doc_id")).where("n_words >= 50")
+    docs = apply_quality_rules(spark.read.parquet(f"{sf001}/documents.parquet").join(labels, "doc_id")).where("measures.n_words >= 50")
     passed = {r.quality: r.share for r in docs.groupBy("quality").agg(F.avg((F.size("failed_rules") == 0).cast("int")).alias("share")).collect()}
     assert passed[1] > 0.99 and passed[0] < 0.1
+
+
+def test_good_documents_are_those_without_a_failed_rule(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    kept = good_documents(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in apply_quality_rules(docs).where("size(failed_rules) = 0").collect()}
