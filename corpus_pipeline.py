@@ -19,7 +19,7 @@ from streetlens.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that miss a threshold of the quality rules."""
-    return quality.apply_quality_rules(docs).where(F.size("failed_rules") == 0).select(docs.columns)
+    return quality.good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
