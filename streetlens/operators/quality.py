@@ -176,32 +176,14 @@ def quarantine_summary(traffic_messages: DataFrame, weather_messages: DataFrame)
 
 
 def duplicate_messages(traffic_messages: DataFrame, weather_messages: DataFrame) -> DataFrame:
-    """Payloads delivered more than once, byte for byte, with copies and first and last ``msg_id``.
-
-    Copies are first found on a 64-bit hash of the payload, so the wide shuffle
-    moves a hash and an id per message instead of the payload; only candidate
-    payloads are then compared in full, which keeps the answer exact.
-    """
-    def objects(messages: DataFrame, topic: str) -> DataFrame:
-        base = messages.select(F.lit(topic).alias("topic"), "msg_id", "value").where(
-            is_json_object(F.col("value").cast("string"))
-        )
-        return base.withColumn("_h", F.xxhash64("value"))
-
-    msgs = objects(traffic_messages, "traffic").unionByName(objects(weather_messages, "weather"))
-    candidates = (
-        msgs.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    """Payloads delivered more than once, byte for byte, with copies and first and last ``msg_id``."""
+    traffic, weather = (m.select(F.lit(t).alias("topic"), "msg_id", "value") for m, t in ((traffic_messages, "traffic"), (weather_messages, "weather")))
+    copies = traffic.unionByName(weather).groupBy("topic", "value").agg(
+        F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id"), F.count(F.lit(1)).alias("copies")
     )
-    dup = msgs.join(candidates, ["topic", "_h"], "left_semi")
-    return (
-        dup.groupBy("topic", "value")
-        .agg(
-            F.min("msg_id").alias("first_msg_id"),
-            F.max("msg_id").alias("last_msg_id"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .where(F.col("copies") >= 2)
-        .select("topic", "first_msg_id", "last_msg_id", "copies", F.col("value").cast("string").alias("raw_value"))
+    text = F.col("value").cast("string")
+    return copies.where((F.col("copies") >= 2) & is_json_object(text)).select(
+        "topic", "first_msg_id", "last_msg_id", "copies", text.alias("raw_value")
     )
 
 

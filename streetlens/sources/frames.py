@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -87,7 +88,7 @@ def frame_detect(
     pairs.  Arrow batches are capped by ``spark.sql.execution.arrow.maxBytesPerBatch``
     as well as by record count, so large frames never build oversized batches.
     """
-    key = id(make_detector)
+    key = uuid.uuid4().hex  # of this call: ids of Python objects are used again
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The cache is looked up through the module so every task of a worker

@@ -20,7 +20,7 @@ from streetlens.sources.schemas import (
     WEATHER_RENAMES,
 )
 
-WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 REASON_UNPARSABLE = "unparsable"
 REASON_MISSING_STREET = "missing_street"
@@ -40,6 +40,8 @@ def is_json_object(text: str | Column) -> Column:
 
 
 CORRUPT_COLUMN = "_corrupt_record"
+# Without these the reader takes single-quoted text and the words NaN and Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_corrupt_column(schema: T.StructType) -> T.StructType:
@@ -49,7 +51,7 @@ def _with_corrupt_column(schema: T.StructType) -> T.StructType:
 def _decode(messages: DataFrame, schema: T.StructType, renames: dict[str, str]) -> DataFrame:
     raw = F.col("value").cast("string")
     payload = F.from_json(
-        raw, _with_corrupt_column(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+        raw, _with_corrupt_column(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT_JSON}
     )
     # The payload is parsed inside a one-element ``inline`` so that it is
     # parsed once per message: Catalyst pushes filters on decoded fields through
@@ -80,12 +82,11 @@ def _decode(messages: DataFrame, schema: T.StructType, renames: dict[str, str])
 
 
 def json_number(value: Column) -> Column:
-    """A decoded float, null when it came from ``"NaN"`` text rather than a JSON number.
+    """A decoded float, null when it came from text such as ``"NaN"`` or ``"-INF"`` rather than a JSON number.
 
-    The JSON reader turns the strings ``"NaN"`` and ``NaN`` into a float NaN; no
-    JSON number can be NaN, so those are nulls like any other non-number.
+    No JSON number is NaN or infinite, so those are nulls like any other non-number.
     """
-    return F.when(~F.isnan(value), value)
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
 def decode_traffic(messages: DataFrame) -> DataFrame:

@@ -1,20 +1,12 @@
 """Streaming monitors: windowed traffic and weather, hot-and-humid alerts and running street totals.
 
 Windowed monitors admit a row on its own delivery delay (``broker_time -
-execution_time`` at most two hours), which is deterministic, and keep their
-state bounded with a watermark that follows the rules exactly:
-
-* a row stamped no later than its delivery can only be admitted while its
-  execution time is at most two hours behind the newest delivery, so with a
-  watermark of (newest execution time - two hours - an arrival slack) no
-  admitted row is ever behind it, and every window the watermark passes is
-  complete and leaves the state store;
-* rows stamped after their delivery would drag such a watermark ahead, so they
-  are aggregated apart, without one; they are few.
-
-Both parts write partial aggregates per (street, window) through a keyed sink
-in update mode; readers combine them.  The running street totals aggregate
-every row in update mode through the same kind of sink.
+execution_time`` at most two hours), whatever was read before it, so the order in
+which a topic is read never matters.  They hold no state: every micro-batch writes
+its own counts, sums and maxima per (street, window), and readers add them up.  A
+replayed micro-batch replaces what it wrote before.
+
+The running street totals aggregate every row in update mode into a keyed table.
 """
 
 from __future__ import annotations
@@ -29,17 +21,6 @@ from streetlens.sources.live import read_live_table, upsert_batch
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
 MAX_LATENESS_SECONDS = 2 * 60 * 60
-# Delivery order may differ from broker-time order by up to this much.
-ARRIVAL_SLACK_SECONDS = 10 * 60
-ON_TIME, AHEAD = "on_time", "ahead"
-
-
-def _event_instant(ts: str):
-    """The wall time as a UTC instant: a zoned timestamp for watermarks, independent of the session zone."""
-    t = F.col(ts)
-    return F.make_timestamp(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t).cast("decimal(8,6)"), F.lit("UTC")
-    )
 
 
 def _window_start(ts: str, minutes: int):
@@ -79,22 +60,12 @@ def _keyed_sink(agg: DataFrame, table: str, keys: list[str], checkpoint: str, na
 
 def traffic_windows(enriched: DataFrame, minutes: int = 5, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
     """Per street and clock-aligned window: observations, car and motorcycle totals, mean score (batch form)."""
-    parts = windowed_partials(enriched, minutes, traffic_partials(), max_lateness_seconds)
-    return combine_traffic_windows(parts[ON_TIME].unionByName(parts[AHEAD]), minutes)
+    return combine_traffic_windows(windowed_partials(enriched, minutes, traffic_partials(), max_lateness_seconds), minutes)
 
 
 def weather_windows(enriched: DataFrame, minutes: int = 60, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
     """Per street and clock hour: observations, mean and top temperature, mean humidex (batch form)."""
-    parts = windowed_partials(enriched, minutes, weather_partials(), max_lateness_seconds)
-    return combine_weather_windows(parts[ON_TIME].unionByName(parts[AHEAD]), minutes)
-
-
-def _partial_windows(rows: DataFrame, minutes: int, aggs: list):
-    """Rows with their event instant and window start, and the step aggregating them per street and window."""
-    rows = rows.withColumns({"_event": _event_instant("execution_time"), "_start": _window_start("execution_time", minutes)})
-    return rows, lambda df: df.groupBy("street", F.window("_event", f"{minutes} minutes").alias("_w")).agg(
-        F.min("_start").alias("window_start"), *aggs
-    ).drop("_w")
+    return combine_weather_windows(windowed_partials(enriched, minutes, weather_partials(), max_lateness_seconds), minutes)
 
 
 def traffic_partials() -> list:
@@ -107,6 +78,7 @@ def traffic_partials() -> list:
         F.count("density_score").alias("score_count"),
     ]
 
+
 def weather_partials() -> list:
     """Partial aggregates of a weather window: counts, sums and maxima."""
     return [
@@ -119,24 +91,10 @@ def weather_partials() -> list:
     ]
 
 
-def _split(enriched: DataFrame, max_lateness_seconds: int) -> dict[str, DataFrame]:
-    rows = _admitted(enriched, max_lateness_seconds)
-    ahead = F.col("execution_time") > F.col("broker_time")
-    return {ON_TIME: rows.where(~ahead), AHEAD: rows.where(ahead)}
-
-
-def windowed_partials(
-    enriched: DataFrame, minutes: int, partials: list, max_lateness_seconds: int = MAX_LATENESS_SECONDS,
-    slack_seconds: int = ARRIVAL_SLACK_SECONDS,
-) -> dict[str, DataFrame]:
-    """The two partial aggregations of a window monitor: on-time rows under a watermark, future-stamped rows apart."""
-    out = {}
-    for part, rows in _split(enriched, max_lateness_seconds).items():
-        rows, aggregate = _partial_windows(rows, minutes, partials)
-        if part == ON_TIME and rows.isStreaming:
-            rows = rows.withWatermark("_event", f"{max_lateness_seconds + slack_seconds} seconds")
-        out[part] = aggregate(rows)
-    return out
+def windowed_partials(enriched: DataFrame, minutes: int, partials: list, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
+    """Admitted rows aggregated per street and window; partials of several parts of a topic combine."""
+    rows = _admitted(enriched, max_lateness_seconds).withColumn("window_start", _window_start("execution_time", minutes))
+    return rows.groupBy("street", "window_start").agg(*partials)
 
 
 def combine_traffic_windows(partials: DataFrame, minutes: int = 5) -> DataFrame:
@@ -188,38 +146,34 @@ def weather_alerts(enriched: DataFrame) -> DataFrame:
     return enriched.where(hot_humid).select("msg_id", "street", "execution_time", "temperature", "humidity", "heat_index")
 
 
-def _window_streams(parts: dict[str, DataFrame], table: str, checkpoint: str, name: str, trigger: dict | None):
-    return [
-        _keyed_sink(agg, f"{table}/{part}", ["street", "window_start"], f"{checkpoint}/{part}", f"{name}_{part}", trigger)
-        for part, agg in parts.items()
-    ]
+def _window_stream(enriched: DataFrame, minutes: int, partials: list, table: str, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(windowed_partials(batch, minutes, partials), batch_id, table, ["street", "window_start"], None)
+
+    w = enriched.writeStream.queryName(name).foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
 
 
-def traffic_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def traffic_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream five-minute traffic window partials into ``table``; read them with ``read_traffic_windows``."""
-    parts = windowed_partials(traffic_enrich(source), 5, traffic_partials())
-    return _window_streams(parts, table, checkpoint, "traffic_window_stream", trigger)
+    return _window_stream(traffic_enrich(source), 5, traffic_partials(), table, checkpoint, "traffic_window_stream", trigger)
 
 
-def weather_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def weather_window_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream hourly weather window partials into ``table``; read them with ``read_weather_windows``."""
-    parts = windowed_partials(weather_enrich(source), 60, weather_partials())
-    return _window_streams(parts, table, checkpoint, "weather_window_stream", trigger)
-
-
-def _read_partials(spark: SparkSession, table: str) -> DataFrame:
-    parts = [read_keyed_table(spark, f"{table}/{p}", ["street", "window_start"]) for p in (ON_TIME, AHEAD)]
-    return parts[0].unionByName(parts[1])
+    return _window_stream(weather_enrich(source), 60, weather_partials(), table, checkpoint, "weather_window_stream", trigger)
 
 
 def read_traffic_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Current traffic windows: the on-time and future-stamped partials combined."""
-    return combine_traffic_windows(_read_partials(spark, table))
+    """Current traffic windows: the partials of all micro-batches combined."""
+    return combine_traffic_windows(spark.read.parquet(table))
 
 
 def read_weather_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Current weather windows: the on-time and future-stamped partials combined."""
-    return combine_weather_windows(_read_partials(spark, table))
+    """Current weather windows: the partials of all micro-batches combined."""
+    return combine_weather_windows(spark.read.parquet(table))
 
 
 def street_activity_stream(source: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -137,3 +137,13 @@ def test_quarantine_and_enrich_cover_every_message(spark, any_dir):
         raw = {r["msg_id"]: r["raw_value"] for r in q.collect()}
         pdf_raw = dict(zip(pdf["msg_id"], pdf["raw_value"]))
         assert all(raw[k] == pdf_raw[k] for k in raw)
+
+
+def test_lenient_json_is_refused(spark):
+    good = '{"street": "a", "execution_time": "2026-03-02 10:00:00", "temp": 290.5}'
+    payloads = [good, good.replace('"', "'"), good.replace(":00\"", ":00\\n\""), good.replace("290.5", '"Infinity"'), good.replace("290.5", '"-INF"')]
+    rows = spark.createDataFrame([(i, None, p.encode()) for i, p in enumerate(payloads)], "msg_id long, broker_time timestamp_ntz, value binary")
+    found = {r.msg_id: r for r in decode_weather(rows).collect()}
+    usable = lambda r: r.street is not None and r.execution_time is not None
+    assert [usable(found[i]) for i in range(5)] == [True, False, False, True, True]
+    assert [found[i].temperature for i in (0, 3, 4)] == [290.5, None, None]

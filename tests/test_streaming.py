@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streetlens.operators.enrich import live_traffic_rows, live_weather_rows, traffic_enrich, weather_enrich
@@ -159,15 +160,15 @@ def test_compacted_live_table_reads_the_same(spark, sf001, scratch):
     )
 
 
-def test_window_state_is_bounded_by_a_watermark(spark, sf001, scratch):
-    folder = _landing(scratch, "traffic")
-    _split(spark, sf001, "traffic", folder)
-    queries = monitors.traffic_window_stream(
-        landed_stream_scan(spark, f"{folder}/landed", 1), f"{scratch}/w", f"{scratch}/c", {"availableNow": True}
-    )
-    live_streams.await_all(spark, queries)
-    on_time = [q for q in queries if q.name.endswith("on_time")][0]
-    progress = on_time.lastProgress or on_time.recentProgress[-1]
-    # The on-time part carries an event-time watermark, so Spark evicts finished windows.
-    assert progress["eventTime"].get("watermark")
-    assert progress["stateOperators"][0]["numRowsTotal"] < sum(p["numInputRows"] for p in on_time.recentProgress)
+def test_windows_do_not_depend_on_reading_order(spark, sf001, scratch):
+    """Files read in falling broker time, as after one partition of a topic lags behind, lose no row."""
+    t = spark.read.parquet(f"{sf001}/traffic_messages.parquet")
+    thirds = t.withColumn("third", F.ntile(3).over(Window.orderBy(F.desc("broker_time"), "msg_id")))
+    for n in (1, 2, 3):
+        thirds.where(F.col("third") == n).drop("third").coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+    source = lambda: landed_stream_scan(spark, f"{scratch}/landed", 1)
+    for checkpoint in ("first", "replayed"):
+        q = monitors.traffic_window_stream(source(), f"{scratch}/w", f"{scratch}/{checkpoint}", {"availableNow": True})
+        live_streams.await_all(spark, [q])
+        expected = rows_of(monitors.traffic_windows(traffic_enrich(t)))
+        assert_same_rows(rows_of(monitors.read_traffic_windows(spark, f"{scratch}/w")), expected, ["street", "window_start"], rel=1e-9)
