@@ -22,28 +22,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetlens.llm.rows import row_key, stored
+from streetlens.llm.rows import let, row_key, stored
 
 MIN_LINES = 2
 TEXT = r"\S"  # what a line needs so that it is not blank
 
 
-def _joined(names: str, step: int) -> Column:
+def _joined(names: Column, step: int) -> Column:
     """Names of runs that start ``step`` apart, combined; runs that would pass the end fall away."""
-    starts = F.slice(names, F.lit(1), F.greatest(F.size(names) - step, F.lit(0)))
-    return F.transform(starts, lambda a, i: F.unhex(F.md5(F.concat(a, F.get(names, i + step)))))
+    starts = lambda n: F.slice(n, F.lit(1), F.greatest(F.size(n) - step, F.lit(0)))
+    return let(names, lambda n: F.transform(starts(n), lambda a, i: F.unhex(F.md5(F.concat(a, F.get(n, i + step))))))
 
 
 def line_runs(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per run of ``min_lines`` lines: ``key`` of the document, ``name`` of the run, ``at`` (its first line)."""
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: x.rlike(TEXT))
-    runs = docs.select(row_key(doc_id, text).alias("key"), F.transform(lines, lambda x: F.unhex(F.md5(x))).alias("names"))
+    names = F.transform(lines, lambda x: F.unhex(F.md5(x)))
     length = 1
     while length < min_lines:
         step = min(length, min_lines - length)
-        runs = runs.withColumn("names", _joined("names", step))
+        names = _joined(names, step)
         length += step
-    return runs.select("key", F.posexplode("names").alias("at", "name"))
+    # The outer form keeps Spark from computing all names a second time to filter out documents without any.
+    runs = docs.select(row_key(doc_id, text).alias("key"), F.posexplode_outer(names).alias("at", "name"))
+    return runs.where("name is not null")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
