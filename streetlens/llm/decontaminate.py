@@ -64,14 +64,14 @@ def window_keys(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, li
         for step in range(max(wanted) + 1):
             if step in wanted:
                 places[step] = at.copy()
-            at += ((moves[at] >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
+            at += ((moves.take(at) >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
         yield from ((walk * KEYS_PER_WALK + n, [places[int(s)] for s in key]) for n, key in enumerate(keys))
 
 
 def key_value(number: int, codes: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
     value = np.uint64(number)
     for place in places:
-        value = (value ^ codes[place]) * _ODD
+        value = (value ^ codes.take(place)) * _ODD
         value ^= value >> np.uint64(29)
     return value
 
