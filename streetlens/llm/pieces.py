@@ -5,7 +5,8 @@ is encoded once, as a lattice: its substrings are exploded, joined to the piece
 table, and grouped by unit into edges; folds over the edges pick the path.  For
 unigram models that is the Viterbi fold.  For byte-pair models the scores only rank
 merges, and the best sum of ranks is not what such a model encodes, so the fold
-carries out the merges on the same edges.
+carries out the merges on the same edges.  Merged ids equal the library's; of unigram paths
+whose scores differ by rounding only, the library may pick another.
 
 Texts are then put together from their units.  The ``COMMON_UNITS`` most frequent
 encodings go to every task; the rest are joined by unit and brought back per document.
