@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm import decontaminate, lines, personal, pieces, quality, secrets, shards, simhash
+from streetlens.llm import archives, decontaminate, lines, personal, pieces, quality, secrets, shards, simhash
 from streetlens.llm.rows import row_key
-from streetlens.sources.tables import read_table
+from streetlens.sources.tables import read_table, work_dir
 
 
 def _listed(spans: Column, kind) -> Column:
@@ -100,3 +100,14 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back, in the order of the merged capture index.
+
+    Pages carry no capture time; ids rise with capture, so they stand in as seconds.
+    """
+    path = f"{work_dir(spark, 'archives')}/warc"
+    archives.write_archives(read_table(spark, data_dir, "pages"), path, F.timestamp_seconds("page_id"))
+    merged = archives.merge_runs(archives.capture_runs(spark, path))
+    return merged.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "range", "place")
