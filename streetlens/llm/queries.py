@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm import archives, decontaminate, lines, personal, pieces, quality, secrets, shards, simhash
+from streetlens.llm import archives, decontaminate, lines, passages, personal, pieces, quality, secrets, shards, simhash
 from streetlens.llm.rows import row_key
 from streetlens.sources.tables import read_table, work_dir
 
@@ -111,3 +111,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     archives.write_archives(read_table(spark, data_dir, "pages"), path, F.timestamp_seconds("page_id"))
     merged = archives.merge_runs(archives.capture_runs(spark, path))
     return merged.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "range", "place")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
