@@ -1,6 +1,6 @@
 """Web pages as WARC archives, and one ordered index over all captures.
 
-Archives are plain WARC 1.1 files that Spark writes like any other output: a record
+Archives are gzipped WARC 1.1 files that Spark writes like any other output: a record
 ends with two line breaks, which is the separator given to the text writer.  A page
 with the payload of an earlier one becomes a revisit record without a payload.
 
@@ -18,6 +18,7 @@ index; further columns are passed over.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 from collections import defaultdict
@@ -59,7 +60,7 @@ def _with_responses(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_bytes: int = LEAST_REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
-    """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to WARC files of about ``file_bytes``.
+    """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to WARC files of about ``file_bytes`` before compression.
 
     ``captured`` is the time of each capture.
     """
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_
     record = F.concat(F.lit(f"WARC/1.1{BREAK}"), head, F.lit(BREAK * 2), http, F.when(revisit, "").otherwise(F.col("payload")))
     (
         _with_responses(rows, least_revisit_bytes).select(record.alias("value")).write
-        .option("lineSep", BREAK * 2).option("maxRecordsPerFile", max(1, int(file_bytes / (size + 500)))).text(path)
+        .option("compression", "gzip").option("lineSep", BREAK * 2).option("maxRecordsPerFile", max(1, int(file_bytes / (size + 500)))).text(path)
     )
 
 
@@ -104,7 +105,8 @@ def url_key(url: str) -> str:
 
 
 def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and payload of each record of a WARC file."""
+    """Offset, header fields and payload of each record of a gzipped WARC file; offsets count unpacked bytes."""
+    archive = gzip.decompress(archive)
     end = (BREAK * 2).encode()
     at = 0
     while at < len(archive):
