@@ -93,19 +93,22 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
 def repeated_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of a text in order, and where among them a new prefix of ``length`` symbols begins."""
     n = len(text)
-    # Prefix doubling until the order covers ``length`` symbols; what follows them can't matter.
-    rank, known = text.astype(np.int64), 1
+    # Prefix doubling from seven symbols on until the order covers ``length``; what follows them can't matter.
+    padded = np.concatenate([text, np.zeros(6, text.dtype)]).astype(np.int64)
+    key, known = np.zeros(n, np.int64), 7
+    for i in range(known):
+        key = (key << 9) + padded[i:i + n]
     while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[: max(0, n - known)] = rank[known:] + 1
-        key = rank * (int(rank.max()) + 2) + ahead
-        known *= 2
-        suffixes = np.argsort(key, kind="stable" if known < 4 else None)
+        suffixes = np.argsort(key)
         if known >= length:
             break
         ordered = key[suffixes]
         rank = np.empty(n, np.int64)
         rank[suffixes] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        ahead = np.zeros(n, np.int64)
+        ahead[: max(0, n - known)] = rank[known:] + 1
+        key = rank * (n + 1) + ahead
+        known *= 2
 
     transform = text[suffixes - 1]
     extended = np.argsort(transform, kind="stable")  # the suffix that gives the i-th one when its preceding symbol is put before it
@@ -113,7 +116,7 @@ def repeated_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     begins = np.concatenate([[True], symbols[1:] != symbols[:-1]])
     joined = np.flatnonzero(~begins)
     for _ in range(length - 1):
-        interval = np.cumsum(begins)
+        interval = np.cumsum(begins, dtype=np.int32)
         parted = interval[extended[joined]] != interval[extended[joined - 1]]
         if not parted.any():
             break
@@ -179,7 +182,8 @@ def _first_pieces(marked: DataFrame, text: str, length: int) -> DataFrame:
     rows = marked.where("_anchors is not null").select("_id", F.col(text).alias("text"), "_anchors")
     pieces = rows.mapInArrow(cut, "anchor long, piece binary, id long").groupBy("anchor", "piece").agg(F.min("id").alias("id"))
     pieces = stored(pieces, "pieces")
-    crowded = pieces.groupBy("anchor").count().where(F.col("count") > PIECES_IN_TASK).select("anchor")
+    # Stored, so that Spark knows its size: it is mostly empty, and the joins then need no shuffle.
+    crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > PIECES_IN_TASK).select("anchor"), "crowded_anchors")
     window = F.explode(F.transform(F.sequence(F.lit(1), F.length("piece") - length + 1), lambda i: F.substring("piece", i, F.lit(length))))
     windows = pieces.join(crowded, "anchor").select(window.alias("piece"), "id").groupBy("piece").agg(F.min("id").alias("id"))
     return pieces.join(crowded, "anchor", "left_anti").union(windows.select(F.xxhash64("piece").alias("anchor"), "piece", "id"))
