@@ -5,13 +5,15 @@ is encoded once, as a lattice: its substrings are exploded, joined to the piece
 table, and grouped by unit into edges; folds over the edges pick the path.  For
 unigram models that is the Viterbi fold.  For byte-pair models the scores only rank
 merges, and the best sum of ranks is not what such a model encodes, so the fold
-carries out the merges on the same edges.  Merged ids equal the library's; of unigram paths
-whose scores differ by rounding only, the library may pick another.
+carries out the merges on the same edges, best first.  One pass over the edges is enough
+if every piece can be built from better ones.  Merged ids equal the library's; of unigram
+paths whose scores differ by rounding only, the library may pick another.
 
 Texts are then put together from their units.  The ``COMMON_UNITS`` most frequent
 encodings go to every task; the rest are joined by unit and brought back per document.
-Units over ``LONGEST_UNIT`` characters, such as encoded files, are encoded by the
-library itself where they occur.
+Units over ``LONGEST_UNIT`` characters, such as encoded files, and units with a piece that
+needs a worse one, such as 16 blanks in a row, are encoded by the library itself where they
+occur.
 
 Needs a model without text normalisation that marks blanks with U+2581 and adds one
 in front; others are refused.  As with the library, a U+2581 in the text decodes to a
@@ -53,6 +55,22 @@ class Model(NamedTuple):
     pieces: list[tuple[str, int, float]]
     first_byte: int  # the id of byte 0
     units: str
+    unordered: list[str]  # pieces that can't be merged from better ones
+
+
+def _unordered(cost: dict[str, float]) -> list[str]:
+    """Pieces that merging in order of cost, each piece once, does not arrive at."""
+
+    def merged(piece: str) -> bool:
+        n = len(piece)
+        cuts = (1 << n + 1) - 1
+        for _, start, end in sorted((cost[piece[i:j]], i, j) for i in range(n) for j in range(i + 2, n + 1) if piece[i:j] in cost):
+            ends, inside = 1 << start | 1 << end, (1 << end) - (1 << start + 1)
+            if cuts & ends == ends and (cuts & inside).bit_count() == 1:
+                cuts &= ~inside
+        return cuts == 1 | 1 << n
+
+    return [p for p in cost if not merged(p)]
 
 
 def read_model(path: str) -> Model:
@@ -66,22 +84,31 @@ def read_model(path: str) -> Model:
         raise ValueError("only models without normalisation, with a leading blank and with byte pieces are supported")
     pieces = [(p.piece, i, p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
     units = next(u for u in _UNITS if all(re.fullmatch(u, p) for p, *_ in pieces))
-    return Model(proto, model.trainer_spec.model_type == 2, pieces, first_byte, units)
+    merges = model.trainer_spec.model_type == 2
+    return Model(proto, merges, pieces, first_byte, units, _unordered({p: -s for p, _, s in pieces}) if merges else [])
 
 
 def _split(model: Model, text: str | None) -> list[str]:
     return re.findall(model.units, BLANK + text.replace(" ", BLANK)) if text else []
 
 
+def _in_lattice(model: Model, unit: str) -> bool:
+    return len(unit) <= LONGEST_UNIT and not any(p in unit for p in model.unordered)
+
+
 def count_units(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Distinct units of up to ``LONGEST_UNIT`` characters and how often each occurs."""
+    """Distinct units that the lattice encodes, and how often each occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-        batch = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["unit", "n"])
+
+        def batch() -> pa.RecordBatch:
+            units = [u for u in seen if _in_lattice(model, u)]
+            return pa.RecordBatch.from_arrays([pa.array(units, pa.string()), pa.array([seen[u] for u in units], pa.int64())], ["unit", "n"])
+
         for rows in batches:
             for t in rows.column(0).to_pylist():
-                seen.update(u for u in _split(model, t) if len(u) <= LONGEST_UNIT)
+                seen.update(_split(model, t))
                 if len(seen) > _COUNTED_AT_ONCE:
                     yield batch()
                     seen.clear()
@@ -90,40 +117,28 @@ def count_units(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
 
-def _merged(edges: Column, length: Column) -> Column:
-    """Where pieces begin and end, as bits, after all merges: the best piece first, then the leftmost.
-
-    ``edges`` are sorted that way.  Bit i stands for the place before character i.
-    """
-    one = F.lit(1).cast("long")
-    bit = lambda i: F.call_function("shiftleft", one, i)
-    within = lambda e: bit(e.end) - bit(e.start + 1)
-    ends = lambda e: bit(e.start).bitwiseOR(bit(e.end))
-    # Two neighbouring pieces make this one: its ends are ends of pieces, with one place between them.
-    joins = lambda e, cuts: (cuts.bitwiseAND(ends(e)) == ends(e)) & (F.bit_count(cuts.bitwiseAND(within(e))) == 1)
+def _bit(place: Column) -> Column:
+    """Cuts are kept as bits: bit i stands for the place before character i."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
-    def merge(longer: Column, cuts: Column) -> Column:
-        best = F.get(F.filter(longer, lambda e: joins(e, cuts)), F.lit(0))
-        return F.coalesce(let(best, lambda e: cuts.bitwiseAND(F.bitwise_not(within(e)))), cuts)
 
-    fold = lambda longer: F.aggregate(F.sequence(F.lit(1), length), bit(length + 1) - 1, lambda cuts, _: merge(longer, cuts))
-    return let(F.filter(edges, lambda e: e.end - e.start > 1), fold)
+def _merged(edges: Column, length: Column) -> Column:
+    """The cuts between pieces after all merges; ``edges`` come best first, then from the left."""
+    # Two neighbouring pieces make this one: its ends are cuts, with one cut between them.
+    joins = lambda e, cuts: (F.bit_count(cuts.bitwiseAND(e.inside)) == 1) & (cuts.bitwiseAND(e.ends) == e.ends)
+    return F.aggregate(edges, _bit(length + 1) - 1, lambda cuts, e: F.when(joins(e, cuts), cuts.bitwiseAND(F.bitwise_not(e.inside))).otherwise(cuts))
 
 
-def _viterbi(edges: Column, length: Column, unknown: float) -> Column:
-    """Where pieces begin and end, as bits, on the path with the greatest sum of scores.
+def _viterbi(edges: Column, length: Column) -> Column:
+    """The cuts on the path with the least sum of costs.
 
-    The fold keeps, for every place, the best sum up to it and the ends of pieces on the way.
+    The fold keeps, for every place, the least sum up to it and the cuts on the way.
     """
-    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)
-    state = lambda total, start, cuts: F.struct(total.cast("double").alias("total"), start.cast("int").alias("near"), cuts.cast("long").alias("cuts"))
+    state = lambda total, length, cuts: F.struct(total.cast("double").alias("total"), length.cast("int").alias("length"), cuts.cast("long").alias("cuts"))
 
     def step(best: Column, end: Column) -> Column:
-        into = F.filter(edges, lambda e: e.end == end)
-        reach = lambda e: state(F.get(best, e.start).total + e.score, -e.start, F.get(best, e.start).cuts.bitwiseOR(bit(end)))
-        before = F.get(best, end - 1)
-        alone = F.when(~F.exists(into, lambda e: e.start == end - 1), state(before.total + unknown, 1 - end, before.cuts.bitwiseOR(bit(end))))
-        return F.array_append(best, F.array_max(F.array_append(F.transform(into, reach), alone)))
+        reach = lambda e: let(F.get(best, e.start), lambda b: state(b.total + e.cost, end - e.start, b.cuts.bitwiseOR(_bit(end))))
+        return F.array_append(best, F.array_min(F.transform(F.filter(edges, lambda e: e.end == end), reach)))
 
     start = F.array(state(F.lit(0), F.lit(0), F.lit(1)))
     return F.aggregate(F.sequence(F.lit(1), length), start, step, lambda best: F.element_at(best, -1).cuts)
@@ -133,29 +148,28 @@ def encode_units(units: DataFrame, model: Model) -> DataFrame:
     """``unit``, ``n`` and ``ids`` of distinct units."""
     spark = units.sparkSession
     # The vocabulary bounds this table, whatever the corpus.
-    table = F.broadcast(spark.createDataFrame(model.pieces, "piece string, id int, score double"))
+    table = F.broadcast(spark.createDataFrame([(p, i, -s) for p, i, s in model.pieces], "piece string, id int, cost double"))
     longest = max(len(p) for p, *_ in model.pieces)
+    unknown = max(-s for *_, s in model.pieces) + 10
     length = F.length("unit")
     starts = units.select("unit", "n", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(length, F.col("start") + longest))).alias("end"))
     found = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece", "left")
-    # Of substrings that are no piece, one stays, so that no unit is lost.
-    found = found.where("id is not null or end = 1")
-    edge = F.when(F.col("id").isNotNull(), F.struct((-F.col("score")).alias("cost"), "start", "end", "id", "score"))
+    # A character that is no piece has an edge too; its bytes stand for it.
+    found = found.where("id is not null or end = start + 1")
+    start, end = F.col("start"), F.col("end")
+    edge = F.struct(
+        F.coalesce("cost", F.lit(unknown)).alias("cost"), "start", "end", "id",
+        _bit(start).bitwiseOR(_bit(end)).alias("ends"), (_bit(end) - _bit(start + 1)).alias("inside"),
+    )
     # The rows of a unit are still where counting put them, so this grouping needs no shuffle.
     lattice = found.groupBy("unit").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
-    unknown = min(s for *_, s in model.pieces) - 10
-    cuts = _merged(F.col("edges"), length) if model.merges else _viterbi(F.col("edges"), length, unknown)
-    ends = let(cuts, lambda c: F.filter(F.sequence(F.lit(0), length), lambda i: F.call_function("shiftright", c, i).bitwiseAND(F.lit(1)) == 1))
+    cuts = (_merged if model.merges else _viterbi)(F.col("edges"), length)
+    on_path = lambda cuts: F.filter("edges", lambda e: cuts.bitwiseAND(e.ends.bitwiseOR(e.inside)) == e.ends)
+    path = F.sort_array(F.transform(let(cuts, on_path), lambda e: F.struct(e.start.alias("start"), e.id.alias("id"))))
     octets = lambda c: F.transform(F.sequence(F.lit(1), F.octet_length(c)), lambda i: F.conv(F.hex(F.substring(F.encode(c, "UTF-8"), i, F.lit(1))), 16, 10).cast("int") + model.first_byte)
-
-    def piece(start: Column, i: Column) -> Column:
-        end = F.get("ends", i + 1)
-        known = F.get(F.filter("edges", lambda e: (e.start == start) & (e.end == end)), F.lit(0)).id
-        return F.when(known.isNotNull(), F.array(known)).otherwise(octets(F.substring("unit", start + 1, end - start)))
-
-    pathed = lattice.withColumn("ends", ends)
-    return pathed.select("unit", "n", F.flatten(F.transform(F.slice("ends", F.lit(1), F.size("ends") - 1), piece)).alias("ids"))
+    ids = F.transform(path, lambda e: F.when(e.id.isNull(), octets(F.substring("unit", e.start + 1, F.lit(1)))).otherwise(F.array(e.id)))
+    return lattice.select("unit", "n", F.flatten(ids).alias("ids"))
 
 
 def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,7 +181,7 @@ def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "t
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
         for batch in batches:
-            missing = [[u for u in {*_split(model, t)} if u not in known and len(u) <= LONGEST_UNIT] for t in batch.column(1).to_pylist()]
+            missing = [[u for u in {*_split(model, t)}.difference(known) if _in_lattice(model, u)] for t in batch.column(1).to_pylist()]
             rows = np.repeat(np.arange(len(missing)), [len(m) for m in missing])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array([u for m in missing for u in m], pa.string())], ["key", "unit"])
 
@@ -188,7 +202,7 @@ def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "t
             for t, units, ids in zip(*(batch.column(c).to_pylist() for c in (text, "_units", "_unit_ids")), strict=True):
                 own = {u: np.array(i, np.int32).tobytes() for u, i in zip(units or (), ids or (), strict=True)}
                 long = lambda u: np.array(library.encode("\n" + u.replace(BLANK, " "))[skip:], np.int32).tobytes()
-                found.append(b"".join(known.get(u) or own.get(u) or long(u) for u in _split(model, t)))
+                found.append(b"".join([known.get(u) or own.get(u) or long(u) for u in _split(model, t)]))
             sizes = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), ids], [*columns, "ids"])
