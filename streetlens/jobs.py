@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.calendar import period_label as period_label_expr
 from streetlens.functions.calendar import safe_date
-from streetlens.operators import analytics, quality, serving
+from streetlens.operators import analytics, forecast, quality, serving
 from streetlens.operators.detections import detection_class_totals as detection_class_totals_op
 from streetlens.operators.detections import detection_counts as detection_counts_op
 from streetlens.operators.enrich import (
@@ -399,25 +399,44 @@ def weather_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weather_range_violations(weather_enrich(spark, data_dir))
 
 
+# -- forecasts and trends ----------------------------------------------------------------------
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str, from_date: dt.date | None = None) -> DataFrame:
+    """The week from ``from_date`` on; by default it ends on the last delivery date, to compare with what came."""
+    from_date = from_date or landing_dates(spark, data_dir)[1] - dt.timedelta(days=6)
+    return forecast.traffic_forecast(_stored_live_traffic(spark, data_dir), from_date)
+
+
+def trend_up_to_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.trend_up_to_now(
+        _t(spark, data_dir, "daily_traffic_prior"),
+        _t(spark, data_dir, "daily_weather_prior"),
+        _live_traffic(spark, data_dir),
+        _live_weather(spark, data_dir),
+    )
+
+
 # -- ingestion ------------------------------------------------------------------------------
 
 
-def traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = ingest_plans.traffic_ingest(_t(spark, data_dir, "camera_detections"))
-    ingest_plans.publish(messages, f"{work_dir(spark, 'traffic_topic')}/traffic_data")
+def _published(spark: SparkSession, messages: DataFrame, topic: str) -> DataFrame:
+    """Messages with their ids, computed once: what is returned is what was published."""
+    messages = _stored(spark, messages, topic)
+    ingest_plans.publish(messages, f"{work_dir(spark, 'topics')}/{topic}")
     return messages
 
 
+def traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _published(spark, ingest_plans.traffic_ingest(_t(spark, data_dir, "camera_detections")), "traffic_data")
+
+
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = ingest_plans.weather_ingest(_t(spark, data_dir, "weather_responses"))
-    ingest_plans.publish(messages, f"{work_dir(spark, 'weather_topic')}/weather_data")
-    return messages
+    return _published(spark, ingest_plans.weather_ingest(_t(spark, data_dir, "weather_responses")), "weather_data")
 
 
 def frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = ingest_plans.frame_ingest(_t(spark, data_dir, "camera_frames"))
-    ingest_plans.publish(messages, f"{work_dir(spark, 'frame_topic')}/traffic_data")
-    return messages
+    return _published(spark, ingest_plans.frame_ingest(_t(spark, data_dir, "camera_frames")), "traffic_data")
 
 
 # -- archives and the daily batch ----------------------------------------------------------
@@ -656,18 +675,17 @@ def run_day_filter(spark: SparkSession, data_dir: str, run_date: dt.date | None
 
 
 def archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every delivery date of the traffic topic in one partitioned write and read it back."""
-    first, last = landing_dates(spark, data_dir)
+    """Archive every observation date of the traffic topic in one partitioned write and read it back."""
     archive = f"{work_dir(spark, 'archive_write')}/archive"
-    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages"), first, last), archive)
+    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages")), archive)
     return read_archive(spark, archive, schema=TRAFFIC_ARCHIVE_SCHEMA).select(daily_plans.TRAFFIC_ARCHIVE_COLUMNS)
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every delivery date, then scan only the first date's partition."""
-    first, last = landing_dates(spark, data_dir)
+    """Archive every observation date, then scan only the first delivery date's partition."""
+    first = first_landing_date(spark, data_dir)
     archive = f"{work_dir(spark, 'archive_scan')}/archive"
-    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages"), first, last), archive)
+    write_archive(daily_plans.traffic_archive_rows(_t(spark, data_dir, "traffic_messages")), archive)
     return read_archive(spark, archive, [first], TRAFFIC_ARCHIVE_SCHEMA).select(daily_plans.TRAFFIC_ARCHIVE_COLUMNS)
 
 

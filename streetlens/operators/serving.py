@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetlens.functions.calendar import part_of_day_order, period_label, safe_date, wall_time_literal
+from streetlens.functions.calendar import part_of_day, part_of_day_order, period_label, safe_date, wall_time_literal
 from streetlens.operators.enrich import latest_per_key
 from streetlens.sources.schemas import VEHICLE_CLASSES
 
@@ -113,6 +113,27 @@ def traffic_trend(daily: DataFrame, street: str) -> DataFrame:
     return _trend(daily, street, [f"{v}_per_observation" for v in VEHICLE_CLASSES])
 
 
+def _up_to_now(daily: DataFrame, live: DataFrame, means: dict[str, str]) -> DataFrame:
+    """Daily rows, then the means of live rows dated after the last of them."""
+    key = ["street", "obs_date", "part_of_day"]
+    rolled = daily.withColumn("obs_date", safe_date("year", "month", "day")).where("obs_date is not null").select(*key, *means)
+    last = rolled.agg(F.max("obs_date")).first()[0]
+    if last is not None:
+        live = live.where(F.col("execution_time") >= wall_time_literal(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+    dated = live.groupBy("street", F.to_date("execution_time").alias("obs_date"), part_of_day("execution_time").alias("part_of_day"))
+    return rolled.union(dated.agg(*(F.avg(of).cast("float").alias(name) for name, of in means.items())))
+
+
+def trend_up_to_now(daily_traffic: DataFrame, daily_weather: DataFrame, live_traffic: DataFrame, live_weather: DataFrame) -> DataFrame:
+    """Traffic and weather means per street, date and part of day, from the daily tables as far as
+    they reach and from the live tables after that."""
+    traffic = _up_to_now(daily_traffic, live_traffic, {f"{v}_per_observation": v for v in VEHICLE_CLASSES})
+    weather = _up_to_now(daily_weather, live_weather, {f"avg_{m}": m for m in ("temperature", "humidex", "heat_index")})
+    # Each side has one row per key, so grouping both puts them side by side with one shuffle.
+    both = traffic.unionByName(weather, allowMissingColumns=True)
+    return both.groupBy("street", "obs_date", "part_of_day").agg(*(F.max(c).alias(c) for c in both.columns[3:]))
+
+
 def vehicle_mix(live: DataFrame, street: str) -> DataFrame:
     """Total and share of each of the five vehicle types in a street's live traffic.
 

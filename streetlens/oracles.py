@@ -59,7 +59,6 @@ def _feature(enrich: str, cols: str) -> str:
 
 
 _FIRST_DATE = "(SELECT min(CAST(broker_time AS DATE)) FROM traffic_messages)"
-_LAST_DATE = "(SELECT max(CAST(broker_time AS DATE)) FROM traffic_messages)"
 _DECODED_COLUMNS = "msg_id, broker_time, raw_value, is_object"
 
 ORACLE_SQL.update(
@@ -75,7 +74,7 @@ ORACLE_SQL.update(
         f"feels_like AS feels_like_temperature, execution_time FROM ({DECODED_WEATHER_SQL})",
         "run_day_filter": f"SELECT * FROM ({DECODED_TRAFFIC_SQL}) WHERE CAST(execution_time AS DATE) = {_FIRST_DATE}",
         "archive_write": f"SELECT * FROM ({DAILY_SQL['traffic_archive']})".replace(
-            f"BETWEEN {_FIRST_DATE} AND {_FIRST_DATE}", f"BETWEEN {_FIRST_DATE} AND {_LAST_DATE}"
+            f"CAST(execution_time AS DATE) BETWEEN {_FIRST_DATE} AND {_FIRST_DATE}", "execution_time IS NOT NULL"
         ),
         "archive_scan": DAILY_SQL["traffic_archive"],
         "live_table_upsert": TRAFFIC_STREAM_SQL,

@@ -85,10 +85,10 @@ def _range_filter(first: dt.date, last: dt.date):
     return (t >= wall_time_literal(start)) & (t < wall_time_literal(end))
 
 
-def traffic_archive_rows(messages: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
-    """Decoded, enriched traffic observations timed within the dates; null streets kept."""
-    last = last or first
-    decoded = decode_traffic(messages).where(F.col("is_object") & _range_filter(first, last))
+def traffic_archive_rows(messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Decoded, enriched traffic observations timed within the dates, or at any time; null streets kept."""
+    timed = _range_filter(first, last or first) if first else F.col("execution_time").isNotNull()
+    decoded = decode_traffic(messages).where(F.col("is_object") & timed)
     return traffic_features(decoded).select(TRAFFIC_ARCHIVE_COLUMNS)
 
 
