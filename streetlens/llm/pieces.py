@@ -44,6 +44,7 @@ BLANK = "▁"
 COMMON_UNITS = 200_000
 LONGEST_UNIT = 60
 _COUNTED_AT_ONCE = 300_000
+_ROWS_AT_ONCE = 200
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Finer units are fewer: the first pattern that no piece crosses is used.
 _UNITS = (f"{BLANK}*(?:[{_LATIN}]+|[^{BLANK}{_LATIN}]+)|{BLANK}+", f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -88,6 +89,12 @@ def read_model(path: str) -> Model:
     return Model(proto, merges, pieces, first_byte, units, _unordered({p: -s for p, _, s in pieces}) if merges else [])
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, as a batch of texts takes many times its size once it is split into Python objects."""
+    for batch in batches:
+        yield from (batch.slice(at, _ROWS_AT_ONCE) for at in range(0, batch.num_rows, _ROWS_AT_ONCE))
+
+
 def _split(model: Model, text: str | None) -> list[str]:
     return re.findall(model.units, BLANK + text.replace(" ", BLANK)) if text else []
 
@@ -106,7 +113,7 @@ def count_units(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             units = [u for u in seen if _in_lattice(model, u)]
             return pa.RecordBatch.from_arrays([pa.array(units, pa.string()), pa.array([seen[u] for u in units], pa.int64())], ["unit", "n"])
 
-        for rows in batches:
+        for rows in _in_parts(batches):
             for t in rows.column(0).to_pylist():
                 seen.update(_split(model, t))
                 if len(seen) > _COUNTED_AT_ONCE:
@@ -180,7 +187,7 @@ def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "t
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             missing = [[u for u in {*_split(model, t)}.difference(known) if _in_lattice(model, u)] for t in batch.column(1).to_pylist()]
             rows = np.repeat(np.arange(len(missing)), [len(m) for m in missing])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array([u for m in missing for u in m], pa.string())], ["key", "unit"])
@@ -197,7 +204,7 @@ def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "t
         known, library = common.value, SentencePieceProcessor(model_proto=model.proto)
         # After a line feed, which no piece holds, a unit gets no blank in front.
         skip = len(library.encode("\n"))
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = []
             for t, units, ids in zip(*(batch.column(c).to_pylist() for c in (text, "_units", "_unit_ids")), strict=True):
                 own = {u: np.array(i, np.int32).tobytes() for u, i in zip(units or (), ids or (), strict=True)}
@@ -216,7 +223,7 @@ def decode(encoded: DataFrame, model: Model, into: str = "decoded") -> DataFrame
     table = {i: p.encode() for p, i, _ in model.pieces} | {model.first_byte + b: bytes([b]) for b in range(256)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts = [b"".join(table.get(i, b"") for i in ids or ()).decode(errors="replace").replace(BLANK, " ")[1:] for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
 
