@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.calendar import period_label as period_label_expr
 from streetlens.functions.calendar import safe_date
-from streetlens.operators import analytics, forecast, quality, serving
+from streetlens.operators import analytics, forecast, quality, repair, serving
 from streetlens.operators.detections import detection_class_totals as detection_class_totals_op
 from streetlens.operators.detections import detection_counts as detection_counts_op
 from streetlens.operators.enrich import (
@@ -34,7 +34,7 @@ from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
 from streetlens.sources.daily import create_daily_table
-from streetlens.sources.messages import decode_traffic, decode_weather, quarantine
+from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation, quarantine
 from streetlens.sources.responses import response_quarantine as response_quarantine_op
 from streetlens.sources.responses import weather_flatten as weather_flatten_op
 from streetlens.sources.schemas import (
@@ -399,6 +399,17 @@ def weather_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weather_range_violations(weather_enrich(spark, data_dir))
 
 
+def street_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages under a misspelled street, published again to their own topic under its id."""
+    locations = _t(spark, data_dir, "locations")
+    repaired = []
+    for topic, decode in (("traffic", decode_traffic), ("weather", decode_weather)):
+        valid = decode(_t(spark, data_dir, f"{topic}_messages")).where(is_valid_observation())
+        messages = _published(spark, repair.street_repair(valid, locations), f"{topic}_data")
+        repaired.append(messages.select(F.lit(topic).alias("topic"), "*"))
+    return repaired[0].union(repaired[1])
+
+
 # -- forecasts and trends ----------------------------------------------------------------------
 
 
