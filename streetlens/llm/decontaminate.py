@@ -6,6 +6,8 @@ differ by few edits soon fall into step again, so their embeddings differ in few
 places: edit distance becomes Hamming distance.  A window starts at every word of a
 document; its key is a sample of places of its embedding, and several walks with
 several samples each give a near match many chances to share a key with its item.
+Keys of an item start at every ``STRIDE``-th of its words, so edits crowded in one part
+of it, or a part that is missing, leave the keys of the other parts.
 Every document and item that share a key are compared exactly, by the word edit
 distance between the item and its best place in the document.
 
@@ -34,6 +36,7 @@ WALKS = 6
 KEYS_PER_WALK = 6
 SAMPLED = 3
 STEPS = 40
+STRIDE = 4  # words between the starts of an item's keys
 ITEMS_AT_ONCE = 20_000
 _WORD = re.compile(r"\w+")
 _WINDOWS = 1 << 15
@@ -101,13 +104,21 @@ def best_place(item: list[int], words: list[int]) -> tuple[int, int]:
 
 
 def best_near(item: list[int], words: np.ndarray, starts: list[int]) -> tuple[int, int]:
-    """``best_place`` in the surroundings of windows that start at ``starts``, which rise."""
+    """``best_place`` in the surroundings of windows that start at ``starts``, which rise.
+
+    A window may start at any word of the item, so the item may lie before or after it.
+    """
     best, last = (len(item), 0), -1
+    allowed = int(MOST_EDITS * len(item))
+    reach = len(item) + allowed
     for start in starts:
         if start > last:
-            begin, last = max(0, start - len(item)), start + len(item)
-            distance, end = best_place(item, words[begin : start + 3 * len(item)].tolist())
-            best = min(best, (distance, begin + end))
+            begin, last = max(0, start - reach), start + len(item)
+            near = words[begin : last + reach].tolist()
+            # Each word of the item that is nowhere near costs an edit.
+            if len(item) - sum(map(set(near).__contains__, item)) <= allowed:
+                distance, end = best_place(item, near)
+                best = min(best, (distance, begin + end))
     return best
 
 
@@ -125,11 +136,11 @@ def index_items(items: list[tuple[object, str | None]]) -> Index:
     values, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for n, (_, codes) in enumerate(coded):
         padded = np.concatenate([codes, np.zeros(STEPS, np.uint64)])
-        for number, places in window_keys(padded, np.zeros(1, np.int64)):
+        for number, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
             # Keys that reach past the item or rest on one word twice say too little.
-            if places[-1][0] < len(codes) and len({int(p[0]) for p in places}) == SAMPLED:
-                values.append(key_value(number, padded, places))
-                owners.append(np.array([n]))
+            told = (places[-1] < len(codes)) & np.all(np.diff(places, axis=0) > 0, axis=0)
+            values.append(np.unique(key_value(number, padded, places)[told]))
+            owners.append(np.full(len(values[-1]), n))
     values, owners = np.concatenate(values), np.concatenate(owners)
     order = np.argsort(values)
     first_bits = np.zeros(1 << 20, bool)

@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from streetlens.llm import decontaminate
-from streetlens.llm.decontaminate import best_place, candidates, drop_leaks, index_items, leaked_items, word_codes
+from streetlens.llm.decontaminate import best_near, best_place, candidates, drop_leaks, index_items, leaked_items, word_codes
 from tests.llm.samples import documents, odd_documents
 
 
@@ -47,6 +48,19 @@ def test_recall_under_edits():
         assert found >= least * len(items)
 
 
+@pytest.mark.parametrize("length", [8, 16, 59, 100, 400])
+def test_items_without_their_head_or_tail_are_found(length):
+    draw = random.Random(length)
+    words = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    items = [(i, " ".join(words(length))) for i in range(40)]
+    index, missing = index_items(items), int(0.2 * length)
+    for i, text in items:
+        for part in (text.split()[missing:], text.split()[: length - missing]):
+            codes = word_codes(" ".join(words(30) + part + words(30)))
+            near = sorted(start for start, n in candidates(index, codes) if n == i)
+            assert near and best_near(index.items[i][1], codes, near)[0] <= missing
+
+
 def test_leaks_in_odd_rows(spark):
     item = "the quick brown fox jumps over the lazy dog near a quiet river bank"
     texts = [f"before it, {item.upper()}! after", item.replace("brown", "red"), "nothing here at all but a few plain words and more of them", "the quick brown fox"]
