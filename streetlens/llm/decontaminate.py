@@ -11,17 +11,20 @@ of it, or a part that is missing, leave the keys of the other parts.
 Every document and item that share a key are compared exactly, by the word edit
 distance between the item and its best place in the document.
 
-Words are compared in lower case and without punctuation.
+Words are compared in lower case and without punctuation.  In scripts that put no
+blanks between words, every character counts as a word.  Items of fewer than
+``LEAST_WORDS`` words are too short for samples; they are found by the whole sequence
+of their words, so only without edits.
 
-Results for odd input: null, empty and very short texts match nothing; items of
-fewer than ``LEAST_WORDS`` words are passed over, as so few words show no leak;
+Results for odd input: null and empty texts, and those without any word, match nothing;
 repeated rows each get their own result; further columns are passed over.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,13 +41,24 @@ SAMPLED = 3
 STEPS = 40
 STRIDE = 4  # words between the starts of an item's keys
 ITEMS_AT_ONCE = 20_000
+# Han, kana, Thai, Lao, Burmese and Khmer, without their punctuation.
+_UNSPACED = (
+    "\u3005-\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+    "\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0ece\u0ed0-\u0edf"
+    "\u1000-\u1049\u1050-\u109d\u1780-\u17d3\u17e0-\u17e9"
+)
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _WINDOWS = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall((text or "").lower())), np.uint64)
+    text = (text or "").lower()
+    word = _WORD if text.isascii() or not _CHARACTER.search(text) else _WORD_OR_CHARACTER
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, word.findall(text)), np.uint64)
 
 
 def sampled_steps() -> list[list[np.ndarray]]:
@@ -79,6 +93,11 @@ def key_value(number: int, codes: np.ndarray, places: list[np.ndarray]) -> np.nd
     return value
 
 
+def whole_keys(lengths: Iterable[int], starts: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Like ``window_keys``, for keys made of all words of an item of each length."""
+    yield from ((WALKS * KEYS_PER_WALK + n, [starts + k for k in range(n)]) for n in lengths)
+
+
 def best_place(item: list[int], words: list[int]) -> tuple[int, int]:
     """The least edit distance between the item and any run of words, and where the first such run ends.
 
@@ -112,7 +131,7 @@ def best_near(item: list[int], words: np.ndarray, starts: list[int]) -> tuple[in
     allowed = int(MOST_EDITS * len(item))
     reach = len(item) + allowed
     for start in starts:
-        if start > last:
+        if start > last and best[0]:
             begin, last = max(0, start - reach), start + len(item)
             near = words[begin : last + reach].tolist()
             # Each word of the item that is nowhere near costs an edit.
@@ -123,18 +142,26 @@ def best_near(item: list[int], words: np.ndarray, starts: list[int]) -> tuple[in
 
 
 class Index(NamedTuple):
-    """Items by their keys: sorted key values with the item of each, and a bit map of what the values begin with."""
+    """Items by their keys: sorted key values with the item of each, and a bit map of what the values begin with.
+
+    ``short`` has the lengths of the items that are found by all their words.
+    """
 
     items: list[tuple[object, list[int]]]
     values: np.ndarray
     owners: np.ndarray
     first_bits: np.ndarray
+    short: list[int]
 
 
 def index_items(items: list[tuple[object, str | None]]) -> Index:
-    coded = [(i, c) for i, text in items if len(c := word_codes(text)) >= LEAST_WORDS]
+    coded = [(i, c) for i, text in items if len(c := word_codes(text))]
     values, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for n, (_, codes) in enumerate(coded):
+        if len(codes) < LEAST_WORDS:
+            values += [key_value(number, codes, places) for number, places in whole_keys([len(codes)], np.zeros(1, np.int64))]
+            owners.append(np.array([n]))
+            continue
         padded = np.concatenate([codes, np.zeros(STEPS, np.uint64)])
         for number, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
             # Keys that reach past the item or rest on one word twice say too little.
@@ -145,7 +172,8 @@ def index_items(items: list[tuple[object, str | None]]) -> Index:
     order = np.argsort(values)
     first_bits = np.zeros(1 << 20, bool)
     first_bits[values >> np.uint64(44)] = True
-    return Index([(i, c.tolist()) for i, c in coded], values[order], owners[order], first_bits)
+    short = sorted({len(c) for _, c in coded if len(c) < LEAST_WORDS})
+    return Index([(i, c.tolist()) for i, c in coded], values[order], owners[order], first_bits, short)
 
 
 def candidates(index: Index, codes: np.ndarray) -> set[tuple[int, int]]:
@@ -154,7 +182,8 @@ def candidates(index: Index, codes: np.ndarray) -> set[tuple[int, int]]:
     found = set()
     for at in range(0, len(codes), _WINDOWS):
         part = padded[at : at + _WINDOWS + STEPS]
-        for number, places in window_keys(part, np.arange(len(part) - STEPS)):
+        starts = np.arange(len(part) - STEPS)
+        for number, places in chain(window_keys(part, starts), whole_keys(index.short, starts)):
             value = key_value(number, part, places)
             hit = np.flatnonzero(index.first_bits[value >> np.uint64(44)])
             low, high = (np.searchsorted(index.values, value[hit], side) for side in ("left", "right"))
@@ -194,7 +223,7 @@ def _search(docs: DataFrame, items: list[tuple[object, str | None]], item_type:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document and item that it holds within ``MOST_EDITS``: word edits, and the word where the best match ends.
+    """One row per document and item that it holds within ``MOST_EDITS``, short items without edits: word edits, and the word where the best match ends.
 
     Item ids are whole numbers or text.  Items are sent to all tasks in blocks of
     ``ITEMS_AT_ONCE`` at most; each block is one more pass over the documents.

@@ -74,6 +74,14 @@ def test_leaks_in_odd_rows(spark):
     assert leaked_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_as_they_stand(spark):
+    texts = ["so: What is the capital, of France? Paris", "what is the capital city of france", "yes", "他说：今天天气很好，我们一起去公园散步吧。然后走了", "今天天气"]
+    items = [(1, "What is the capital of France?"), (2, "Yes."), (3, "今天天气很好，我们一起去公园玩吧。"), (4, "天气很好"), (5, "?!")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = leaked_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.item_words, r.edits, r.end_word) for r in rows} == {(1, 1, 6, 0, 7), (3, 2, 1, 0, 1), (4, 3, 15, 2, 15), (4, 4, 4, 0, 8)}
+
+
 def test_blocks_of_items(spark, monkeypatch):
     items = [(f"i{n}", " ".join(f"w{n}x{k}" for k in range(20))) for n in range(5)]
     docs, benchmark = documents(spark, [t for _, t in items]), spark.createDataFrame(items, "item_id string, text string")
