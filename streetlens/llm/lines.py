@@ -4,7 +4,9 @@ The lines of a document, blank ones left out, form a sequence.  Prefix doubling
 names every run of ``min_lines`` lines: the name of a run is built from the names
 of two shorter runs that cover it.  Equal names are one interval of the suffix
 array whose common prefix has at least ``min_lines`` lines, and neighbouring hits
-join into maximal repeated runs.  Only equality of runs matters here, so names are
+join into maximal repeated runs.  A line of at least ``LONG_WORDS`` words is a passage
+of its own and counts as a run alone, so its copies go whatever stands around them,
+while short common lines stay.  Only equality of runs matters here, so names are
 128-bit digests instead of global ranks: doubling then happens inside each row and
 only the finished names are shuffled.
 
@@ -25,7 +27,11 @@ from pyspark.sql import functions as F
 from streetlens.llm.rows import let, row_key, stored
 
 MIN_LINES = 2
+LONG_WORDS = 20
 TEXT = r"\S"  # what a line needs so that it is not blank
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Where a script puts no blanks between words, each character counts as one.
+LONG = rf"^(?:\s*+(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)){{{LONG_WORDS}}}"
 
 
 def _joined(names: Column, step: int) -> Column:
@@ -35,17 +41,26 @@ def _joined(names: Column, step: int) -> Column:
 
 
 def line_runs(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per run of ``min_lines`` lines: ``key`` of the document, ``name`` of the run, ``at`` (its first line)."""
+    """One row per run of ``min_lines`` lines or one long line: ``key`` of the document, ``name`` of the run, ``at`` (its first line), ``lines``."""
+
+    def runs(line: Column) -> Column:
+        names, length = line.getField("name"), 1
+        while length < min_lines:
+            step = min(length, min_lines - length)
+            names = _joined(names, step)
+            length += step
+        run = lambda at, name, lines: F.struct(at.alias("at"), name.alias("name"), F.lit(lines).alias("lines"))
+        found = F.transform(names, lambda n, i: run(i, n, min_lines))
+        if min_lines == 1:
+            return found
+        alone = F.transform(line, lambda x, i: F.when(x.getField("long"), run(i, x.getField("name"), 1)))
+        return F.concat(found, F.filter(alone, lambda r: r.isNotNull()))
+
     lines = F.filter(F.split(F.col(text), "\n"), lambda x: x.rlike(TEXT))
-    names = F.transform(lines, lambda x: F.unhex(F.md5(x)))
-    length = 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        names = _joined(names, step)
-        length += step
+    named = F.transform(lines, lambda x: F.struct(F.unhex(F.md5(x)).alias("name"), x.rlike(LONG).alias("long")))
     # The outer form keeps Spark from computing all names a second time to filter out documents without any.
-    runs = docs.select(row_key(doc_id, text).alias("key"), F.posexplode_outer(names).alias("at", "name"))
-    return runs.where("name is not null")
+    found = docs.select(row_key(doc_id, text).alias("key"), F.explode_outer(let(named, runs)).alias("run"))
+    return found.select("key", "run.*").where("name is not null")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,15 +68,15 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str
     runs = line_runs(docs, min_lines, doc_id, text)
     place = F.struct("key", "at")
     first = stored(runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("name", "first"), "first_runs")
-    later = runs.join(first, "name").where(place > F.col("first")).groupBy("key").agg(F.collect_set("at").alias("_runs"))
-    # A document's hits are no more than its lines, so this group is bounded by the document.
+    later = runs.join(first, "name").where(place > F.col("first")).groupBy("key").agg(F.collect_set(F.struct("at", "lines")).alias("_runs"))
+    # A document's hits are no more than twice its lines, so this group is bounded by the document.
     marked = docs.withColumn("_key", row_key(doc_id, text)).join(later.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
 
     marked = marked.withColumn("_lines", F.split(F.col(text), "\n")).withColumns(
         {
             # Places of text lines among all lines, and the text lines that repeated runs cover.
             "_places": F.filter(F.transform("_lines", lambda x, i: F.when(x.rlike(TEXT), i)), lambda i: i.isNotNull()),
-            "_gone": F.array_sort(F.array_distinct(F.flatten(F.transform("_runs", lambda i: F.sequence(i, i + (min_lines - 1)))))),
+            "_gone": F.array_sort(F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r.getField("at"), r.getField("at") + r.getField("lines") - 1))))),
         }
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.transform("_gone", lambda i: F.get("_places", i)))

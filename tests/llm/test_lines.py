@@ -16,15 +16,16 @@ TEXTS = [
 
 
 def expected(texts, run):
-    """Delete text lines covered by a run that came before, in order of the documents."""
+    """Delete text lines covered by a run, or a long line, that came before, in order of the documents."""
     seen, out = set(), []
     for text in texts:
         lines = (text or "").split("\n")
         places = [i for i, x in enumerate(lines) if x.strip()]
         gone = set()
-        for i in range(len(places) - run + 1):
-            name = tuple(lines[p] for p in places[i : i + run])
-            gone |= set(places[i : i + run]) if name in seen else set()
+        runs = [places[i : i + run] for i in range(len(places) - run + 1)]
+        for covered in runs + [[p] for p in places if len(lines[p].split()) >= 20]:
+            name = tuple(lines[p] for p in covered)
+            gone |= set(covered) if name in seen else set()
             seen.add(name)
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
     return out
@@ -38,6 +39,14 @@ def test_later_copies_go(spark, run):
     assert {x for t in TEXTS for x in t.split("\n") if x.strip()} <= left
 
 
+def test_later_copies_of_long_lines_go_alone(spark):
+    long, short, chinese = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(19)), "今天天气很好我们一起去公园散步吧然后回家吃饭"
+    texts = [f"{x}\n{long}\n{x}{x}\n{short}\n{x}{x}{x}\n{chinese}" for x in "ab"] + [f"{long}\n{long}"]
+    rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"b\nbb\n{short}\nbbb", ""]
+    assert [(r.n_removed_lines, r.n_removed_runs) for r in rows] == [(0, 0), (2, 2), (2, 1)]
+
+
 def test_counts(spark):
     rows = drop_repeated_lines(documents(spark, TEXTS)).orderBy("doc_id").collect()
     assert [(r.n_lines, r.n_removed_lines, r.n_removed_runs) for r in rows[:4]] == [(4, 0, 0), (4, 2, 1), (4, 4, 1), (5, 3, 1)]
