@@ -155,7 +155,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         a, b = back(start, end)
         if kind == 0 and " " in text[a:b] and new[start:end].rpartition(".")[2].lower() not in _TOP_LEVEL:
             continue  # prose that happens to read "at ... dot ..."
-        if not any(k == kind and s < b and a < e for s, k, e in plain):
+        if not any(k == kind and s <= a and b <= e for s, k, e in plain):
             spans.append((a, kind, b))
     return spans
 

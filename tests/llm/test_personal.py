@@ -76,6 +76,15 @@ def test_disguised_identifiers_map_back_to_the_text(text, hidden):
     assert [text[a:b] for a, _, b in found] == [hidden]
 
 
+# Invented addresses whose last part also reads as a plain one.
+@pytest.mark.parametrize("hidden", ["j\u0430ne@example.com", "jane [dot] doe@example.com"])
+def test_partly_plain_identifiers_are_found_whole(hidden):
+    text = f"ask {hidden} now"
+    plain = plain_spans(text)
+    assert len(plain) == 1
+    assert [text[a:b] for a, _, b in disguised_spans(text, plain)] == [hidden]
+
+
 @pytest.mark.parametrize("text", ["we looked at the dot on the map", "one two three four", "meet at noon. Then (at) last", "привет всем"])
 def test_prose_is_left_alone(text):
     assert disguised_spans(text, plain_spans(text)) == []
