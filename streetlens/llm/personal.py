@@ -89,7 +89,6 @@ _SAME_LENGTH = (
     | {zero + n: str(n) for zero in _OTHER_DIGITS for n in range(10)}
 )
 _DIGIT = f"(?:{'|'.join(_SPELLED)})"
-_HINT = re.compile(rf"[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]|\bdot\b|\b{_DIGIT}[ -]{_DIGIT}[ -]{_DIGIT}\b", re.I)
 _TOKEN = re.compile(
     rf"""(?P<none>[{_INVISIBLE}]+)
     |(?P<at>\s{{0,3}}[\[({{<]\s{{0,3}}(?:at|@)\s{{0,3}}[\])}}>]\s{{0,3}}
@@ -108,8 +107,6 @@ def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]], Ca
     None where the text holds nothing that looks disguised.
     """
     foreign = not text.isascii() and _FOREIGN.search(text)
-    if not foreign and not _HINT.search(text):
-        return None
     same = text.translate(_SAME_LENGTH) if foreign else text
     out, size, done = [], 0, 0
     # Each rewritten token: where it is now, its length there, and where it was.
@@ -124,6 +121,8 @@ def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]], Ca
         old_end.append(m.end())
         size += len(sign)
         done = m.end()
+    if not foreign and not done:
+        return None
     out.append(same[done:])
 
     def source(position: int) -> tuple[int, int]:

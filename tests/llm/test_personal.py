@@ -85,6 +85,13 @@ def test_partly_plain_identifiers_are_found_whole(hidden):
     assert [text[a:b] for a, _, b in disguised_spans(text, plain)] == [hidden]
 
 
+# Invented numbers; none has a sign of disguise but the spelled parts.
+@pytest.mark.parametrize("hidden", ["plus 1 555 555 7713", "+1 555 five five 7713 12", "+1 555 555 seven\nseven\none\nthree"])
+def test_numbers_do_not_hang_on_other_words(hidden):
+    for text in (f"call {hidden}, please", f"call {hidden}, please. A dot here"):
+        assert hidden in [text[a:b] for a, _, b in disguised_spans(text, plain_spans(text))]
+
+
 @pytest.mark.parametrize("text", ["we looked at the dot on the map", "one two three four", "meet at noon. Then (at) last", "привет всем"])
 def test_prose_is_left_alone(text):
     assert disguised_spans(text, plain_spans(text)) == []
