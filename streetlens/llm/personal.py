@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from streetlens.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -77,9 +79,21 @@ def plain_spans(text: str) -> list[Span]:
 # -- disguises -----------------------------------------------------------------
 
 # Letters of other scripts that look like Latin ones.
-_LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝοανικρτυχ", "aeopcyxijsdhqwoavikptux", strict=True))
+_LOOKALIKES = dict(
+    zip(
+        "аеорсухіјѕԁһԛԝοανικρτυχ" "АВЕКМНОРСТУХІЈЅԚԜ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
+        "aeopcyxijsdhqwoavikptux" "ABEKMHOPCTYXIJSQW" "ABEZHIKMNOPTYX",
+        strict=True,
+    )
+)
 _SPELLED = {w: str(n) for n, w in enumerate("zero one two three four five six seven eight nine".split())}
-_TOP_LEVEL = frozenset("com org net edu gov info io co de fr es uk eu ch at example test".split())
+# What stands before "at" in prose that goes on with the name of a site.
+_PROSE = frozenset(
+    """a about again all and are available back be book buy call check contact details download email find found free go here hosted
+    information is it join learn live located look looked looking mail me meet more now official online or order out page pages posted
+    published read register reach see shop site sign sold stay support that the them there this today up us visit was web website work
+    working works you""".split()
+)
 _INVISIBLE = r"\u00ad\u200b-\u200d\u2060\ufeff"
 _OTHER_DIGITS = (0x0660, 0x06F0, 0x0966)  # zero in Arabic, Persian and Devanagari
 _FOREIGN = re.compile(f"[{_INVISIBLE}\uff01-\uff5e{''.join(f'{chr(z)}-{chr(z + 9)}' for z in _OTHER_DIGITS)}{''.join(_LOOKALIKES)}]")
@@ -92,7 +106,7 @@ _DIGIT = f"(?:{'|'.join(_SPELLED)})"
 _TOKEN = re.compile(
     rf"""(?P<none>[{_INVISIBLE}]+)
     |(?P<at>\s{{0,3}}[\[({{<]\s{{0,3}}(?:at|@)\s{{0,3}}[\])}}>]\s{{0,3}}
-        |(?<=\w)\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}\s{{1,3}}dot\s))
+        |(?<=\w)\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}(?:\s{{1,3}}dot\s|\s{{0,3}}[\[({{<]\s{{0,3}}(?:dot|\.)\s{{0,3}}[\])}}>]|\.[a-z0-9])))
     |(?P<dot>\s{{0,3}}[\[({{<]\s{{0,3}}(?:dot|\.)\s{{0,3}}[\])}}>]\s{{0,3}}|(?<=\w)\s{{1,3}}dot\s{{1,3}}(?=\w))
     |(?P<plus>\bplus\s{{1,3}}(?=[0-9]|{_DIGIT}\b))
     |\b(?P<digit>{_DIGIT})\b(?:[\s-]{{1,3}}(?={_DIGIT}\b))?""",
@@ -141,6 +155,14 @@ def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]], Ca
     return new, back, changed
 
 
+def _reads_as_prose(written: str, address: str) -> bool:
+    """Whether an address with blanks is rather a sentence with "at" or "dot"; brackets around a sign show that it is none."""
+    if not re.search(r"\s", written) or re.search(r"[\[({<]", written):
+        return False
+    before = address.partition("@")[0].lower()
+    return address.rpartition(".")[2].lower() not in TOP_LEVEL or ("@" not in written and before in _PROSE)
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only once disguises are undone, as spans of the text as written."""
     if not (found := normalise(text)):
@@ -152,8 +174,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         if word_before or new[end : end + 1].isalnum() or not changed(start, end):
             continue
         a, b = back(start, end)
-        if kind == 0 and " " in text[a:b] and new[start:end].rpartition(".")[2].lower() not in _TOP_LEVEL:
-            continue  # prose that happens to read "at ... dot ..."
+        if kind == 0 and _reads_as_prose(text[a:b], new[start:end]):
+            continue
         if not any(k == kind and s <= a and b <= e for s, k, e in plain):
             spans.append((a, kind, b))
     return spans

@@ -92,6 +92,21 @@ def test_numbers_do_not_hang_on_other_words(hidden):
         assert hidden in [text[a:b] for a, _, b in disguised_spans(text, plain_spans(text))]
 
 
+# Invented addresses; the last one is written with Greek and Cyrillic capitals.
+@pytest.mark.parametrize(
+    "hidden",
+    ["jan [at] voorbeeld [dot] nl", "jan at voorbeeld dot nl", "jan (at) host (dot) internal", "jan at example.com", "jan at example [dot] com", "J\u0391N@EX\u0410MPLE.COM"],
+)
+def test_addresses_under_any_domain(hidden):
+    text = f"ask {hidden}, please"
+    assert [text[a:b] for a, _, b in disguised_spans(text, [])] == [hidden]
+
+
+@pytest.mark.parametrize("text", ["read more at example.com today", "visit us at example.com", "we looked at red dot in the sky", "meet jan at noon.Then go"])
+def test_sites_in_prose_are_no_addresses(text):
+    assert disguised_spans(text, plain_spans(text)) == []
+
+
 @pytest.mark.parametrize("text", ["we looked at the dot on the map", "one two three four", "meet at noon. Then (at) last", "привет всем"])
 def test_prose_is_left_alone(text):
     assert disguised_spans(text, plain_spans(text)) == []
