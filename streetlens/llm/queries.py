@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlens.llm import archives, decontaminate, lines, passages, personal, pieces, quality, secrets, shards, simhash
+from streetlens.llm import archives, decontaminate, lines, overlap, passages, personal, pieces, quality, search, secrets, shards, simhash
 from streetlens.llm.rows import row_key
 from streetlens.sources.tables import read_table, work_dir
 
@@ -117,3 +117,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one holds."""
     found = passages.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word shingles and group of linked documents of every document."""
+    return overlap.similar_documents(read_table(spark, data_dir, "documents")).withColumnRenamed("group", "component_id")
