@@ -191,7 +191,8 @@ def unexpected_keys(traffic_messages: DataFrame, weather_messages: DataFrame) ->
     """Top-level JSON keys the declared message schemas do not know, per topic."""
     def keys(messages: DataFrame, topic: str) -> DataFrame:
         declared = F.array(*[F.lit(k) for k in DECLARED_KEYS[topic]])
-        ks = F.array_except(F.json_object_keys(F.col("value").cast("string")), declared)
+        text = F.col("value").cast("string")
+        ks = F.when(is_json_object(text), F.array_except(F.json_object_keys(text), declared))
         return messages.select(F.lit(topic).alias("topic"), "msg_id", F.explode(ks).alias("json_key"))
 
     found = keys(traffic_messages, "traffic").unionByName(keys(weather_messages, "weather"))
@@ -232,9 +233,7 @@ def field_type_errors(traffic_messages: DataFrame, weather_messages: DataFrame)
     """
     def per_topic(messages: DataFrame, topic: str) -> DataFrame:
         raw = F.col("value").cast("string")
-        objs = messages.select(F.try_parse_json(raw).alias("_v")).where(
-            F.schema_of_variant("_v").startswith("OBJECT")
-        )
+        objs = messages.where(is_json_object(raw)).select(F.try_parse_json(raw).alias("_v"))
         keys = DECLARED_KEYS[topic]
         status = {k: _field_status(F.col("_v"), k, topic) for k in keys}
         counted = objs.select(*[s.alias(f"s{i}") for i, s in enumerate(status.values())]).agg(

@@ -33,26 +33,41 @@ def parse_wire_time(text: str | Column) -> Column:
     return F.when(t.rlike(WIRE_TIME_REGEX), t.try_cast(T.TimestampNTZType()))
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar, ``null`` or broken text)."""
+# Without these the reader takes single-quoted text and the words NaN and Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of payload"
+
+
+def parse_object(text: str | Column, schema: T.StructType) -> Column:
+    """The JSON object that makes up all of the text; null for anything else.
+
+    A field of the wrong type becomes null.  Spark's reader stops after the first
+    value and ignores what follows it, so the text is parsed as a member of an object
+    whose last member is reached only if the text is one whole value.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(t).isNotNull()
+    wrapped = T.StructType([T.StructField("payload", schema), T.StructField(_END, T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), t, F.lit(f',"{_END}":0}}')), wrapped, _STRICT_JSON)
+    # One lambda call, so that the text is parsed once.
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(p[_END] == 0, p["payload"])), 0)
 
 
-CORRUPT_COLUMN = "_corrupt_record"
-# Without these the reader takes single-quoted text and the words NaN and Infinity.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def is_json_object(text: str | Column) -> Column:
+    """True when the whole text is one JSON object (not an array, scalar, ``null`` or broken text)."""
+    return parse_object(text, T.StructType([T.StructField("any", T.StringType())])).isNotNull()
+
 
+def json_text(value: Column, raw: str, path: str) -> Column:
+    """A decoded string, null when it came from a number, a boolean, an object or an array.
 
-def _with_corrupt_column(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    The reader copies such values as text.  Only texts that look like one are looked at again.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), path, "variant"))
+    return F.when(~value.rlike(r"^(?:[-0-9{\[]|true$|false$)") | (kind == "STRING"), value)
 
 
 def _decode(messages: DataFrame, schema: T.StructType, renames: dict[str, str]) -> DataFrame:
     raw = F.col("value").cast("string")
-    payload = F.from_json(
-        raw, _with_corrupt_column(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT_JSON}
-    )
     # The payload is parsed inside a one-element ``inline`` so that it is
     # parsed once per message: Catalyst pushes filters on decoded fields through
     # plain projections by copying the parse into the filter, but it cannot push
@@ -60,24 +75,19 @@ def _decode(messages: DataFrame, schema: T.StructType, renames: dict[str, str])
     parsed = messages.select(
         "msg_id",
         "broker_time",
-        F.inline(F.array(F.struct(raw.alias("raw_value"), payload.alias("payload")))),
+        F.inline(F.array(F.struct(raw.alias("raw_value"), parse_object(raw, schema).alias("payload")))),
     )
     p = F.col("payload")
-    # A clean parse is an object.  The corrupt-record column is set both for
-    # text that is no object and for an object with a mistyped field; only
-    # those few rows are looked at a second time.
-    is_object = F.when(p.getField(CORRUPT_COLUMN).isNull(), p.isNotNull()).otherwise(
-        is_json_object("raw_value")
-    )
-    cols = [F.col("msg_id"), F.col("broker_time"), F.col("raw_value"), is_object.alias("is_object")]
+    cols = [F.col("msg_id"), F.col("broker_time"), F.col("raw_value"), p.isNotNull().alias("is_object")]
     for f in schema.fields:
         src = p.getField(f.name)
         if f.name == "execution_time":
-            cols.append(parse_wire_time(src).alias("execution_time"))
+            src = parse_wire_time(src)
         elif isinstance(f.dataType, T.FloatType):
-            cols.append(json_number(src).alias(renames.get(f.name, f.name)))
-        else:
-            cols.append(src.alias(renames.get(f.name, f.name)))
+            src = json_number(src)
+        elif isinstance(f.dataType, T.StringType):
+            src = json_text(src, "raw_value", f"$.{f.name}")
+        cols.append(src.alias(renames.get(f.name, f.name)))
     return parsed.select(cols)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streetlens.functions.calendar import wire_time_text
-from streetlens.sources.messages import CORRUPT_COLUMN, is_json_object, json_number
+from streetlens.sources.messages import json_number, json_text, parse_object
 from streetlens.sources.schemas import WEATHER_MEASURE_KEYS
 
 HTTP_OK = 200
@@ -32,7 +32,6 @@ RESPONSE_BODY_SCHEMA = T.StructType(
         T.StructField(
             "wind", T.StructType([T.StructField("speed", T.FloatType()), T.StructField("deg", T.FloatType())])
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 
@@ -45,20 +44,15 @@ REASON_UNPARSABLE = "unparsable"
 def _parsed_responses(responses: DataFrame) -> DataFrame:
     # Landed twice means identical rows under one response_id: keep one.
     unique = responses.dropDuplicates(["response_id"])
-    body = F.from_json("body", RESPONSE_BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     parsed = unique.select(
         "response_id",
         "street",
         "requested_at",
         "status",
         "body",
-        F.inline(F.array(F.struct(body.alias("b")))),
-    )
-    b = F.col("b")
-    is_object = F.when(b.getField(CORRUPT_COLUMN).isNull(), b.isNotNull()).otherwise(is_json_object("body"))
-    reason = F.when(F.col("status") != HTTP_OK, REASON_HTTP_ERROR).when(
-        F.col("body").isNull() | ~is_object, REASON_UNPARSABLE
+        F.inline(F.array(F.struct(parse_object("body", RESPONSE_BODY_SCHEMA).alias("b")))),
     )
+    reason = F.when(F.col("status") != HTTP_OK, REASON_HTTP_ERROR).when(F.col("b").isNull(), REASON_UNPARSABLE)
     return parsed.withColumn("reason", reason)
 
 
@@ -68,8 +62,7 @@ def _flatten(parsed: DataFrame) -> DataFrame:
         "response_id",
         "street",
         F.col("requested_at").alias("execution_time"),
-        first.getField("main").alias("main"),
-        first.getField("description").alias("description"),
+        *[json_text(first.getField(k), "body", f"$.weather[0].{k}").alias(k) for k in ["main", "description"]],
         *[
             json_number(F.col("b.main").getField(k)).alias(k)
             for k in ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"]

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from streetlens.operators.enrich import traffic_enrich, weather_enrich
+from streetlens.operators.quality import duplicate_messages, unexpected_keys
 from streetlens.sources.messages import decode_traffic, decode_weather, quarantine
+from streetlens.sources.responses import response_quarantine, weather_flatten
 from streetlens.sources.tables import read_table
 from tests import model
 from tests.compare import assert_same_rows, frame_rows, rows_of
@@ -147,3 +149,26 @@ def test_lenient_json_is_refused(spark):
     usable = lambda r: r.street is not None and r.execution_time is not None
     assert [usable(found[i]) for i in range(5)] == [True, False, False, True, True]
     assert [found[i].temperature for i in (0, 3, 4)] == [290.5, None, None]
+
+
+def test_only_whole_objects_and_text_streets_count(spark):
+    # Payloads made up for the test.
+    good = '{"street": "a", "car": 4, "execution_time": "2026-03-02 10:00:00"}'
+    broken = [good + " garbage", good + good, f"{good},{good}", good + "}", good + "} {", f"[{good}]", good.replace('"', "'"), good + " // no"]
+    nameless = [good.replace('"a"', street) for street in ("5", "-1.5", "true", '{"x": 1}', "[1]", "null")]
+    whole = [f" \n{good}\t ", good.replace('"a"', '"5"'), good.replace('"a"', '"true"'), good.replace('"a"', '"{x}"'), good.replace("4", '{"a": [1]}')]
+    messages = _messages(spark, broken + nameless + whole)
+    reasons = {r.msg_id: r.reason for r in quarantine(decode_traffic(messages)).collect()}
+    assert list(reasons.values()).count("unparsable") == len(broken)
+    assert reasons == {i + 1: "unparsable" if i < len(broken) else "missing_street" for i in range(len(broken + nameless))}
+    streets = [r.street for r in traffic_enrich(messages).orderBy("msg_id").collect()]
+    assert streets == ["a", "5", "true", "{x}", "a"]
+
+    bodies = ['{"wind": {"speed": 3}}', '{"wind": {"speed": 3}} x', "{'wind': {'speed': 3}}", '{"main": 7}', "[]", None, '{"weather": [{"main": 5}]}']
+    responses = spark.createDataFrame([(i, "a", dt.datetime(2026, 3, 2), 200, b) for i, b in enumerate(bodies)], "response_id long, street string, requested_at timestamp_ntz, status int, body string")
+    assert {r.response_id: (r.main, r.wind_speed) for r in weather_flatten(responses).collect()} == {0: (None, 3.0), 3: (None, None), 6: (None, None)}
+    assert {r.response_id for r in response_quarantine(responses).collect()} == {1, 2, 4, 5}
+
+    found = {r.json_key for r in unexpected_keys(_messages(spark, ["{'odd': 1}", '{"odd2": 1} x', '{"new": 1}']), _messages(spark, [])).collect()}
+    assert found == {"new"}
+    assert duplicate_messages(_messages(spark, [good + " x"] * 2 + [good] * 2), _messages(spark, [])).count() == 1
