@@ -30,6 +30,7 @@ from streetlens.operators.enrich import (
 from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans import daily as daily_plans
 from streetlens.plans import ingest as ingest_plans
+from streetlens.plans import nightly
 from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
@@ -109,11 +110,6 @@ def landing_dates(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]
     return r[0], r[1]
 
 
-def newest_observation(live: DataFrame, street: str) -> dt.datetime | None:
-    """The newest live observation time of one street: the as-of time of a replayed dashboard."""
-    return live.where(F.col("street") == street).agg(F.max("execution_time")).first()[0]
-
-
 # -- enrichment and rollups ----------------------------------------------------
 
 
@@ -277,10 +273,7 @@ def recent_traffic(
     spark: SparkSession, data_dir: str, street: str | None = None, as_of: dt.datetime | None = None
 ) -> DataFrame:
     street = street or default_street(spark, data_dir)
-    live = _live_traffic(spark, data_dir)
-    if as_of is None:
-        as_of = newest_observation(live, street)
-    return serving.recent_traffic(live, street, as_of)
+    return serving.recent_traffic(_live_traffic(spark, data_dir), street, as_of)
 
 
 def weather_trend(spark: SparkSession, data_dir: str, street: str | None = None) -> DataFrame:
@@ -502,8 +495,8 @@ def daily_weather_batch(spark: SparkSession, data_dir: str, run_date: dt.date |
 
 
 def daily_batch(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """The nightly run for the day before the landed topics' last delivery date."""
-    run_date = run_date or (landing_dates(spark, data_dir)[1] - dt.timedelta(days=1))
+    """The nightly run for one date, by default the day before the city's current date."""
+    run_date = run_date or daily_plans.yesterday()
     p = _DailyPaths(spark, data_dir, "daily_batch")
     traffic, _ = daily_plans.daily_batch(
         spark,
@@ -540,6 +533,19 @@ def daily_backfill(
     return traffic
 
 
+def nightly_catch_up(spark: SparkSession, data_dir: str, tables: str | None = None, midnight: dt.date | None = None) -> DataFrame:
+    """Nightly runs on lasting tables in the folder ``tables``: that of one ``midnight``, or all that are due.
+
+    Returns the daily traffic table afterwards.
+    """
+    tables = tables or work_dir(spark, "nightly")
+    messages = {t: _t(spark, data_dir, f"{t}_messages") for t in nightly.TOPICS}
+    nightly.create_tables(spark, tables, {t: _t(spark, data_dir, f"daily_{t}_prior") for t in nightly.TOPICS})
+    for night in [midnight] if midnight else nightly.due_midnights(spark, messages, tables):
+        nightly.run_night(spark, messages, tables, night, work_dir(spark, "nightly_staging"))
+    return nightly.read_table(spark, tables, "traffic")
+
+
 # -- streams ----------------------------------------------------------------------------------
 
 

@@ -92,10 +92,10 @@ def traffic_archive_rows(messages: DataFrame, first: dt.date | None = None, last
     return traffic_features(decoded).select(TRAFFIC_ARCHIVE_COLUMNS)
 
 
-def weather_archive_rows(messages: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
-    """Decoded weather observations in Celsius with comfort features, timed within the dates."""
-    last = last or first
-    decoded = decode_weather(messages).where(F.col("is_object") & _range_filter(first, last))
+def weather_archive_rows(messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Decoded weather observations in Celsius with comfort features, timed within the dates, or at any time."""
+    timed = _range_filter(first, last or first) if first else F.col("execution_time").isNotNull()
+    decoded = decode_weather(messages).where(F.col("is_object") & timed)
     return weather_features(decoded).select(WEATHER_ARCHIVE_COLUMNS)
 
 

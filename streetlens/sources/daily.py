@@ -10,11 +10,14 @@ a folder it is reading in the same job.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streetlens.operators.enrich import latest_per_key
 from streetlens.sources.schemas import DAILY_KEY
 from streetlens.sources.tables import conform
 
@@ -43,6 +46,21 @@ def create_daily_table(rows: DataFrame, path: str, schema: T.StructType) -> None
     _write_partitioned(conform(rows, schema), path, dynamic=False)
 
 
+def replace_rows(
+    spark: SparkSession, path: str, updates: DataFrame, dates: list[tuple[int, int, int]], schema: T.StructType, staging: str
+) -> None:
+    """Replace the rows of a daily table that have a key of ``updates``, all dated within ``dates`` (year, month, day).
+
+    For updates that are costly to compute: they are read once.  ``staging`` is a fresh folder.
+    """
+    # One folder per date, so only these are listed and read.
+    within = reduce(or_, (reduce(and_, (F.col(c) == v for c, v in zip(PARTITION_COLUMNS, d))) for d in dates))
+    existing = read_daily_table(spark, path, schema).where(within)
+    both = existing.withColumn("_new", F.lit(0)).unionByName(conform(updates, schema).withColumn("_new", F.lit(1)))
+    _write_partitioned(latest_per_key(both, DAILY_KEY, ["_new"]).drop("_new"), staging, dynamic=False, rebalance=False)
+    _write_partitioned(conform(spark.read.schema(schema).option("basePath", staging).parquet(staging), schema), path, dynamic=True)
+
+
 def merge_daily_table(
     spark: SparkSession, path: str, updates: DataFrame, schema: T.StructType, staging: str
 ) -> None:

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetlens.sources.files import is_file
 from streetlens.sources.schemas import LANDED_MESSAGE_SCHEMA
 
 
@@ -63,12 +64,6 @@ def landed_batch_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Ask the path's own file system, which may be one that only Spark reaches."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
-
-
 def landed_stream_scan(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of a landed topic: each new Parquet file is picked up once.
 
@@ -76,7 +71,7 @@ def landed_stream_scan(spark: SparkSession, path: str, max_files_per_trigger: in
     watched inside its folder.
     """
     reader = spark.readStream.schema(LANDED_MESSAGE_SCHEMA)
-    if path.endswith(".parquet") and _is_file(spark, path):
+    if path.endswith(".parquet") and is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     if max_files_per_trigger:
