@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streetlens.functions.calendar import period_label as period_label_expr
 from streetlens.functions.calendar import safe_date
 from streetlens.operators import analytics, forecast, quality, repair, serving
+from streetlens.operators.dashboard import dashboard
 from streetlens.operators.detections import detection_class_totals as detection_class_totals_op
 from streetlens.operators.detections import detection_counts as detection_counts_op
 from streetlens.operators.enrich import (
@@ -28,6 +29,7 @@ from streetlens.operators.enrich import (
     weather_enrich as weather_enrich_op,
 )
 from streetlens.operators.rollups import daily_traffic, daily_weather
+from streetlens.plans import chain
 from streetlens.plans import daily as daily_plans
 from streetlens.plans import ingest as ingest_plans
 from streetlens.plans import nightly
@@ -35,6 +37,7 @@ from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
 from streetlens.sources.daily import create_daily_table
+from streetlens.sources.live import snapshot_folders
 from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation, quarantine
 from streetlens.sources.responses import response_quarantine as response_quarantine_op
 from streetlens.sources.responses import weather_flatten as weather_flatten_op
@@ -299,6 +302,23 @@ def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.location_lookup(_live_traffic(spark, data_dir), _t(spark, data_dir, "locations"))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The dashboard page of every street, by default as of the last delivery.
+
+    Both live tables are stored once, in the order of streets and times, so that reading one
+    street or the last minutes skips the rest.
+    """
+    if as_of is None:
+        last = [_t(spark, data_dir, f"{t}_messages").agg(F.max("broker_time")).first()[0] for t in ("traffic", "weather")]
+        as_of = max((t for t in last if t), default=serving.local_now()).replace(microsecond=0)
+    by_street = lambda live: live.repartitionByRange("street", "execution_time").sortWithinPartitions("street", "execution_time")
+    live = run_together(
+        lambda: _stored(spark, by_street(_live_traffic(spark, data_dir)), "live_traffic"),
+        lambda: _stored(spark, by_street(_live_weather(spark, data_dir)), "live_weather"),
+    )
+    return dashboard(_t(spark, data_dir, "locations"), *live, *(_t(spark, data_dir, f"daily_{t}_prior") for t in ("traffic", "weather")), as_of)
+
+
 # -- detections, frames and responses -----------------------------------------------------
 
 
@@ -533,6 +553,12 @@ def daily_backfill(
     return traffic
 
 
+def sensors_to_daily(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """From camera detections and weather responses to both daily tables, in the folder ``tables``."""
+    sensors = (_t(spark, data_dir, name) for name in ("camera_detections", "weather_responses"))
+    return chain.sensors_to_daily(spark, *sensors, tables or work_dir(spark, "sensors"), work_dir(spark, "sensors_staging"))
+
+
 def nightly_catch_up(spark: SparkSession, data_dir: str, tables: str | None = None, midnight: dt.date | None = None) -> DataFrame:
     """Nightly runs on lasting tables in the folder ``tables``: that of one ``midnight``, or all that are due.
 
@@ -583,29 +609,48 @@ def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_streams.read_live_weather(spark, p.weather_live)
 
 
-def _run_both(spark: SparkSession, data_dir: str, p: _StreamPaths) -> None:
-    live_streams.run_live_streams(
-        spark,
-        _source(spark, data_dir, "traffic_messages"),
-        _source(spark, data_dir, "weather_messages"),
-        p.traffic_live,
-        p.weather_live,
-        p.traffic_quarantine,
-        p.weather_quarantine,
-        p.traffic_checkpoint,
-        p.weather_checkpoint,
-        AVAILABLE_NOW,
-    )
+def _deliver(spark: SparkSession, data_dir: str, name: str, landing: str, part: int, parts: int) -> None:
+    """Add one share of a topic's messages to a landing folder, as one more delivery."""
+    share = F.pmod(F.xxhash64("msg_id"), F.lit(parts)) == part
+    _t(spark, data_dir, name).where(share).write.mode("append").parquet(landing)
 
 
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both streams, then start them again on the same checkpoints; the second run resumes."""
+    """Stop both streams inside a micro-batch, then start them again; each resumes from its checkpoint."""
     p = _StreamPaths(spark, "stream_restart")
-    _run_both(spark, data_dir, p)
-    _run_both(spark, data_dir, p)
+    topics = {name: f"{p.base}/landing/{name}" for name in ("traffic_messages", "weather_messages")}
+    for part in range(3):
+        run_together(*(lambda n=n, f=f: _deliver(spark, data_dir, n, f, part, 3) for n, f in topics.items()))
+    for trigger, batches in ((None, 1), (AVAILABLE_NOW, None)):
+        live_streams.run_live_streams(
+            spark,
+            *(landed_stream_scan(spark, folder, max_files_per_trigger=1) for folder in topics.values()),
+            p.traffic_live,
+            p.weather_live,
+            p.traffic_quarantine,
+            p.weather_quarantine,
+            p.traffic_checkpoint,
+            p.weather_checkpoint,
+            trigger,
+            batches,
+        )
     return live_streams.read_live_traffic(spark, p.traffic_live)
 
 
+def live_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the live traffic table after each of three deliveries; returns the rows of its snapshots."""
+    p = _StreamPaths(spark, "live_table_compaction")
+    landing = f"{p.base}/landing"
+    for part in range(3):
+        _deliver(spark, data_dir, "traffic_messages", landing, part, 3)
+        source = landed_stream_scan(spark, landing)
+        query = live_streams.traffic_stream(source, p.traffic_live, p.traffic_quarantine, p.traffic_checkpoint, AVAILABLE_NOW)
+        live_streams.await_all(spark, [query])
+        live_streams.compact(spark, p.traffic_live)
+    snapshots = spark.read.parquet(*snapshot_folders(spark, p.traffic_live).values())
+    return conform(snapshots, LIVE_TRAFFIC_SCHEMA).withColumn("snapshot_date", F.to_date("execution_time"))
+
+
 def congestion_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion episodes maintained from the traffic stream's live table."""
     p = _StreamPaths(spark, "congestion_session_stream")

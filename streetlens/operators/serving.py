@@ -252,7 +252,8 @@ def _serving_sql() -> dict[str, str]:
         "recent_traffic": with_ctes(
             live,
             f"SELECT execution_time, bicycle, car, motorcycle, bus, truck FROM lt WHERE street = {first} AND "
-            f"execution_time >= (SELECT max(execution_time) FROM lt WHERE street = {first}) - INTERVAL 10 MINUTE "
+            # The city's clock is seven hours ahead of UTC all year.
+            "execution_time >= date_trunc('second', make_timestamp(epoch_us(now()) + 25200000000)) - INTERVAL 10 MINUTE "
             "ORDER BY execution_time",
         ),
         "weather_trend": trend.format(cols="avg_temperature, avg_humidex, avg_heat_index", table="daily_weather_prior"),

@@ -16,7 +16,7 @@ from streetlens.functions.calendar import wall_time_literal
 from streetlens.operators.enrich import traffic_features, weather_features
 from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans.parallel import run_together
-from streetlens.sources.archive import archived_dates, read_archive, write_archive, write_archive_day
+from streetlens.sources.archive import read_archive, replace_archive_dates, write_archive_day
 from streetlens.sources.daily import merge_daily_table, read_daily_table
 from streetlens.sources.messages import decode_traffic, decode_weather
 from streetlens.sources.schemas import (
@@ -201,20 +201,12 @@ def daily_backfill(
     """
     dates = _date_range(from_date, to_date)
 
-    def archive_range(rows: DataFrame, archive: str, schema) -> None:
-        # Every date of the range is replaced, as a one-day run replaces its date
-        # even when it has no rows: partitions already archived in the range are
-        # emptied first, then the new rows are written.
-        for day in sorted(archived_dates(spark, archive, schema) & set(dates)):
-            write_archive_day(rows.limit(0), archive, day)
-        write_archive(rows, archive)
-
     run_together(
-        lambda: archive_range(
-            traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive, TRAFFIC_ARCHIVE_SCHEMA
+        lambda: replace_archive_dates(
+            traffic_archive_rows(traffic_messages, from_date, to_date), traffic_archive, dates, TRAFFIC_ARCHIVE_SCHEMA
         ),
-        lambda: archive_range(
-            weather_archive_rows(weather_messages, from_date, to_date), weather_archive, WEATHER_ARCHIVE_SCHEMA
+        lambda: replace_archive_dates(
+            weather_archive_rows(weather_messages, from_date, to_date), weather_archive, dates, WEATHER_ARCHIVE_SCHEMA
         ),
     )
     t, w = run_together(
@@ -226,8 +218,7 @@ def daily_backfill(
 
 # DuckDB statements of the archives and daily-table merges, for cross-checking.
 # Run dates are those the jobs default to: the first delivery date for one-day
-# runs, the day before the last delivery date for the nightly run, and every
-# delivery date for the backfill.
+# runs, yesterday for the nightly run, and every delivery date for the backfill.
 def _daily_sql() -> dict[str, str]:
     from streetlens.operators.enrich import _duckdb_calendar, _duckdb_traffic_features, _duckdb_weather_features
     from streetlens.operators.rollups import _traffic_rollup_select, _weather_rollup_select
@@ -267,7 +258,8 @@ def _daily_sql() -> dict[str, str]:
     def weather_merge(lo: str, hi: str) -> str:
         return merged("daily_weather_prior", _weather_rollup_select(weather_rows(lo, hi)))
 
-    nightly = f"({last} - INTERVAL 1 DAY)::DATE"
+    # The city's clock is seven hours ahead of UTC all year.
+    nightly = "(make_timestamp(epoch_us(now()) + 25200000000)::DATE - 1)"
     return {
         "traffic_archive": traffic_rows(first, first),
         "weather_archive": weather_rows(first, first),

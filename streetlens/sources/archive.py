@@ -79,15 +79,24 @@ def read_archive(
 _PARTITION_RE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
 
 
-def archived_dates(spark: SparkSession, archive: str, schema: T.StructType) -> set[dt.date]:
-    """Dates that have a partition in the archive, from the file listing alone (no job)."""
+def archived_files(spark: SparkSession, archive: str, schema: T.StructType) -> dict[str, dt.date]:
+    """Every file of the archive with its date, from the file listing alone (no job)."""
     try:
         files = spark.read.schema(schema).option("basePath", archive).parquet(archive).inputFiles()
     except AnalysisException:
-        return set()
-    found = set()
-    for f in files:
-        m = _PARTITION_RE.search(f)
-        if m:
-            found.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
-    return found
+        return {}
+    return {f: dt.date(*map(int, m.groups())) for f in files if (m := _PARTITION_RE.search(f))}
+
+
+def replace_archive_dates(rows: DataFrame, archive: str, dates: list[dt.date], schema: T.StructType) -> None:
+    """Replace the partitions of all ``dates`` with ``rows``, also of those without new rows.
+
+    New rows are written first; what is left of earlier files of these dates is emptied
+    after that.  A run that stops half-way leaves every date with its old or its new rows.
+    """
+    spark = rows.sparkSession
+    before = archived_files(spark, archive, schema)
+    write_archive(rows, archive)
+    left = {day for f, day in archived_files(spark, archive, schema).items() if f in before}
+    for day in sorted(left & set(dates)):
+        write_archive_day(rows.limit(0), archive, day)

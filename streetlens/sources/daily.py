@@ -38,7 +38,7 @@ def _write_partitioned(df: DataFrame, path: str, dynamic: bool, rebalance: bool
 
 def read_daily_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a daily table in its declared column order."""
-    return conform(spark.read.option("basePath", path).parquet(path), schema)
+    return conform(spark.read.schema(schema).option("basePath", path).parquet(path), schema)
 
 
 def create_daily_table(rows: DataFrame, path: str, schema: T.StructType) -> None:
@@ -79,7 +79,7 @@ def merge_daily_table(
     for y, m, d in dates:
         c = (F.col("year") == int(y)) & (F.col("month") == int(m)) & (F.col("day") == int(d))
         cond = c if cond is None else cond | c
-    existing = spark.read.option("basePath", path).parquet(path).where(cond)
+    existing = spark.read.schema(schema).option("basePath", path).parquet(path).where(cond)
     kept = existing.join(upd.select(*DAILY_KEY), on=DAILY_KEY, how="left_anti")
     merged = conform(kept, schema).unionByName(conform(upd, schema))
     staged_merge = f"{staging}/merged"

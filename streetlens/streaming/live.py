@@ -19,7 +19,7 @@ from streetlens.functions.calendar import execution_hour
 from streetlens.functions.traffic import density_score, traffic_density
 from streetlens.functions.bundles import generate_weather_features
 from streetlens.operators.enrich import LIVE_KEY, WEATHER_NARROWED, live_traffic_table, live_weather_table
-from streetlens.sources.live import batch_folder, read_live_table, upsert_batch
+from streetlens.sources.live import batch_folder, compact_live_table, read_live_table, upsert_batch
 from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation, quarantine
 from streetlens.sources.schemas import LIVE_TRAFFIC_SCHEMA, LIVE_WEATHER_SCHEMA
 
@@ -101,18 +101,25 @@ def read_live_weather(spark: SparkSession, live_table: str, with_extras: bool =
     return rows if with_extras else live_weather_table(rows)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+def compact(spark: SparkSession, live_table: str) -> int:
+    """Fold the finished micro-batches of a live table into snapshots; returns the last one folded."""
+    return compact_live_table(spark, live_table, LIVE_KEY, ORDER_COLUMN)
+
+
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5, batches: int | None = None) -> None:
     """Wait until every query ends; when any fails, stop the others and raise its error.
 
-    Only the given queries are watched, not every query of the session.
+    With ``batches``, all are stopped once each has finished so many micro-batches, wherever
+    they are in the next one.  Only the given queries are watched, not every query of the session.
     """
+    finished = lambda q: q.lastProgress["batchId"] + 1 if q.lastProgress else 0
     try:
         while True:
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise q.exception()
             active = [q for q in queries if q.isActive]
-            if not active:
+            if not active or batches is not None and min(map(finished, queries)) >= batches:
                 return
             active[0].awaitTermination(poll_seconds)
     finally:
@@ -132,13 +139,17 @@ def run_live_streams(
     traffic_checkpoint: str,
     weather_checkpoint: str,
     trigger: dict | None = None,
+    batches: int | None = None,
 ) -> None:
-    """Run both streams in one session, each with its own checkpoint; any failure ends the run."""
+    """Run both streams in one session, each with its own checkpoint; any failure ends the run.
+
+    With ``batches``, the run stops after so many micro-batches of each; the next run resumes there.
+    """
     queries = [
         traffic_stream(traffic_source, traffic_live, traffic_quarantine, traffic_checkpoint, trigger),
         weather_stream(weather_source, weather_live, weather_quarantine, weather_checkpoint, trigger),
     ]
-    await_all(spark, queries)
+    await_all(spark, queries, 0.1 if batches else 0.5, batches)
 
 
 # DuckDB statements of the live tables the streams leave behind, for cross-checking.

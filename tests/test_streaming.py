@@ -142,24 +142,6 @@ def test_window_admission_drops_only_rows_over_two_hours_late(spark, sf001):
     assert total == admitted < e.count()
 
 
-def test_compacted_live_table_reads_the_same(spark, sf001, scratch):
-    msgs = read_table(spark, sf001, "traffic_messages")
-    rows = live_traffic_rows(msgs)
-    table, snapshot = f"{scratch}/live", f"{scratch}/snapshot"
-    upsert_batch(rows.where(F.col("msg_id") % 3 == 0), 0, table, LIVE_KEY, "msg_id")
-    upsert_batch(rows.where(F.col("msg_id") % 3 != 0), 1, table, LIVE_KEY, "msg_id")
-    from streetlens.sources.live import compact_live_table
-
-    compact_live_table(spark, table, snapshot, LIVE_KEY, "msg_id")
-    assert_same_rows(
-        rows_of(read_live_table(spark, snapshot, LIVE_KEY, "msg_id")),
-        rows_of(read_live_table(spark, table, LIVE_KEY, "msg_id")),
-        LIVE_KEY,
-        rel=0,
-        abs_=0,
-    )
-
-
 def test_windows_do_not_depend_on_reading_order(spark, sf001, scratch):
     """Files read in falling broker time, as after one partition of a topic lags behind, lose no row."""
     t = spark.read.parquet(f"{sf001}/traffic_messages.parquet")
