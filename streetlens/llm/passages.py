@@ -9,7 +9,9 @@ that shrink the text to be sorted:
    in two documents can repeat.
 2. Neighbouring windows with the same anchor form a piece of text.  Equal pieces are
    merged to the one with the least id, and pieces meet by anchor.
-3. Blocks of pieces are sorted by suffix and turned into a Burrows-Wheeler transform.
+   The only piece of an anchor shares no window with any other, so its first document
+   keeps all of it.
+3. Blocks of the other pieces are sorted by suffix and turned into a Burrows-Wheeler transform.
    Breadth-first backward extension of its intervals gives the places where common
    prefixes of 0, 1, 2, ... bytes end, and stops at ``length``: what is still joined
    then is one repeated string.
@@ -150,6 +152,13 @@ def _kept(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray
     return ids[of], Hashes(data)(starts[of], ends[of]), ((first - starts[of]) << 32) + last - starts[of]
 
 
+def _kept_whole(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_kept``, for pieces that share no window with others."""
+    ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    starts = np.concatenate([[0], ends[:-1]])
+    return ids, Hashes(np.frombuffer(b"".join(pieces), np.uint8))(starts, ends), ends - starts - length + 1
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by anchor in blocks that never part an anchor."""
     held, size = [], 0
@@ -181,7 +190,7 @@ def _first_pieces(marked: DataFrame, text: str, length: int) -> DataFrame:
 
     rows = marked.where("_anchors is not null").select("_id", F.col(text).alias("text"), "_anchors")
     pieces = rows.mapInArrow(cut, "anchor long, piece binary, id long").groupBy("anchor", "piece").agg(F.min("id").alias("id"))
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces, "pieces", free_shuffles=True)
     # Stored, so that Spark knows its size: it is mostly empty, and the joins then need no shuffle.
     crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > PIECES_IN_TASK).select("anchor"), "crowded_anchors")
     window = F.explode(F.transform(F.sequence(F.lit(1), F.length("piece") - length + 1), lambda i: F.substring("piece", i, F.lit(length))))
@@ -202,10 +211,31 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str =
                 ids = np.repeat(batch["id"].to_numpy(), [len(a) for a in anchors])
                 yield pa.record_batch([pa.array(np.concatenate(anchors)), pa.array(ids)], ["anchor", "id"])
 
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, first, told_before = None, 0, False  # the last anchor, its first id, and whether another id followed
+        for batch in batches:
+            anchors, ids = batch["anchor"].to_numpy(), batch["id"].to_numpy()
+            if not len(ids):
+                continue
+            begins = np.concatenate([[anchors[0] != last], anchors[1:] != anchors[:-1]])
+            starts = np.flatnonzero(begins)
+            leaders = np.concatenate([[first], ids[starts]])[np.cumsum(begins)]
+            later = ids != leaders
+            # The first id is told with the first one that differs from it.
+            told = np.flatnonzero(later & ~np.concatenate([[told_before], later[:-1]]))
+            yield pa.record_batch([pa.array(np.concatenate([anchors[later], anchors[told]])), pa.array(np.concatenate([ids[later], leaders[told]]))], ["anchor", "id"])
+            last, first, told_before = anchors[-1], leaders[-1], later[-1]
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            found = _kept(block["piece"].to_pylist(), block["id"].to_numpy(), length)
-            yield pa.record_batch([pa.array(c) for c in found], ["_id", "piece", "windows"])
+            anchors = block["anchor"].to_numpy()
+            differs = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
+            alone = differs[1:] & differs[:-1]
+            for rows, find in ((alone, _kept_whole), (~alone, _kept)):
+                if rows.any():
+                    part = block.filter(pa.array(rows))
+                    found = find(part["piece"].to_pylist(), part["id"].to_numpy(), length)
+                    yield pa.record_batch([pa.array(c) for c in found], ["_id", "piece", "windows"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,14 +251,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str =
     columns = [c for c in docs.columns if c not in ADDED]
     docs = docs.select(*columns, F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("_id"))
     anchors = docs.where(F.octet_length(text) >= length).select(F.col("_id").alias("id"), F.col(text).alias("text")).mapInArrow(name, "anchor long, id long")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor")
+    shared = anchors.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(share, "anchor long, id long")
     # No more than the anchors of one document, so these groups are bounded by it.
-    hits = anchors.join(stored(shared, "shared_anchors"), "anchor").groupBy(F.col("id").alias("_id")).agg(F.collect_set("anchor").alias("_anchors"))
+    hits = stored(shared.groupBy(F.col("id").alias("_id")).agg(F.collect_set("anchor").alias("_anchors")), "shared_anchors", free_shuffles=True)
     long_enough = F.when(F.octet_length(text) >= length, F.col("_anchors"))
-    marked = stored(docs.join(hits, "_id", "left").withColumn("_anchors", long_enough), "marked_documents")
+    marked = stored(docs.join(hits, "_id", "left").withColumn("_anchors", long_enough), "marked_documents", free_shuffles=True)
 
     pieces = _first_pieces(marked, text, length).repartition("anchor").sortWithinPartitions("anchor")
     kept = pieces.mapInArrow(keep, "_id long, piece long, windows long").groupBy("_id").agg(F.collect_list(F.struct("piece", "windows")).alias("_kept"))
+    kept = stored(kept, "kept_pieces", free_shuffles=True)
     schema = docs.select(columns).schema
     for column, kind in zip(ADDED, ("binary", "long", "long", "long")):
         schema = schema.add(column, kind)

@@ -10,14 +10,27 @@ from pyspark.sql import functions as F
 from streetlens.sources.tables import work_dir
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(rows: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write rows as Parquet under the shared checkpoint folder and read them back.
 
     Cuts lineage, so a lost executor costs a reread and not a recomputation, and
-    gives later joins plain inputs that Spark can split when a key is hot.
+    gives later joins plain inputs that Spark can split when a key is hot.  With
+    ``free_shuffles``, shuffle files are deleted once the table stands; else they stay on
+    the executors' disks until the session collects them.
     """
-    path = f"{work_dir(rows.sparkSession, name)}/{name}"
-    rows.write.parquet(path)
+    spark = rows.sparkSession
+    path = f"{work_dir(spark, name)}/{name}"
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    if free_shuffles:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if free_shuffles:
+            spark.conf.unset(_FREE_SHUFFLES) if before is None else spark.conf.set(_FREE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
