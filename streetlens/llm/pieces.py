@@ -43,7 +43,8 @@ from streetlens.llm.rows import let, row_key, stored
 BLANK = "▁"
 COMMON_UNITS = 200_000
 LONGEST_UNIT = 60
-_COUNTED_AT_ONCE = 300_000
+_COUNTED_AT_ONCE = 50_000
+_SENT_AT_ONCE = 10_000
 _ROWS_AT_ONCE = 200
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Finer units are fewer: the first pattern that no piece crosses is used.
@@ -109,17 +110,18 @@ def count_units(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
 
-        def batch() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             units = [u for u in seen if _in_lattice(model, u)]
-            return pa.RecordBatch.from_arrays([pa.array(units, pa.string()), pa.array([seen[u] for u in units], pa.int64())], ["unit", "n"])
+            for part in (units[at : at + _SENT_AT_ONCE] for at in range(0, len(units), _SENT_AT_ONCE)):
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([seen[u] for u in part], pa.int64())], ["unit", "n"])
+            seen.clear()
 
         for rows in _in_parts(batches):
             for t in rows.column(0).to_pylist():
                 seen.update(_split(model, t))
                 if len(seen) > _COUNTED_AT_ONCE:
-                    yield batch()
-                    seen.clear()
-        yield batch()
+                    yield from counted()
+        yield from counted()
 
     return docs.select(text).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
@@ -181,7 +183,7 @@ def encode_units(units: DataFrame, model: Model) -> DataFrame:
 
 def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``ids``, the pieces of the text."""
-    encoded = stored(encode_units(count_units(docs, model, text), model), "encoded_units")
+    encoded = stored(encode_units(count_units(docs, model, text), model), "encoded_units", free_shuffles=True)
     top = encoded.orderBy(F.desc("n"), "unit").limit(COMMON_UNITS).select("unit", "ids").toArrow()
     common = docs.sparkSession.sparkContext.broadcast(dict(zip(top["unit"].to_pylist(), (np.array(x, np.int32).tobytes() for x in top["ids"].to_pylist()), strict=True)))
 
