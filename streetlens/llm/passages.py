@@ -65,16 +65,26 @@ class Hashes:
         np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        x = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return (x ^ (x >> np.uint64(32))).view(np.int64)
+        return self._mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of the substring of this size at every place."""
+        x = self._sums[size:] - self._sums[:-size]
+        x *= self._inverse[: len(x)]
+        return self._mixed(x)
+
+    @staticmethod
+    def _mixed(x: np.ndarray) -> np.ndarray:
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+        return x.view(np.int64)
 
 
 def _pieces(data: np.ndarray, hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: anchors, first windows, and ends."""
     short = min(ANCHOR_BYTES, length)
-    at = np.arange(len(data) - short + 1)
-    least, width, wanted = hashes(at, at + short), 1, length - short + 1
+    least, width, wanted = hashes.windows(short), 1, length - short + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
