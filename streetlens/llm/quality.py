@@ -3,7 +3,8 @@
 Every measure is a built-in expression over the whole text, so a run is a scan
 without a shuffle and without user functions.
 
-Results for odd input: a null or empty text has no words and fails the word count;
+Results for odd input: a null or empty text has no words and fails the word count; a
+document without a language is held to all rules; an empty table gives an empty one;
 repeated rows each get their own result; further columns are kept, except that the
 columns added here replace columns of the same name.
 """
@@ -21,6 +22,7 @@ from streetlens.llm.rows import let
 SPACE = r" \t-\r"  # of a character class: blank, tab, line feed, vertical tab, form feed, carriage return
 
 # The most frequent function words of English, French, German and Spanish.
+STOP_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in a is that for it on was with as be by this are or at from "
     "de la le les des et en un une du que qui est pour dans par "
@@ -34,11 +36,12 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 
 class Rule(NamedTuple):
-    """Documents pass where ``least <= measure <= most``."""
+    """Documents pass where ``least <= measure <= most``, or where they are in none of the ``languages``."""
 
     measure: str
     least: float = float("-inf")
     most: float = float("inf")
+    languages: tuple[str, ...] = ()
 
 
 RULES = (
@@ -46,7 +49,7 @@ RULES = (
     Rule("repeat_word_ratio", most=0.5),
     Rule("mean_word_length", least=2, most=15),
     Rule("symbol_ratio", most=0.1),
-    Rule("stop_word_ratio", least=0.05),
+    Rule("stop_word_ratio", least=0.05, languages=STOP_LANGUAGES),
     Rule("dup_line_ratio", most=0.5),
 )
 
@@ -96,16 +99,25 @@ def measures(text: str | Column) -> Column:
     return let(let(F.coalesce(text, F.lit("")), counts), with_ratios)
 
 
-def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES, language: Column | None = None) -> Column:
     """The measures whose thresholds a document misses, as one array; ``measured`` is a struct of ``measures``."""
-    return let(measured, lambda m: F.array_compact(F.array(*(F.when(~m[r.measure].between(r.least, r.most), F.lit(r.measure)) for r in rules))))
 
+    def misses(m: Column, r: Rule) -> Column:
+        missed = ~m[r.measure].between(r.least, r.most)
+        return missed if language is None or not r.languages else missed & F.coalesce(language.isin(*r.languages), F.lit(True))
 
-def apply_quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    return let(measured, lambda m: F.array_compact(F.array(*(F.when(misses(m, r), F.lit(r.measure)) for r in rules))))
+
+
+def _language(docs: DataFrame, lang: str) -> Column | None:
+    return F.col(lang) if lang in docs.columns else None
+
+
+def apply_quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """Add the ``measures`` of each document and ``failed_rules``: empty for documents to keep."""
-    return docs.withColumn("measures", measures(F.col(text))).withColumn("failed_rules", failed_rules(F.col("measures"), rules))
+    return docs.withColumn("measures", measures(F.col(text))).withColumn("failed_rules", failed_rules(F.col("measures"), rules, _language(docs, lang)))
 
 
-def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """Keep documents that miss no threshold."""
-    return docs.where(F.size(failed_rules(measures(F.col(text)), rules)) == 0)
+    return docs.where(F.size(failed_rules(measures(F.col(text)), rules, _language(docs, lang))) == 0)

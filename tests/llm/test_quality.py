@@ -58,3 +58,12 @@ def test_good_documents_are_those_without_a_failed_rule(spark, sf0001):
     kept = good_documents(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in apply_quality_rules(docs).where("size(failed_rules) = 0").collect()}
+
+
+def test_languages_without_a_word_list_are_not_held_to_it(spark):
+    russian = " ".join(f"река{i} и поле{i}" for i in range(20))
+    docs = documents(spark, [russian, russian, "| # |" * 60]).withColumn("lang", F.expr("if(doc_id = 2, 'en', 'ru')"))
+    assert [r.doc_id for r in good_documents(docs).collect()] == [1]
+    assert [r.failed_rules for r in apply_quality_rules(docs).where("doc_id < 3").orderBy("doc_id").collect()] == [[], ["stop_word_ratio"]]
+    assert apply_quality_rules(docs.drop("lang")).where("size(failed_rules) = 0").count() == 0
+    assert apply_quality_rules(docs.limit(0)).count() == good_documents(docs.limit(0)).count() == 0
