@@ -59,6 +59,12 @@ def _with_responses(pages: DataFrame, least_bytes: int) -> DataFrame:
     return joined.withColumn("refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))).drop("equal", "first")
 
 
+def _utc_text(time: Column) -> Column:
+    """A time as the archives write it, the same in every session time zone."""
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(time))
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_bytes: int = LEAST_REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to WARC files of about ``file_bytes`` before compression.
 
@@ -72,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_
         payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.sha2(payload, 256).alias("payload_digest"),
-        F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
+        _utc_text(captured).alias("captured"),
     )
     size = rows.agg(F.avg("payload_bytes")).first()[0] or 0
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_WORDS = 8
+LEAST_DROPPING_WORDS = 5  # of an item whose documents are dropped
 MOST_EDITS = 0.2  # of the item's words
 WALKS = 6
 KEYS_PER_WALK = 6
@@ -239,6 +240,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep documents that hold no benchmark item; rows without an id stay."""
-    return docs.join(leaked_items(docs, benchmark, doc_id, text).select(doc_id).distinct(), doc_id, "left_anti").select(docs.columns)
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_DROPPING_WORDS
+) -> DataFrame:
+    """Keep documents that hold no benchmark item of ``least_words`` or more; rows without an id stay.
+
+    Shorter items, such as "Yes." or a name, stand in documents that have nothing to do with them.
+    """
+    leaked = leaked_items(docs, benchmark, doc_id, text).where(F.col("item_words") >= least_words)
+    return docs.join(leaked.select(doc_id).distinct(), doc_id, "left_anti").select(docs.columns)

@@ -59,3 +59,13 @@ def test_loser_tree_merges_any_number_of_runs():
 def test_url_key():
     assert archives.url_key("http://News.Example.com/A?b") == "com,example,news)/A?b"
     assert archives.url_key("c.org") == "org,c)/"
+
+
+def test_capture_times_are_utc_in_any_session_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+        archives.write_archives(_pages(spark, [(0, "http://a.org", "x")]), str(tmp_path / "warc"), F.timestamp_seconds("page_id"))
+        assert [r.captured for r in archives.capture_runs(spark, str(tmp_path / "warc")).collect()] == ["1970-01-01T00:00:00Z"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

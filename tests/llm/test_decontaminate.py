@@ -94,3 +94,9 @@ def test_long_text_is_searched_whole():
     index = index_items([(1, " ".join(f"w{k}" for k in range(69_950, 69_990)))])
     assert 69_950 in {start for start, _ in candidates(index, word_codes(text))}
     assert isinstance(index.values, np.ndarray)
+
+
+def test_documents_are_not_dropped_for_a_word(spark):
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "Paris"), (3, "what is the capital of France")], "item_id long, text string")
+    docs = documents(spark, ["yes we saw Paris", "so what is the capital of France", "no"])
+    assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {1, 3}
