@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
     spark-submit --py-files streetlens.zip -m streetlens JOB DATA_DIR [--out PATH] [--show N] [key=value ...]
+    spark-submit --py-files streetlens.zip -m streetlens --kafka BROKERS TABLES_DIR
     python -m streetlens --list
 
 ``key=value`` pairs become keyword parameters of the job (dates as YYYY-MM-DD,
 times as "YYYY-MM-DD HH:MM:SS", numbers as numbers).  With ``--out`` the result
-is written as Parquet; otherwise the first rows are shown.
+is written as Parquet; otherwise the first rows are shown.  ``--kafka`` starts both
+live streams and runs until one fails or the command is stopped.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import inspect
 import sys
 
 from streetlens import jobs
+from streetlens.streaming.live import run_from_kafka
 
 
 def job_names() -> list[str]:
@@ -52,10 +55,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TABLES_DIR"), help="run both live streams from Kafka into this folder")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
         return 0
+    if args.kafka:
+        from pyspark.sql import SparkSession
+
+        run_from_kafka(SparkSession.builder.appName("streetlens-live").getOrCreate(), *args.kafka)
+        return 0
     if not args.job or not args.data_dir or args.job not in job_names():
         parser.error(f"give a job ({', '.join(job_names()[:5])}, ...) and a data folder")
     params = dict(p.split("=", 1) for p in args.params)

@@ -11,6 +11,7 @@ default to dates the landed topics cover, so a job always has data to work on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -342,8 +343,12 @@ def latest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_sources.latest_frames(frame_scan(spark, data_dir))
 
 
-def frame_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frame_sources.frame_detect(frame_scan(spark, data_dir))
+def frame_detect(spark: SparkSession, data_dir: str, make_detector: Callable[[], frame_sources.Detector] | None = None) -> DataFrame:
+    """The boxes that a detector finds in every stored frame; without one, those recorded in ``frame_boxes``."""
+    scanned = frame_scan(spark, data_dir)
+    if make_detector:
+        return frame_sources.frame_detect(scanned, make_detector)
+    return frame_sources.recorded_detections(scanned, _t(spark, data_dir, "frame_boxes"))
 
 
 # -- quality ------------------------------------------------------------------------------
@@ -460,7 +465,7 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _published(spark, ingest_plans.frame_ingest(_t(spark, data_dir, "camera_frames")), "traffic_data")
+    return _published(spark, ingest_plans.frame_ingest(_t(spark, data_dir, "camera_frames"), recorded=_t(spark, data_dir, "frame_boxes")), "traffic_data")
 
 
 # -- archives and the daily batch ----------------------------------------------------------

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from streetlens.operators.detections import CONFIDENCE_THRESHOLD, detection_counts, traffic_message_value
-from streetlens.sources.frames import Detector, frame_detect, frame_scan, no_objects_detector
+from streetlens.sources.frames import Detector, frame_detect, frame_scan, no_objects_detector, recorded_detections
 from streetlens.sources.responses import weather_flatten, weather_message_value
 from streetlens.sources.topics import publish_messages
 
@@ -26,14 +26,16 @@ def frame_ingest(
     frames: DataFrame,
     make_detector: Callable[[], Detector] = no_objects_detector,
     threshold: float = CONFIDENCE_THRESHOLD,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
     """Stored frames to traffic messages: scan, detect, count the seven classes, encode.
 
-    The frame path stands in for the frame id of detector output.
+    With ``recorded`` detector output, that is used and no detector runs.  The frame path
+    stands in for the frame id of detector output.
     """
-    detected = frame_detect(frame_scan(frames), make_detector, threshold)
-    as_detections = detected.withColumnRenamed("path", "frame_id")
-    return traffic_message_value(detection_counts(as_detections, threshold))
+    scanned = frame_scan(frames)
+    detected = frame_detect(scanned, make_detector, threshold) if recorded is None else recorded_detections(scanned, recorded, threshold)
+    return traffic_message_value(detection_counts(detected.withColumnRenamed("path", "frame_id"), threshold))
 
 
 def publish(messages: DataFrame, target: str, servers: str | None = None, topic: str | None = None) -> None:

@@ -119,6 +119,17 @@ def frame_detect(
     return scanned.select("path", "street", "execution_time", "content").mapInPandas(run, schema)
 
 
+def recorded_detections(scanned: DataFrame, recorded: DataFrame, threshold: float = DETECTION_THRESHOLD) -> DataFrame:
+    """What a detector found in the scanned frames earlier, as ``frame_detect`` gives it.
+
+    ``recorded`` has ``path`` and ``boxes``.  Frames that it lacks, and those that the
+    detector failed on, have null boxes, so they count as not seen rather than as empty.
+    """
+    sure = F.filter("boxes", lambda b: b["class_id"].isNotNull() & (b["confidence"] > threshold))
+    found = recorded.select("path", sure.alias("boxes"))
+    return scanned.select("path", "street", "execution_time").join(found, "path", "left")
+
+
 # DuckDB statements of the frame scan, for cross-checking.
 FRAME_SCAN_SQL = (
     "SELECT path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^screenshot_([^/.]+)\\.png$', 1) AS street, "

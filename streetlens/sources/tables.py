@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import uuid
-import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ TABLES = [
     "weather_responses",
     "camera_detections",
     "camera_frames",
+    "frame_boxes",
     "daily_traffic_prior",
     "daily_weather_prior",
 ]
@@ -45,10 +45,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        # Without a checkpoint folder, use the warehouse: the other folder a
-        # cluster configures on shared storage.
-        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/streetlens-work"
-        warnings.warn(f"spark.checkpoint.dir is not set; writing job output under {base}", stacklevel=2)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/streetlens/{name}-{uuid.uuid4().hex}"
 
 

@@ -22,6 +22,7 @@ from streetlens.operators.enrich import LIVE_KEY, WEATHER_NARROWED, live_traffic
 from streetlens.sources.live import batch_folder, compact_live_table, read_live_table, upsert_batch
 from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation, quarantine
 from streetlens.sources.schemas import LIVE_TRAFFIC_SCHEMA, LIVE_WEATHER_SCHEMA
+from streetlens.sources.topics import topic_stream_scan
 
 ORDER_COLUMN = "msg_id"
 
@@ -152,6 +153,13 @@ def run_live_streams(
     await_all(spark, queries, 0.1 if batches else 0.5, batches)
 
 
+def run_from_kafka(spark: SparkSession, servers: str, root: str, trigger: dict | None = None) -> None:
+    """Keep both live tables current from their Kafka topics; tables and checkpoints lie in ``root``."""
+    sources = (topic_stream_scan(spark, servers, topic) for topic in ("traffic_data", "weather_data"))
+    places = (f"{root}/{kind}/{topic}" for kind in ("live", "quarantine", "checkpoints") for topic in ("traffic", "weather"))
+    run_live_streams(spark, *sources, *places, trigger)
+
+
 # DuckDB statements of the live tables the streams leave behind, for cross-checking.
 def _live_sql() -> tuple[str, str]:
     from streetlens.operators.enrich import LIVE_TRAFFIC_SQL, LIVE_WEATHER_SQL

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import types as T
 
+from streetlens import jobs
 from streetlens.operators.detections import detection_counts
 from streetlens.sources.frames import frame_detect, frame_scan
+from streetlens.sources.tables import read_table
 from tests.detector_stub import byte_detector_factory
 
 FRAME_SCHEMA = T.StructType(
@@ -42,3 +45,13 @@ def test_detector_boxes_threshold_and_counts(spark, scratch):
     # One model per Python worker process, not one per batch or per frame.
     markers = [f for f in os.listdir(scratch) if f.startswith("built-")]
     assert markers and all(len(open(os.path.join(scratch, m)).read()) == 1 for m in markers)
+
+
+def test_recorded_boxes_reach_the_messages(spark, any_dir):
+    recorded = {r.path: r.boxes for r in read_table(spark, any_dir, "frame_boxes").collect()}
+    scanned = {r.path for r in jobs.frame_scan(spark, any_dir).select("path").collect()}
+    cars = lambda boxes: sum(b.class_id == 2 and b.confidence is not None and b.confidence > 0.15 for b in boxes)
+    found = {r.frame_id: json.loads(r.value)["car"] for r in jobs.frame_ingest(spark, any_dir).collect()}
+    assert found == {p: cars(boxes) for p, boxes in recorded.items() if boxes is not None and p in scanned}
+    assert sum(found.values()) > 0
+    assert jobs.frame_detect(spark, any_dir).count() == len(scanned)
