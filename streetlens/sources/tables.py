@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        # Driver and executors are one process here, so any folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/streetlens/{name}-{uuid.uuid4().hex}"
 
 
