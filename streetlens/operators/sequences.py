@@ -8,13 +8,12 @@ helpers split each series into time buckets instead:
 1. inside a (street, bucket) partition the neighbour comes from an ordinary
    window function;
 2. for the first row of a bucket the neighbour is the last row of the nearest
-   earlier non-empty bucket, taken from a per-bucket summary that holds one row
-   per (street, bucket) and is tiny next to the data.
+   earlier non-empty bucket, taken from a summary with one row per key and bucket.
 
-The answer is exactly that of a street-wide ``lag``, but no task ever holds
-more than one bucket of one street.  Buckets default to one minute: a street
-sending a third of all rows then spreads over as many tasks as it has minutes
-of data, while the summary keeps at most one row per street and minute.
+The answer is exactly that of a street-wide ``lag``, but no task ever holds more
+than one bucket of one street.  Buckets default to one day.  The live tables hold
+at most one row per street and second, so a bucket has at most 86,400 rows however
+busy its street is, and the street-wide window over the summary sees one row a day.
 """
 
 from __future__ import annotations
@@ -24,13 +23,22 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.calendar import truncate_wall_time
 
-DEFAULT_BUCKET = "minute"
+DEFAULT_BUCKET = "day"
 
 
 def _bucket(ts: str, unit: str) -> Column:
     return truncate_wall_time(ts, unit)
 
 
+def bucket_ends(
+    df: DataFrame, keys: list[str], ts: str, cols: list[str], bucket_unit: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """The summary of a series: per ``keys`` and ``_bucket``, ``cols`` of the row with the greatest ``ts``, as ``_last``."""
+    return df.groupBy(*keys, _bucket(ts, bucket_unit).alias("_bucket")).agg(
+        F.max_by(F.struct(*cols), F.col(ts)).alias("_last")
+    )
+
+
 def previous_row(
     df: DataFrame,
     keys: list[str],
@@ -50,10 +58,7 @@ def previous_row(
     data = data.withColumns({f"_in_{c}": F.lag(c).over(w) for c in cols}).withColumn(
         "_has_prev_in_bucket", F.row_number().over(w) > 1
     )
-    last = (
-        data.groupBy(*keys, b)
-        .agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_last"))
-    )
+    last = bucket_ends(df, keys, ts, cols, bucket_unit)
     wb = Window.partitionBy(*keys).orderBy(b)
     carried = last.select(*keys, b, F.lag("_last").over(wb).alias("_carried"))
     joined = data.join(carried, on=keys + [b], how="left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from streetlens.operators.sequences import latest_before, previous_row, running_max
+from streetlens.operators.sequences import bucket_ends, latest_before, previous_row, running_max
 
 
 def _series(seed, n, keys):
@@ -56,3 +56,14 @@ def test_latest_before(spark):
         cands = [c for c in lk_rows.get(r.street, []) if c[0] <= r.ts]
         want = max(cands) if cands else (None, None)
         assert got[(r.street, r.ts)] == want
+
+
+def test_summary_has_one_row_per_street_and_day(spark):
+    rows = _series(4, 800, ["hot", "x"])
+    df = spark.createDataFrame(rows, SCHEMA)
+    ends = {(r.street, r["_bucket"].date()): r["_last"].ts for r in bucket_ends(df, ["street"], "ts", ["ts"]).collect()}
+    newest = {}
+    for street, ts, _, _ in rows:
+        newest[(street, ts.date())] = max(ts, newest.get((street, ts.date()), ts))
+    assert ends == newest
+    assert bucket_ends(df, ["street"], "ts", ["ts"]).count() == len(newest) < len(rows)
