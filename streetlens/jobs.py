@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streetlens.functions.calendar import period_label as period_label_expr
 from streetlens.functions.calendar import safe_date
-from streetlens.operators import analytics, forecast, quality, repair, serving
+from streetlens.operators import analytics, city, forecast, quality, repair, serving
 from streetlens.operators.dashboard import dashboard
 from streetlens.operators.detections import detection_class_totals as detection_class_totals_op
 from streetlens.operators.detections import detection_counts as detection_counts_op
@@ -33,7 +33,7 @@ from streetlens.operators.rollups import daily_traffic, daily_weather
 from streetlens.plans import chain
 from streetlens.plans import daily as daily_plans
 from streetlens.plans import ingest as ingest_plans
-from streetlens.plans import nightly
+from streetlens.plans import nightly, restore
 from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
@@ -51,7 +51,7 @@ from streetlens.sources.schemas import (
 from streetlens.sources.tables import conform, read_table, table_path, work_dir
 from streetlens.sources.topics import landed_batch_scan, landed_stream_scan
 from streetlens.streaming import live as live_streams
-from streetlens.streaming import monitors
+from streetlens.streaming import monitors, wet
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -226,6 +226,17 @@ def camera_outages(spark: SparkSession, data_dir: str, max_gap_minutes: float =
     return analytics.camera_outages(_stored_live_traffic(spark, data_dir), max_gap_minutes)
 
 
+def weekly_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city.weekly_city_report(
+        _live_traffic(spark, data_dir), _live_weather(spark, data_dir), _t(spark, data_dir, "locations")
+    )
+
+
+def congestion_spread(spark: SparkSession, data_dir: str, radius_km: float = 2.0, lag_minutes: int = 30) -> DataFrame:
+    episodes = _stored(spark, congestion_episodes(spark, data_dir), "congestion_episodes")
+    return city.congestion_spread(episodes, _t(spark, data_dir, "locations"), radius_km, lag_minutes)
+
+
 # -- daily-table analytics -----------------------------------------------------
 
 
@@ -564,6 +575,19 @@ def sensors_to_daily(spark: SparkSession, data_dir: str, tables: str | None = No
     return chain.sensors_to_daily(spark, *sensors, tables or work_dir(spark, "sensors"), work_dir(spark, "sensors_staging"))
 
 
+def serving_restore(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Restore the serving tables as of the last delivery; returns live traffic with where each row came from."""
+    tables = tables or work_dir(spark, "serving_restore")
+    messages = {t: _t(spark, data_dir, f"{t}_messages") for t in restore.ARCHIVES}
+    now = max(t for m in messages.values() if (t := m.agg(F.max("broker_time")).first()[0]))
+    restore.archive_until(messages, tables, now.date())
+    kept = {t: restore.still_kept(m, now) for t, m in messages.items()}
+    restore.restore_serving(spark, kept, tables)
+    live = live_streams.read_live_traffic(spark, f"{tables}/live/traffic", with_extras=True)
+    from_topic = live.join(kept["traffic"].select("msg_id", F.lit("topic").alias("source")), "msg_id", "left")
+    return from_topic.fillna("archive", "source").select(*LIVE_TRAFFIC_SCHEMA.names, "source")
+
+
 def nightly_catch_up(spark: SparkSession, data_dir: str, tables: str | None = None, midnight: dt.date | None = None) -> DataFrame:
     """Nightly runs on lasting tables in the folder ``tables``: that of one ``midnight``, or all that are due.
 
@@ -694,6 +718,15 @@ def weather_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                     lambda s, t: s.read.parquet(t))
 
 
+def wet_congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings of heavy traffic in the rain, from both topics."""
+    base = work_dir(spark, "wet_congestion_stream")
+    sources = (_source(spark, data_dir, f"{t}_messages") for t in ("traffic", "weather"))
+    query = wet.wet_congestion_stream(*sources, f"{base}/table", f"{base}/checkpoint", AVAILABLE_NOW)
+    live_streams.await_all(spark, [query])
+    return wet.read_wet_congestion(spark, f"{base}/table")
+
+
 # -- single operators ---------------------------------------------------------------------------
 # Each building block of the jobs above, runnable on its own over the landed tables.
 

@@ -10,12 +10,14 @@ text with free formatting have none.
 from __future__ import annotations
 
 from streetlens.operators.analytics import ANALYTICS_SQL
+from streetlens.operators.city import CITY_SQL
 from streetlens.operators.detections import DETECTION_CLASS_TOTALS_SQL, DETECTION_COUNTS_SQL
 from streetlens.operators.enrich import TRAFFIC_ENRICH_SQL, WEATHER_ENRICH_SQL
 from streetlens.operators.quality import QUALITY_SQL
 from streetlens.operators.rollups import DAILY_TRAFFIC_ROLLUP_SQL, DAILY_WEATHER_ROLLUP_SQL
 from streetlens.operators.serving import SERVING_SQL
 from streetlens.plans.daily import DAILY_SQL
+from streetlens.plans.restore import SERVING_RESTORE_SQL
 from streetlens.sources.frames import FRAME_SCAN_SQL, LATEST_FRAMES_SQL
 from streetlens.sources.messages import (
     DECODED_TRAFFIC_SQL,
@@ -26,6 +28,7 @@ from streetlens.sources.messages import (
 from streetlens.sources.responses import RESPONSE_QUARANTINE_SQL, WEATHER_FLATTEN_SQL
 from streetlens.streaming.live import TRAFFIC_STREAM_SQL, WEATHER_STREAM_SQL
 from streetlens.streaming.monitors import MONITORS_SQL
+from streetlens.streaming.wet import WET_CONGESTION_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "traffic_enrich": TRAFFIC_ENRICH_SQL,
@@ -46,8 +49,11 @@ ORACLE_SQL: dict[str, str] = {
     "traffic_stream": TRAFFIC_STREAM_SQL,
     "stream_restart": TRAFFIC_STREAM_SQL,
     "weather_stream": WEATHER_STREAM_SQL,
+    "serving_restore": SERVING_RESTORE_SQL,
+    "wet_congestion_stream": WET_CONGESTION_SQL,
     **SERVING_SQL,
     **ANALYTICS_SQL,
+    **CITY_SQL,
     **QUALITY_SQL,
     **MONITORS_SQL,
     **DAILY_SQL,

@@ -85,18 +85,28 @@ def _range_filter(first: dt.date, last: dt.date):
     return (t >= wall_time_literal(start)) & (t < wall_time_literal(end))
 
 
-def traffic_archive_rows(messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Decoded, enriched traffic observations timed within the dates, or at any time; null streets kept."""
+def traffic_archive_rows(
+    messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Decoded, enriched traffic observations timed within the dates, or at any time; null streets kept.
+
+    ``keep`` names further message columns to carry along.
+    """
     timed = _range_filter(first, last or first) if first else F.col("execution_time").isNotNull()
     decoded = decode_traffic(messages).where(F.col("is_object") & timed)
-    return traffic_features(decoded).select(TRAFFIC_ARCHIVE_COLUMNS)
+    return traffic_features(decoded).select(*TRAFFIC_ARCHIVE_COLUMNS, *(keep or []))
 
 
-def weather_archive_rows(messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Decoded weather observations in Celsius with comfort features, timed within the dates, or at any time."""
+def weather_archive_rows(
+    messages: DataFrame, first: dt.date | None = None, last: dt.date | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Decoded weather observations in Celsius with comfort features, timed within the dates, or at any time.
+
+    ``keep`` names further message columns to carry along.
+    """
     timed = _range_filter(first, last or first) if first else F.col("execution_time").isNotNull()
     decoded = decode_weather(messages).where(F.col("is_object") & timed)
-    return weather_features(decoded).select(WEATHER_ARCHIVE_COLUMNS)
+    return weather_features(decoded).select(*WEATHER_ARCHIVE_COLUMNS, *(keep or []))
 
 
 def archive_traffic(spark: SparkSession, messages: DataFrame, archive: str, run_date: dt.date) -> DataFrame:

@@ -78,10 +78,19 @@ def _latest(rows: DataFrame, keys: list[str], order: str | None) -> DataFrame:
 def read_live_table(spark: SparkSession, table: str, keys: list[str], order: str | None) -> DataFrame:
     """The current contents of a live table: one row per key, the latest write winning."""
     through = folded_through(spark, table)
-    if through < 0:
+    snapshots = snapshot_folders(spark, table)
+    if not snapshots:
         return _latest(spark.read.parquet(table), keys, order)
     later = [b for b in _numbers(names_in(spark, table), f"{BATCH_COLUMN}=") if b > through]
-    return _latest(_stored_rows(spark, table, list(snapshot_folders(spark, table).values()), later), keys, order)
+    return _latest(_stored_rows(spark, table, list(snapshots.values()), later), keys, order)
+
+
+def restore_live_table(rows: DataFrame, table: str, time: str = "execution_time") -> None:
+    """Start a lost live table again from ``rows``, one per key, as snapshots older than any micro-batch."""
+    target = f"{_snapshots(table)}/through=-1"
+    dated = rows.select("*", F.to_date(time).alias(DATE_COLUMN))
+    dated.hint("rebalance", DATE_COLUMN).write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(target)
+    put_marker(rows.sparkSession, f"{_snapshots(table)}/ready--1")
 
 
 def _digest(rows: DataFrame) -> dict:

@@ -38,7 +38,7 @@ def _lag_seconds():
     return seconds_between("execution_time", "broker_time")
 
 
-def _admitted(enriched: DataFrame, max_lateness_seconds: int) -> DataFrame:
+def admitted(enriched: DataFrame, max_lateness_seconds: int) -> DataFrame:
     """Rows delivered at most ``max_lateness_seconds`` after their observation time (future ones too)."""
     return enriched.where(_lag_seconds() <= max_lateness_seconds)
 
@@ -93,7 +93,7 @@ def weather_partials() -> list:
 
 def windowed_partials(enriched: DataFrame, minutes: int, partials: list, max_lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
     """Admitted rows aggregated per street and window; partials of several parts of a topic combine."""
-    rows = _admitted(enriched, max_lateness_seconds).withColumn("window_start", _window_start("execution_time", minutes))
+    rows = admitted(enriched, max_lateness_seconds).withColumn("window_start", _window_start("execution_time", minutes))
     return rows.groupBy("street", "window_start").agg(*partials)
 
 
