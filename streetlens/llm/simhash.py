@@ -7,8 +7,9 @@ a few bits at most, and a group holds all that links reach.
 Links are searched in shards.  A vantage-point tree, fitted to a bounded sample,
 parts fingerprints by their distance to its points; by the triangle inequality only
 those near a boundary go to both sides.  Leaves are split further by blocks of
-bits: fingerprints within ``distance`` bits agree in one of ``distance + 1`` blocks,
-so a shard is a leaf, a block and its value.  Distances of unrelated fingerprints all
+bits: of ``distance + k`` blocks, fingerprints within ``distance`` bits agree in ``k``, so
+a shard is a leaf, a choice of ``k`` blocks and their value.  The more fingerprints there are,
+the more blocks make up a value, so that shards don't grow with the corpus.  Distances of unrelated fingerprints all
 lie close to 32, so the tree alone would copy most fingerprints to both sides at every
 level; the blocks are what keeps shards small as the corpus grows.
 
@@ -23,6 +24,7 @@ name it; repeated rows each get their own result; further columns are passed ove
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,7 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 TREE_LEVELS = 3
 TREE_SAMPLE = 4096
+SHARD_PRINTS = 1000  # expected in a shard at most
 SEED = 42
 _CHUNK = 1 << 18
 
@@ -117,18 +120,30 @@ def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[np.uint6
                 prints = prints[~near]
 
 
-def near_links(prints: DataFrame, distance: int = DISTANCE, levels: int = TREE_LEVELS) -> DataFrame:
+def shard_masks(count: int, distance: int, shard_prints: float = SHARD_PRINTS) -> list[np.uint64]:
+    """Choices of bits such that fingerprints within ``distance`` bits agree in all bits of one of them.
+
+    As few as leave ``shard_prints`` of ``count`` evenly spread fingerprints under one value.
+    """
+    chosen = 1
+    while count > shard_prints * 2 ** (64 * chosen // (distance + chosen)) and distance + chosen < 64:
+        chosen += 1
+    cuts = np.linspace(0, 64, distance + chosen + 1).round().astype(int).tolist()
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [np.uint64(sum(some)) for some in combinations(blocks, chosen)]
+
+
+def near_links(prints: DataFrame, distance: int = DISTANCE, levels: int = TREE_LEVELS, shard_prints: float = SHARD_PRINTS) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct fingerprints (column ``print``) within ``distance`` bits of each other."""
     sample = prints.select("print").orderBy(F.xxhash64("print"), "print").limit(TREE_SAMPLE).collect()
     tree = fit_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), levels)
-    cuts = np.linspace(0, 64, distance + 2).round().astype(int)
-    blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(cuts, cuts[1:])]
+    masks = shard_masks(prints.count(), distance, shard_prints)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for leaf, found in leaves(tree, batch.column(0).to_numpy().view(np.uint64), distance):
-                for n, (shift, mask) in enumerate(blocks):
-                    rows = [np.full(len(found), leaf * len(blocks) + n), ((found >> shift) & mask).view(np.int64), found.view(np.int64)]
+                for n, mask in enumerate(masks):
+                    rows = [np.full(len(found), leaf * len(masks) + n), (found & mask).view(np.int64), found.view(np.int64)]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, rows)], ["part", "value", "print"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

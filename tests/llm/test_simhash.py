@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from streetlens.llm.components import components
-from streetlens.llm.simhash import fingerprint, fit_tree, leaves, near_duplicates, near_links, one_per_group
+from streetlens.llm.simhash import fingerprint, fit_tree, leaves, near_duplicates, near_links, one_per_group, shard_masks
 from tests.llm.samples import documents, odd_documents
 
 
@@ -69,9 +69,21 @@ def test_close_fingerprints_share_a_leaf():
             assert any(int(a) in x and int(b) in x for x in found)
 
 
-def test_links_join_all_close_fingerprints(spark):
+@pytest.mark.parametrize(("count", "choices"), [(0, 5), (10**6, 5), (10**8, 15), (10**10, 35)])
+def test_shards_do_not_grow_with_the_corpus(count, choices):
+    masks = shard_masks(count, 4)
+    assert len(masks) == choices
+    assert all(count / 2 ** int(m).bit_count() <= 2000 for m in masks)
+    prints = clustered(5, 300)
+    for a in prints:
+        for b in prints[np.bitwise_count(prints ^ a) <= 4]:
+            assert any(a & m == b & m for m in masks)
+
+
+@pytest.mark.parametrize("shard_prints", [1000, 0.001, 0.00001])
+def test_links_join_all_close_fingerprints(spark, shard_prints):
     prints = clustered(2, 500).view(np.int64)
-    links = near_links(spark.createDataFrame([(int(p),) for p in prints], "print long"))
+    links = near_links(spark.createDataFrame([(int(p),) for p in prints], "print long"), shard_prints=shard_prints)
     found = {r.node: r.root for r in components(links).collect()}
     apart = lambda a, b: ((a ^ b) % 2**64).bit_count()
     expected = groups(prints.tolist(), lambda a, b: apart(a, b) <= 4)
