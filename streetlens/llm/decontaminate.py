@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -41,7 +42,7 @@ KEYS_PER_WALK = 6
 SAMPLED = 3
 STEPS = 40
 STRIDE = 4  # words between the starts of an item's keys
-ITEMS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 1_000_000  # of items searched in one pass; about 100 bytes each in every task
 # Han, kana, Thai, Lao, Burmese and Khmer, without their punctuation.
 _UNSPACED = (
     "\u3005-\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -52,7 +53,7 @@ _UNSPACED = (
 _CHARACTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
 _WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
-_WINDOWS = 1 << 15
+_WINDOWS = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,41 +63,52 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, word.findall(text)), np.uint64)
 
 
-def sampled_steps() -> list[list[np.ndarray]]:
-    """For each walk, the steps that make up each key; early keys suit short items and edits near the end."""
+@cache
+def walks() -> list[tuple[np.uint64, list[list[int]]]]:
+    """Each walk's factor and, for each of its keys, the steps sampled; early keys suit short items and edits near the end."""
     draw = np.random.default_rng(7)
     reach = np.linspace(10, STEPS, KEYS_PER_WALK).astype(int)
-    return [[np.sort(draw.choice(r, SAMPLED, replace=False)) for r in reach] for _ in range(WALKS)]
+    sampled = [[np.sort(draw.choice(r, SAMPLED, replace=False)).tolist() for r in reach] for _ in range(WALKS)]
+    return [(np.uint64(2 * int(np.random.default_rng(n).integers(1 << 62)) + 1), keys) for n, keys in enumerate(sampled)]
 
 
-def window_keys(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """For every key its number and the places it samples in each window.
+def window_keys(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For every key its value in each window, and the places that it samples there.
 
     ``codes`` must go on for ``STEPS`` words after the last start.
     """
-    for walk, keys in enumerate(sampled_steps()):
-        wanted = {int(s) for key in keys for s in key}
+    # Every place lies within the codes; "clip" merely spares numpy the check.
+    move = np.empty(len(starts), np.uint64)
+    for walk, (factor, keys) in enumerate(walks()):
         # One fresh random bit per word and step: the top bits of the word's code times an odd number.
-        moves = codes * np.uint64(2 * int(np.random.default_rng(walk).integers(1 << 62)) + 1)
-        at, places = starts.copy(), {}
+        moves, at, seen = codes * factor, starts.copy(), {}
+        wanted = {s for key in keys for s in key}
         for step in range(max(wanted) + 1):
             if step in wanted:
-                places[step] = at.copy()
-            at += ((moves.take(at) >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
-        yield from ((walk * KEYS_PER_WALK + n, [places[int(s)] for s in key]) for n, key in enumerate(keys))
-
-
-def key_value(number: int, codes: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+                seen[step] = codes.take(at, mode="clip"), at.copy()
+            moves.take(at, out=move, mode="clip")
+            move >>= np.uint64(63 - step)
+            move &= np.uint64(1)
+            at += move.view(np.int64)
+        for n, key in enumerate(keys):
+            words, places = zip(*(seen[s] for s in key), strict=True)
+            yield key_value(walk * KEYS_PER_WALK + n, words), places
+
+
+def key_value(number: int, words: Iterable[np.ndarray]) -> np.ndarray:
+    """The value of the key with this number, from the codes of its words."""
     value = np.uint64(number)
-    for place in places:
-        value = (value ^ codes.take(place)) * _ODD
+    for codes in words:
+        value = value ^ codes
+        value *= _ODD
         value ^= value >> np.uint64(29)
     return value
 
 
-def whole_keys(lengths: Iterable[int], starts: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Like ``window_keys``, for keys made of all words of an item of each length."""
-    yield from ((WALKS * KEYS_PER_WALK + n, [starts + k for k in range(n)]) for n in lengths)
+def whole_keys(lengths: Iterable[int], codes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Values of keys made of all words of an item of each length."""
+    for n in lengths:
+        yield key_value(WALKS * KEYS_PER_WALK + n, (codes[starts + k] for k in range(n)))
 
 
 def best_place(item: list[int], words: list[int]) -> tuple[int, int]:
@@ -160,14 +172,14 @@ def index_items(items: list[tuple[object, str | None]]) -> Index:
     values, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for n, (_, codes) in enumerate(coded):
         if len(codes) < LEAST_WORDS:
-            values += [key_value(number, codes, places) for number, places in whole_keys([len(codes)], np.zeros(1, np.int64))]
+            values += whole_keys([len(codes)], codes, np.zeros(1, np.int64))
             owners.append(np.array([n]))
             continue
         padded = np.concatenate([codes, np.zeros(STEPS, np.uint64)])
-        for number, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
+        for value, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
             # Keys that reach past the item or rest on one word twice say too little.
             told = (places[-1] < len(codes)) & np.all(np.diff(places, axis=0) > 0, axis=0)
-            values.append(np.unique(key_value(number, padded, places)[told]))
+            values.append(np.unique(value[told]))
             owners.append(np.full(len(values[-1]), n))
     values, owners = np.concatenate(values), np.concatenate(owners)
     order = np.argsort(values)
@@ -184,9 +196,8 @@ def candidates(index: Index, codes: np.ndarray) -> set[tuple[int, int]]:
     for at in range(0, len(codes), _WINDOWS):
         part = padded[at : at + _WINDOWS + STEPS]
         starts = np.arange(len(part) - STEPS)
-        for number, places in chain(window_keys(part, starts), whole_keys(index.short, starts)):
-            value = key_value(number, part, places)
-            hit = np.flatnonzero(index.first_bits[value >> np.uint64(44)])
+        for value in chain((v for v, _ in window_keys(part, starts)), whole_keys(index.short, part, starts)):
+            hit = np.flatnonzero(index.first_bits.take((value >> np.uint64(44)).view(np.int64), mode="clip"))
             low, high = (np.searchsorted(index.values, value[hit], side) for side in ("left", "right"))
             for k in np.flatnonzero(high > low):
                 found.update((at + int(hit[k]), int(n)) for n in index.owners[low[k] : high[k]])
@@ -223,20 +234,33 @@ def _search(docs: DataFrame, items: list[tuple[object, str | None]], item_type:
     return docs.select(doc_id, text).mapInArrow(run, f"`{doc_id}` {id_type}, item_id {item_type}, item_words long, edits long, end_word long")
 
 
+def item_blocks(items: Iterable[tuple[object, str | None]], most_words: int) -> Iterator[list[tuple[object, str | None]]]:
+    """Items that have words, in blocks of at most ``most_words`` words; a longer item is a block of its own."""
+    block, held = [], 0
+    for item, text in items:
+        words = len(word_codes(text))
+        if block and held + words > most_words:
+            yield block
+            block, held = [], 0
+        if words:
+            block.append((item, text))
+            held += words
+    if block:
+        yield block
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and item that it holds within ``MOST_EDITS``, short items without edits: word edits, and the word where the best match ends.
 
     Item ids are whole numbers or text.  Items are sent to all tasks in blocks of
-    ``ITEMS_AT_ONCE`` at most; each block is one more pass over the documents.
+    ``WORDS_AT_ONCE`` words at most; each block is one more pass over the documents.
     """
     rows = benchmark.select(F.col(item_id), F.col(item_text))
     item_type = "string" if rows.dtypes[0][1] == "string" else "long"
     found = docs.sparkSession.createDataFrame([], f"`{doc_id}` {docs.schema[doc_id].dataType.simpleString()}, item_id {item_type}, item_words long, edits long, end_word long")
-    passes = -(-rows.count() // ITEMS_AT_ONCE)
-    for n in range(passes):
-        block = rows.orderBy(item_id, item_text).offset(n * ITEMS_AT_ONCE).limit(ITEMS_AT_ONCE).collect()
-        part = _search(docs, [tuple(r) for r in block], item_type, doc_id, text)
-        found = part if passes == 1 else found.union(part)
+    for n, block in enumerate(item_blocks(rows.orderBy(item_id, item_text).toLocalIterator(), WORDS_AT_ONCE)):
+        part = _search(docs, block, item_type, doc_id, text)
+        found = found.union(part) if n else part
     return found
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from streetlens.llm import decontaminate
-from streetlens.llm.decontaminate import best_near, best_place, candidates, drop_leaks, index_items, leaked_items, word_codes
+from streetlens.llm.decontaminate import best_near, best_place, candidates, drop_leaks, index_items, item_blocks, leaked_items, word_codes
 from tests.llm.samples import documents, odd_documents
 
 
@@ -85,7 +85,7 @@ def test_short_items_are_found_as_they_stand(spark):
 def test_blocks_of_items(spark, monkeypatch):
     items = [(f"i{n}", " ".join(f"w{n}x{k}" for k in range(20))) for n in range(5)]
     docs, benchmark = documents(spark, [t for _, t in items]), spark.createDataFrame(items, "item_id string, text string")
-    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 2)
+    monkeypatch.setattr(decontaminate, "WORDS_AT_ONCE", 40)
     assert {(r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()} == {(n + 1, f"i{n}") for n in range(5)}
 
 
@@ -100,3 +100,9 @@ def test_documents_are_not_dropped_for_a_word(spark):
     benchmark = spark.createDataFrame([(1, "Yes."), (2, "Paris"), (3, "what is the capital of France")], "item_id long, text string")
     docs = documents(spark, ["yes we saw Paris", "so what is the capital of France", "no"])
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {1, 3}
+
+
+def test_blocks_hold_all_items_with_words():
+    items = [(1, "a b"), (2, None), (3, "c"), (4, "d e f g"), (5, ""), (6, "h"), (7, "i j")]
+    assert list(item_blocks(items, 3)) == [[(1, "a b"), (3, "c")], [(4, "d e f g")], [(6, "h"), (7, "i j")]]
+    assert list(item_blocks([], 3)) == [] == list(item_blocks([(1, None)], 3))
