@@ -23,9 +23,10 @@ repeated rows each get their own result; further columns are passed over.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +55,7 @@ _CHARACTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
 _WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _WINDOWS = 1 << 14
+_MEETING_STEPS = (0, 2, 6, 14)  # after which windows that have met go on as one
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,27 +74,52 @@ def walks() -> list[tuple[np.uint64, list[list[int]]]]:
     return [(np.uint64(2 * int(np.random.default_rng(n).integers(1 << 62)) + 1), keys) for n, keys in enumerate(sampled)]
 
 
-def window_keys(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For every key its value in each window, and the places that it samples there.
+class Sample(NamedTuple):
+    """Where every window stands at one step: windows that have met share a place from then on."""
 
-    ``codes`` must go on for ``STEPS`` words after the last start.
+    places: np.ndarray
+    shared: np.ndarray | None  # the entry of ``places`` for each window; by default its own
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """A value per place, for each window."""
+        return values if self.shared is None else values.take(self.shared, mode="clip")
+
+    def of(self, windows: np.ndarray) -> np.ndarray:
+        return self.places[windows if self.shared is None else self.shared[windows]]
+
+
+def _walk(moves: np.ndarray, starts: np.ndarray, wanted: set[int]) -> dict[int, Sample]:
+    """The places at the wanted steps.  ``moves`` has a random bit per word for each step; ``starts`` rise."""
+    at, shared, seen = starts, None, {}
+    for step in range(max(wanted) + 1):
+        if step in wanted:
+            seen[step] = Sample(at, shared)
+        # Every place lies within the codes; "clip" merely spares numpy the check.
+        move = moves.take(at, mode="clip")
+        move >>= np.uint64(63 - step)
+        move &= np.uint64(1)
+        at = at + move.view(np.int64)
+        if step in _MEETING_STEPS and len(at):
+            first = np.concatenate([[True], at[1:] != at[:-1]])
+            entry = np.cumsum(first) - 1
+            at, shared = at[first], entry if shared is None else entry.take(shared, mode="clip")
+    return seen
+
+
+def window_keys(codes: np.ndarray, starts: np.ndarray, known: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For every key the windows that have it, its value in each, and the places that it samples there.
+
+    ``codes`` must go on for ``STEPS`` words after the last start.  ``known`` marks the
+    words that matter: windows where a key samples any other are passed over.
     """
-    # Every place lies within the codes; "clip" merely spares numpy the check.
-    move = np.empty(len(starts), np.uint64)
     for walk, (factor, keys) in enumerate(walks()):
         # One fresh random bit per word and step: the top bits of the word's code times an odd number.
-        moves, at, seen = codes * factor, starts.copy(), {}
-        wanted = {s for key in keys for s in key}
-        for step in range(max(wanted) + 1):
-            if step in wanted:
-                seen[step] = codes.take(at, mode="clip"), at.copy()
-            moves.take(at, out=move, mode="clip")
-            move >>= np.uint64(63 - step)
-            move &= np.uint64(1)
-            at += move.view(np.int64)
+        seen = _walk(codes * factor, starts, {s for key in keys for s in key})
+        told = {} if known is None else {step: sample.spread(known[sample.places]) for step, sample in seen.items()}
         for n, key in enumerate(keys):
-            words, places = zip(*(seen[s] for s in key), strict=True)
-            yield key_value(walk * KEYS_PER_WALK + n, words), places
+            windows = np.arange(len(starts)) if known is None else np.flatnonzero(np.logical_and.reduce([told[s] for s in key]))
+            places = [seen[s].of(windows) for s in key]
+            yield windows, key_value(walk * KEYS_PER_WALK + n, (codes[p] for p in places)), places
 
 
 def key_value(number: int, words: Iterable[np.ndarray]) -> np.ndarray:
@@ -155,7 +182,7 @@ def best_near(item: list[int], words: np.ndarray, starts: list[int]) -> tuple[in
 
 
 class Index(NamedTuple):
-    """Items by their keys: sorted key values with the item of each, and a bit map of what the values begin with.
+    """Items by their keys: sorted key values with the item of each, and bit maps of what the values and the items' words begin with.
 
     ``short`` has the lengths of the items that are found by all their words.
     """
@@ -164,6 +191,7 @@ class Index(NamedTuple):
     values: np.ndarray
     owners: np.ndarray
     first_bits: np.ndarray
+    word_bits: np.ndarray
     short: list[int]
 
 
@@ -176,32 +204,38 @@ def index_items(items: list[tuple[object, str | None]]) -> Index:
             owners.append(np.array([n]))
             continue
         padded = np.concatenate([codes, np.zeros(STEPS, np.uint64)])
-        for value, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
+        for _, value, places in window_keys(padded, np.arange(0, len(codes), STRIDE)):
             # Keys that reach past the item or rest on one word twice say too little.
             told = (places[-1] < len(codes)) & np.all(np.diff(places, axis=0) > 0, axis=0)
             values.append(np.unique(value[told]))
             owners.append(np.full(len(values[-1]), n))
     values, owners = np.concatenate(values), np.concatenate(owners)
     order = np.argsort(values)
-    first_bits = np.zeros(1 << 20, bool)
+    first_bits, word_bits = np.zeros(1 << 20, bool), np.zeros(1 << 22, bool)
     first_bits[values >> np.uint64(44)] = True
+    for _, codes in coded:
+        word_bits[codes >> np.uint64(42)] = True
     short = sorted({len(c) for _, c in coded if len(c) < LEAST_WORDS})
-    return Index([(i, c.tolist()) for i, c in coded], values[order], owners[order], first_bits, short)
+    return Index([(i, c.tolist()) for i, c in coded], values[order], owners[order], first_bits, word_bits, short)
 
 
-def candidates(index: Index, codes: np.ndarray) -> set[tuple[int, int]]:
-    """(window start, item) wherever a window and an item share a key."""
+def candidates(index: Index, codes: np.ndarray) -> list[tuple[int, int]]:
+    """(window start, item) wherever a window and an item share a key, in order."""
     padded = np.concatenate([codes, np.zeros(STEPS, np.uint64)])
-    found = set()
+    known = index.word_bits[padded >> np.uint64(42)]
+    found = [np.empty(0, np.int64)]
     for at in range(0, len(codes), _WINDOWS):
         part = padded[at : at + _WINDOWS + STEPS]
         starts = np.arange(len(part) - STEPS)
-        for value in chain((v for v, _ in window_keys(part, starts)), whole_keys(index.short, part, starts)):
+        sampled = ((windows, value) for windows, value, _ in window_keys(part, starts, known[at : at + len(part)]))
+        for windows, value in chain(sampled, ((starts, v) for v in whole_keys(index.short, part, starts))):
             hit = np.flatnonzero(index.first_bits.take((value >> np.uint64(44)).view(np.int64), mode="clip"))
             low, high = (np.searchsorted(index.values, value[hit], side) for side in ("left", "right"))
-            for k in np.flatnonzero(high > low):
-                found.update((at + int(hit[k]), int(n)) for n in index.owners[low[k] : high[k]])
-    return found
+            each = high - low
+            owners = index.owners[np.repeat(high - np.cumsum(each), each) + np.arange(each.sum())]
+            found.append((at + np.repeat(windows[hit], each)) * len(index.items) + owners)
+    starts, items = np.divmod(np.unique(np.concatenate(found)), max(1, len(index.items)))
+    return list(zip(starts.tolist(), items.tolist(), strict=True))
 
 
 def _search(docs: DataFrame, items: list[tuple[object, str | None]], item_type: str, doc_id: str, text: str) -> DataFrame:
@@ -210,12 +244,12 @@ def _search(docs: DataFrame, items: list[tuple[object, str | None]], item_type:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [word_codes(t) for t in batch.column(1).to_pylist()]
-            first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+            ends = list(accumulate(len(t) + 1 for t in texts))
             codes = np.concatenate([x for t in texts for x in (t, [np.uint64(1)])])  # a word of no document parts them
             starts: dict[tuple[int, int], list[int]] = {}
-            for start, n in sorted(candidates(index, codes)):
-                doc = int(np.searchsorted(first, start, "right")) - 1
-                starts.setdefault((doc, n), []).append(start - int(first[doc]))
+            for start, n in candidates(index, codes):
+                doc = bisect_right(ends, start)
+                starts.setdefault((doc, n), []).append(start - (ends[doc - 1] if doc else 0))
             rows = []
             for (doc, n), near in sorted(starts.items()):
                 item, words = index.items[n]
