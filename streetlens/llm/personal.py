@@ -94,6 +94,10 @@ _PROSE = frozenset(
     published read register reach see shop site sign sold stay support that the them there this today up us visit was web website work
     working works you""".split()
 )
+# Those of them that also name mailboxes.
+_MAILBOXES = frozenset("book contact details email find information join learn mail me official online order register shop support us web work".split())
+_CUE = re.compile(r"\b(?:e-?mails?|mail(?:ed|ing|s)?|write|wrote|ask|contact|reach|address|send|sent|cc|reply|message)\b", re.I)
+_CUE_WITHIN = 40  # characters before the address
 _INVISIBLE = r"\u00ad\u200b-\u200d\u2060\ufeff"
 _OTHER_DIGITS = (0x0660, 0x06F0, 0x0966)  # zero in Arabic, Persian and Devanagari
 _FOREIGN = re.compile(f"[{_INVISIBLE}\uff01-\uff5e{''.join(f'{chr(z)}-{chr(z + 9)}' for z in _OTHER_DIGITS)}{''.join(_LOOKALIKES)}]")
@@ -155,12 +159,24 @@ def normalise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]], Ca
     return new, back, changed
 
 
-def _reads_as_prose(written: str, address: str) -> bool:
-    """Whether an address with blanks is rather a sentence with "at" or "dot"; brackets around a sign show that it is none."""
+def _reads_as_prose(text: str, start: int, end: int, address: str) -> bool:
+    """Whether an address with blanks is rather a sentence with "at" or "dot"; brackets around a sign show that it is none.
+
+    Who spells out the dot means an address, unless a word like "looked" comes before
+    "at".  With a plain dot, "lunch at noodle.bar" looks like one too, so a word such as
+    "mail" or "ask" must stand shortly before.
+    """
+    written = text[start:end]
     if not re.search(r"\s", written) or re.search(r"[\[({<]", written):
         return False
+    if address.rpartition(".")[2].lower() not in TOP_LEVEL:
+        return True
+    if "@" in written:
+        return False
     before = address.partition("@")[0].lower()
-    return address.rpartition(".")[2].lower() not in TOP_LEVEL or ("@" not in written and before in _PROSE)
+    if re.search(r"\sdot\s", written, re.I):
+        return before in _PROSE - _MAILBOXES
+    return before in _PROSE or not _CUE.search(text, max(0, start - _CUE_WITHIN), start)
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -174,7 +190,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         if word_before or new[end : end + 1].isalnum() or not changed(start, end):
             continue
         a, b = back(start, end)
-        if kind == 0 and _reads_as_prose(text[a:b], new[start:end]):
+        if kind == 0 and _reads_as_prose(text, a, b, new[start:end]):
             continue
         if not any(k == kind and s <= a and b <= e for s, k, e in plain):
             spans.append((a, kind, b))

@@ -102,7 +102,14 @@ def test_addresses_under_any_domain(hidden):
     assert [text[a:b] for a, _, b in disguised_spans(text, [])] == [hidden]
 
 
-@pytest.mark.parametrize("text", ["read more at example.com today", "visit us at example.com", "we looked at red dot in the sky", "meet jan at noon.Then go"])
+# Invented addresses of roles.
+@pytest.mark.parametrize("name", ["support", "contact", "me", "sales"])
+def test_role_addresses_with_a_spelled_dot(name):
+    text = f"questions go to {name} at example dot com, please"
+    assert [text[a:b] for a, _, b in disguised_spans(text, [])] == [f"{name} at example dot com"]
+
+
+@pytest.mark.parametrize("text", ["lunch at noodle.bar", "prices at amazon.com", "staff at target.com", "read more at example.com today", "visit us at example.com", "we looked at red dot in the sky", "meet jan at noon.Then go"])
 def test_sites_in_prose_are_no_addresses(text):
     assert disguised_spans(text, plain_spans(text)) == []
 
