@@ -6,7 +6,8 @@ common disguises (look-alike characters, invisible characters, spelled digits,
 normalised text, and every hit is mapped back to the characters it came from.
 
 Results for odd input: a null or empty text has no spans; repeated rows each get
-their own result; columns other than the two named ones are passed over.
+their own result; an empty table gives an empty one; columns other than the two named
+ones are passed over.
 """
 
 from __future__ import annotations

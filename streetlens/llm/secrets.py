@@ -8,8 +8,8 @@ only there does the expression itself run.  A rule without a mandatory trigram i
 run over every document.
 
 All of it is built-in column functions.  Results for odd input: null and empty
-texts have no spans; rows equal in id and text get one result; further columns are
-passed over.
+texts have no spans; rows equal in id and text get one result; an empty table
+gives an empty one; further columns are passed over.
 """
 
 from __future__ import annotations
