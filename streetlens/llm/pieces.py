@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding with the pieces as a table.
 
-Texts fall into units that no piece crosses, most of them words.  Every distinct unit
-is encoded once, as a lattice: its substrings are exploded, joined to the piece
-table, and grouped by unit into edges; folds over the edges pick the path.  For
+Texts fall into units that no piece crosses, most of them words.  Units are counted, and
+each frequent one is encoded once, as a lattice: its substrings are exploded, joined to the
+piece table, and grouped by unit into edges; folds over the edges pick the path.  For
 unigram models that is the Viterbi fold.  For byte-pair models the scores only rank
 merges, and the best sum of ranks is not what such a model encodes, so the fold
 carries out the merges on the same edges, best first.  One pass over the edges is enough
 if every piece can be built from better ones.  Merged ids equal the library's; of unigram
 paths whose scores differ by rounding only, the library may pick another.
 
-Texts are then put together from their units.  The ``COMMON_UNITS`` most frequent
-encodings go to every task; the rest are joined by unit and brought back per document.
+Texts are then put together from their units where they lie.  The frequent encodings, up to
+``COMMON_UNITS``, go to every task.  Nearly every text holds a rare unit too; bringing these
+together would shuffle all texts, so a rare unit is merged, or its lattice folded, where it occurs.
 Units over ``LONGEST_UNIT`` characters, such as encoded files, and units with a piece that
 needs a worse one, such as 16 blanks in a row, are encoded by the library itself where they
 occur.
@@ -28,24 +29,27 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from streetlens.llm.rows import let, row_key, stored
+from streetlens.llm.rows import let, stored
 
 BLANK = "▁"
-COMMON_UNITS = 200_000
+COMMON_UNITS = 100_000
 LONGEST_UNIT = 60
 _COUNTED_AT_ONCE = 50_000
 _SENT_AT_ONCE = 10_000
 _ROWS_AT_ONCE = 200
+_REMEMBERED = 50_000
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Finer units are fewer: the first pattern that no piece crosses is used.
 _UNITS = (f"{BLANK}*(?:[{_LATIN}]+|[^{BLANK}{_LATIN}]+)|{BLANK}+", f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -60,6 +64,30 @@ class Model(NamedTuple):
     unordered: list[str]  # pieces that can't be merged from better ones
 
 
+def _merge(unit: str, cost: dict[str, float]) -> list[str]:
+    """The pieces of a unit after all merges, best first, then from the left."""
+    parts, none = list(unit), float("inf")
+    joined = [cost.get(a + b, none) for a, b in pairwise(parts)]
+    while joined and (least := min(joined)) < none:
+        i = joined.index(least)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del joined[i]
+        if i:
+            joined[i - 1] = cost.get(parts[i - 1] + parts[i], none)
+        if i < len(joined):
+            joined[i] = cost.get(parts[i] + parts[i + 1], none)
+    return parts
+
+
+def _cheapest(unit: str, cost: dict[str, float], longest: int, unknown: float) -> list[str]:
+    """The pieces on the path with the least sum of costs, found as in ``_viterbi``."""
+    best = [(0.0, 0, 1)]  # the least sum up to a place, the length of its last piece, and the cuts as bits
+    for end in range(1, len(unit) + 1):
+        costs = ((start, cost.get(unit[start:end], unknown if start == end - 1 else None)) for start in range(max(0, end - longest), end))
+        best.append(min((best[start][0] + c, end - start, best[start][2] | 1 << end) for start, c in costs if c is not None))
+    return [unit[a:b] for a, b in pairwise(i for i in range(len(unit) + 1) if best[-1][2] >> i & 1)]
+
+
 def _unordered(cost: dict[str, float]) -> list[str]:
     """Pieces that merging in order of cost, each piece once, does not arrive at."""
 
@@ -154,14 +182,16 @@ def _viterbi(edges: Column, length: Column) -> Column:
 
 
 def encode_units(units: DataFrame, model: Model) -> DataFrame:
-    """``unit``, ``n`` and ``ids`` of distinct units."""
+    """``unit`` and ``ids`` of distinct units."""
     spark = units.sparkSession
     # The vocabulary bounds this table, whatever the corpus.
     table = F.broadcast(spark.createDataFrame([(p, i, -s) for p, i, s in model.pieces], "piece string, id int, cost double"))
     longest = max(len(p) for p, *_ in model.pieces)
     unknown = max(-s for *_, s in model.pieces) + 10
+    # Units are few bytes but many edges, so they are dealt to all cores before they grow.
+    units = units.repartition(spark.sparkContext.defaultParallelism, "unit")
     length = F.length("unit")
-    starts = units.select("unit", "n", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+    starts = units.select("unit", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(length, F.col("start") + longest))).alias("end"))
     found = spans.withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))).join(table, "piece", "left")
     # A character that is no piece has an edge too; its bytes stand for it.
@@ -171,63 +201,77 @@ def encode_units(units: DataFrame, model: Model) -> DataFrame:
         F.coalesce("cost", F.lit(unknown)).alias("cost"), "start", "end", "id",
         _bit(start).bitwiseOR(_bit(end)).alias("ends"), (_bit(end) - _bit(start + 1)).alias("inside"),
     )
-    # The rows of a unit are still where counting put them, so this grouping needs no shuffle.
-    lattice = found.groupBy("unit").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    # The rows of a unit are still together, so this grouping needs no shuffle.
+    lattice = found.groupBy("unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     cuts = (_merged if model.merges else _viterbi)(F.col("edges"), length)
     on_path = lambda cuts: F.filter("edges", lambda e: cuts.bitwiseAND(e.ends.bitwiseOR(e.inside)) == e.ends)
     path = F.sort_array(F.transform(let(cuts, on_path), lambda e: F.struct(e.start.alias("start"), e.id.alias("id"))))
     octets = lambda c: F.transform(F.sequence(F.lit(1), F.octet_length(c)), lambda i: F.conv(F.hex(F.substring(F.encode(c, "UTF-8"), i, F.lit(1))), 16, 10).cast("int") + model.first_byte)
     ids = F.transform(path, lambda e: F.when(e.id.isNull(), octets(F.substring("unit", e.start + 1, F.lit(1)))).otherwise(F.array(e.id)))
-    return lattice.select("unit", "n", F.flatten(ids).alias("ids"))
+    return lattice.select("unit", F.flatten(ids).alias("ids"))
+
 
+def _frequent(counted: DataFrame) -> DataFrame:
+    """The most frequent units, ``COMMON_UNITS`` at most; of units equally frequent all or none."""
+    # Few counts differ: n of them need a corpus of n * n / 2 units.
+    counts = counted.groupBy("n").agg(F.count("*").alias("units")).orderBy(F.desc("n")).toArrow()
+    fits = np.cumsum(counts["units"].to_numpy()) <= COMMON_UNITS
+    return counted.where(F.col("n") >= int(counts["n"].to_numpy()[fits].min())) if fits.any() else counted.limit(0)
 
-def encode(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+
+def encode(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``ids``, the pieces of the text."""
-    encoded = stored(encode_units(count_units(docs, model, text), model), "encoded_units", free_shuffles=True)
-    top = encoded.orderBy(F.desc("n"), "unit").limit(COMMON_UNITS).select("unit", "ids").toArrow()
+    top = encode_units(_frequent(stored(count_units(docs, model, text), "counted_units", free_shuffles=True)), model).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(dict(zip(top["unit"].to_pylist(), (np.array(x, np.int32).tobytes() for x in top["ids"].to_pylist()), strict=True)))
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
-        for batch in _in_parts(batches):
-            missing = [[u for u in {*_split(model, t)}.difference(known) if _in_lattice(model, u)] for t in batch.column(1).to_pylist()]
-            rows = np.repeat(np.arange(len(missing)), [len(m) for m in missing])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array([u for m in missing for u in m], pa.string())], ["key", "unit"])
-
-    keyed = docs.drop("ids").withColumn("_key", row_key(doc_id, text))
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    wanted = keyed.select("_key", text).mapInArrow(rare, f"key {key_type}, unit string")
-    # A document's rare units are no more than its words, so this group is bounded by the document.
-    extra = wanted.join(encoded, "unit").groupBy("key").agg(F.collect_list("unit").alias("_units"), F.collect_list("ids").alias("_unit_ids"))
-    joined = keyed.join(extra.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
-    columns = [c for c in joined.columns if c not in ("_units", "_unit_ids")]
+    docs = docs.drop("ids")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, library = common.value, SentencePieceProcessor(model_proto=model.proto)
         # After a line feed, which no piece holds, a unit gets no blank in front.
         skip = len(library.encode("\n"))
+        cost, number = {p: -s for p, _, s in model.pieces}, {p: i for p, i, _ in model.pieces}
+        longest, unknown = max(map(len, cost)), max(cost.values()) + 10
+        rare: dict[str, bytes] = {}
+
+        def fold(unit: str) -> bytes:
+            if not _in_lattice(model, unit):
+                ids = library.encode("\n" + unit.replace(BLANK, " "))[skip:]
+            else:
+                found = _merge(unit, cost) if model.merges else _cheapest(unit, cost, longest, unknown)
+                ids = [i for p in found for i in ([number[p]] if p in number else [model.first_byte + o for o in p.encode()])]
+            if len(rare) >= _REMEMBERED:
+                rare.clear()
+            rare[unit] = np.array(ids, np.int32).tobytes()
+            return rare[unit]
+
         for batch in _in_parts(batches):
-            found = []
-            for t, units, ids in zip(*(batch.column(c).to_pylist() for c in (text, "_units", "_unit_ids")), strict=True):
-                own = {u: np.array(i, np.int32).tobytes() for u, i in zip(units or (), ids or (), strict=True)}
-                long = lambda u: np.array(library.encode("\n" + u.replace(BLANK, " "))[skip:], np.int32).tobytes()
-                found.append(b"".join([known.get(u) or own.get(u) or long(u) for u in _split(model, t)]))
+            found = [b"".join([known.get(u) or rare.get(u) or fold(u) for u in _split(model, t)]) for t in batch.column(text).to_pylist()]
             sizes = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), ids], [*columns, "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    schema = T.StructType([*docs.drop("ids").schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return joined.mapInArrow(assemble, schema)
+    return docs.mapInArrow(assemble, T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, model: Model, into: str = "decoded") -> DataFrame:
     """Add the text that ``ids`` stand for."""
     table = {i: p.encode() for p, i, _ in model.pieces} | {model.first_byte + b: bytes([b]) for b in range(256)}
+    nothing = max(table) + 1  # stands for ids without a text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array([table.get(i, b"") for i in range(nothing + 1)], pa.binary())
         for batch in _in_parts(batches):
-            texts = [b"".join(table.get(i, b"") for i in ids or ()).decode(errors="replace").replace(BLANK, " ")[1:] for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
+            ids = batch.column("ids")
+            flat = pc.fill_null(ids.flatten(), nothing).to_numpy(zero_copy_only=False)
+            found = pieces.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)]).astype(np.int32)
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
+            try:
+                texts = joined.cast(pa.string())
+            except pa.ArrowInvalid:  # ids that cut a character
+                texts = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
+            texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, BLANK, " "), 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, into])
 
     kept = encoded.drop(into)
     return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(into, T.StringType())]))

@@ -46,3 +46,9 @@ def test_ids_equal_the_library(spark, sf0001, model_file, monkeypatch):
 
 def test_empty_table(spark, model_file):
     assert pieces.encode(documents(spark, ["a"]).limit(0), pieces.read_model(model_file)).count() == 0
+
+
+def test_texts_stay_where_they_are(spark, model_file, monkeypatch):
+    monkeypatch.setattr(pieces, "COMMON_UNITS", 3)
+    encoded = pieces.encode(documents(spark, TEXTS), pieces.read_model(model_file))
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
