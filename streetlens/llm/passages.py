@@ -42,7 +42,7 @@ from streetlens.llm.rows import stored
 LENGTH = 50
 ANCHOR_BYTES = 20
 PIECES_IN_TASK = 10_000  # of one anchor; beyond it, windows are spread by their own hash
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20  # below 2 MB, sorting needs a round less
 LAST = (1 << 63) - 1  # stands for a missing id
 _LONGEST_RUN = 4096
 _FACTOR = 0x9E3779B97F4A7C15
@@ -105,29 +105,42 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
 def repeated_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of a text in order, and where among them a new prefix of ``length`` symbols begins."""
     n = len(text)
-    # Prefix doubling from seven symbols on until the order covers ``length``; what follows them can't matter.
+    # Each round puts the ranks of as many stretches side by side as fit 63 bits, until the order covers
+    # ``length``; what follows can't matter.
     padded = np.concatenate([text, np.zeros(6, text.dtype)]).astype(np.int64)
     key, known = np.zeros(n, np.int64), 7
     for i in range(known):
         key = (key << 9) + padded[i:i + n]
+    bits = (n + 1).bit_length()
+    stretches = min(3, 63 // bits)
+    sure = 0  # symbols that all stretches but the last cover
     while True:
         suffixes = np.argsort(key)
+        ordered = key[suffixes]
         if known >= length:
             break
-        ordered = key[suffixes]
         rank = np.empty(n, np.int64)
-        rank[suffixes] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        ahead = np.zeros(n, np.int64)
-        ahead[: max(0, n - known)] = rank[known:] + 1
-        key = rank * (n + 1) + ahead
-        known *= 2
+        rank[suffixes] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        key = rank
+        for i in range(1, stretches):
+            ahead = np.zeros(n, np.int64)
+            ahead[: max(0, n - i * known)] = rank[i * known:]
+            key = (key << bits) + ahead
+        sure = (stretches - 1) * known
+        known *= stretches
 
     transform = text[suffixes - 1]
     extended = np.argsort(transform, kind="stable")  # the suffix that gives the i-th one when its preceding symbol is put before it
     symbols = transform[extended]
     begins = np.concatenate([[True], symbols[1:] != symbols[:-1]])
+    depth = 1
+    if 1 < sure <= length:
+        # All stretches of the key but the last tell where shorter prefixes begin.
+        shorter = ordered >> bits
+        begins[1:] = shorter[1:] != shorter[:-1]
+        depth = sure
     joined = np.flatnonzero(~begins)
-    for _ in range(length - 1):
+    for _ in range(length - depth):
         interval = np.cumsum(begins, dtype=np.int32)
         parted = interval[extended[joined]] != interval[extended[joined - 1]]
         if not parted.any():

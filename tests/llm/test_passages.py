@@ -57,7 +57,7 @@ def test_empty_table(spark):
     assert passages.drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("length", [2, 5, 50])
+@pytest.mark.parametrize("length", [2, 5, 15, 50, 100])
 def test_intervals_hold_equal_prefixes(length):
     text = np.random.default_rng(length).integers(1, 4, 500).astype(np.int16)
     text[200:300] = text[:100]
@@ -67,3 +67,14 @@ def test_intervals_hold_equal_prefixes(length):
     assert prefixes == sorted(prefixes)
     inside = [n for n in range(1, len(text)) if suffixes[n] + length <= len(text) and suffixes[n - 1] + length <= len(text)]
     assert all(begins[n] == (prefixes[n] != prefixes[n - 1]) for n in inside)
+
+
+def test_extension_goes_on_where_sorting_ended(monkeypatch):
+    draw = np.random.default_rng(1)
+    passage = draw.integers(1, 200, 60)
+    # Common prefixes of every length up to 60, so that no depth is the last one early.
+    text = np.concatenate([np.append(passage[:n], draw.integers(1, 200, 3)) for n in range(1, 61)]).astype(np.int16)
+    sums, plain = [], np.cumsum
+    monkeypatch.setattr(np, "cumsum", lambda *a, **k: sums.append(1) or plain(*a, **k))
+    passages.repeated_groups(text, 50)
+    assert len(sums) < 15
