@@ -43,6 +43,7 @@ SHINGLES_IN_BLOCK = 500_000
 _ODD = 0x9E3779B97F4A7C15
 _REMEMBERED = 1_000_000
 _ROWS_AT_ONCE = 500
+_FILTER_BITS = 1 << 25
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -180,6 +181,20 @@ def spanning_links(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
                     lists = Lists(sets, np.flatnonzero(alive))
 
 
+def _may_visit(docs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Documents without most of those whose key has no visit, so that a join needn't shuffle their texts.
+
+    A bit for each hashed key goes to every task: 4 MB, however many keys there are.
+    """
+    # Bits are counted from 1.
+    bit = F.pmod(F.xxhash64("key"), F.lit(_FILTER_BITS)) + 1
+    bits = visits.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    octet = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_bucket")
+    return marked.where(F.getbit(octet, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _search(docs: DataFrame, visits: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between sets that meet, and rows without ``b`` for sets that a block's first one doesn't reach.
 
@@ -232,14 +247,15 @@ def _search(docs: DataFrame, visits: DataFrame) -> DataFrame:
         place = pa.array([met["place"][0].as_py()] * len(ends), pa.int64())
         return pa.record_batch([place, pa.array(np.concatenate([names[a], names[alone]])), ends], ["place", "a", "b"])
 
-    sent = docs.join(visits, "key").select("set", "text", "stops").mapInArrow(send, "place long, block long, first boolean, set long, shingles array<long>")
+    visits = stored(visits, "stops", free_shuffles=True)  # read by the filter and by the join
+    sent = _may_visit(docs, visits).join(visits, "key").select("set", "text", "stops").mapInArrow(send, "place long, block long, first boolean, set long, shingles array<long>")
     order = ("place", "block", F.desc("first"), "set")
     return sent.repartition("place", "block").sortWithinPartitions(*order).mapInArrow(search, "place long, a long, b long")
 
 
 def similar_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all similar sets."""
-    visits = stored(_places(sets), "meeting_places")
+    visits = stored(_places(sets), "meeting_places", free_shuffles=True)
     met = visits.groupBy("place").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.min("set").alias("first_set")).where("n > 1")
     blocks = F.ceil(F.col("total") / SHINGLES_IN_BLOCK)
     visits = stored(visits.join(met.select("place", "first_set", blocks.alias("blocks")), "place"), "visits")
@@ -252,7 +268,7 @@ def similar_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         dealt = rows.withColumn("first", everywhere & (F.col("blocks") > 1)).select("set", "place", "first", block.alias("block"))
         return dealt.groupBy("set").agg(F.collect_list(stop).alias("stops")).join(keys, "set")
 
-    found = stored(_search(docs, stops(visits, F.col("set") == F.col("first_set"))), "set_links")
+    found = stored(_search(docs, stops(visits, F.col("set") == F.col("first_set"))), "set_links", free_shuffles=True)
     left = found.where("b is null").select("place", F.col("a").alias("set")).distinct().withColumn("left", F.lit(True))
     links = found.where("b is not null").select("a", "b")
     if left.isEmpty():

@@ -69,5 +69,12 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert len(set(least.values())) < len(sets) - 40
 
 
+def test_only_texts_that_visit_are_sent(spark):
+    docs = documents(spark, [f"text {i}" for i in range(2000)]).selectExpr("struct(doc_id, n_chars) key", "text")
+    visits = docs.where("key.doc_id % 100 = 0").select("key")
+    sent = overlap._may_visit(docs, visits)
+    assert sent.columns == docs.columns and sent.join(visits, "key").count() == 20 and sent.count() < 30
+
+
 def test_empty_table(spark):
     assert similar_documents(documents(spark, ["a"]).limit(0)).count() == 0
