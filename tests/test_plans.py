@@ -13,6 +13,7 @@ from streetlens.plans import daily as plans
 from streetlens.sources.archive import read_archive
 from streetlens.sources.schemas import TRAFFIC_ARCHIVE_SCHEMA
 from streetlens.sources.tables import read_table
+from tests.detector_stub import byte_detector_factory
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|PythonUDF|FlatMapGroupsInPandas")
 
@@ -59,5 +60,5 @@ def test_no_python_outside_the_detector(spark, sf001, name):
     assert not PYTHON_NODES.search(_plan(getattr(jobs, name)(spark, sf001)))
 
 
-def test_detector_runs_in_arrow_batches(spark, sf001):
-    assert "MapInPandas" in _plan(jobs.frame_detect(spark, sf001))
+def test_detector_runs_in_arrow_batches(spark, sf001, scratch):
+    assert "MapInPandas" in _plan(jobs.frame_detect(spark, sf001, byte_detector_factory(scratch)))
