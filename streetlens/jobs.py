@@ -38,6 +38,7 @@ from streetlens.plans.parallel import run_together
 from streetlens.sources import frames as frame_sources
 from streetlens.sources.archive import day_filter, read_archive, write_archive
 from streetlens.sources.daily import create_daily_table
+from streetlens.sources.files import names_in
 from streetlens.sources.live import snapshot_folders
 from streetlens.sources.messages import decode_traffic, decode_weather, is_valid_observation, quarantine
 from streetlens.sources.responses import response_quarantine as response_quarantine_op
@@ -650,10 +651,12 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = {name: f"{p.base}/landing/{name}" for name in ("traffic_messages", "weather_messages")}
     for part in range(3):
         run_together(*(lambda n=n, f=f: _deliver(spark, data_dir, n, f, part, 3) for n, f in topics.items()))
+    # A micro-batch takes in about one delivery, so its files are read side by side.
+    files = {folder: sum(n.endswith(".parquet") for n in names_in(spark, folder)) for folder in topics.values()}
     for trigger, batches in ((None, 1), (AVAILABLE_NOW, None)):
         live_streams.run_live_streams(
             spark,
-            *(landed_stream_scan(spark, folder, max_files_per_trigger=1) for folder in topics.values()),
+            *(landed_stream_scan(spark, folder, max_files_per_trigger=-(-n // 3)) for folder, n in files.items()),
             p.traffic_live,
             p.weather_live,
             p.traffic_quarantine,

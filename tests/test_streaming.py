@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streetlens import jobs
 from streetlens.operators.enrich import live_traffic_rows, live_weather_rows, traffic_enrich, weather_enrich
 from streetlens.sources.live import read_live_table, upsert_batch
 from streetlens.sources.tables import read_table
@@ -88,6 +90,14 @@ def test_streams_resume_after_stop_and_equal_batch(spark, sf001, scratch):
     assert len(q_ids) == t.count() - traffic_enrich(t).count()
 
 
+def test_restart_takes_a_delivery_per_batch_however_many_files(spark, sf001, scratch):
+    for topic in ("traffic_messages", "weather_messages"):
+        read_table(spark, sf001, topic).repartition(4).write.parquet(f"{scratch}/{topic}.parquet")
+    live = jobs.stream_restart(spark, scratch)
+    assert_same_rows(rows_of(live), rows_of(jobs.traffic_stream(spark, sf001)), LIVE_KEY, rel=0, abs_=0)
+    assert len({re.search(r"batch_id=\d+", f)[0] for f in live.inputFiles()}) == 3
+
+
 def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     msgs = read_table(spark, sf001, "traffic_messages")
     rows = live_traffic_rows(msgs)
