@@ -257,21 +257,22 @@ def decode(encoded: DataFrame, model: Model, into: str = "decoded") -> DataFrame
     """Add the text that ``ids`` stand for."""
     table = {i: p.encode() for p, i, _ in model.pieces} | {model.first_byte + b: bytes([b]) for b in range(256)}
     nothing = max(table) + 1  # stands for ids without a text
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array([table.get(i, b"") for i in range(nothing + 1)], pa.binary())
-        for batch in _in_parts(batches):
-            ids = batch.column("ids")
-            flat = pc.fill_null(ids.flatten(), nothing).to_numpy(zero_copy_only=False)
-            found = pieces.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)]).astype(np.int32)
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
-            try:
-                texts = joined.cast(pa.string())
-            except pa.ArrowInvalid:  # ids that cut a character
-                texts = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
-            texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, BLANK, " "), 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, into])
-
-    kept = encoded.drop(into)
-    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(into, T.StringType())]))
+    pieces = pa.array([table.get(i, b"") for i in range(nothing + 1)], pa.binary())
+
+    def texts(ids: pa.Array) -> pa.Array:
+        flat = pc.fill_null(ids.flatten(), nothing).to_numpy(zero_copy_only=False)
+        found = pieces.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)]).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
+        try:
+            decoded = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that cut a character
+            decoded = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(pc.replace_substring(decoded, BLANK, " "), 1)
+
+    # Only the ids go to Python, not the texts and other columns beside them.
+    @F.arrow_udf("string")
+    def run(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([texts(ids.slice(at, _ROWS_AT_ONCE)) for at in range(0, max(len(ids), 1), _ROWS_AT_ONCE)])
+
+    return encoded.drop(into).withColumn(into, run("ids"))

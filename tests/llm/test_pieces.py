@@ -52,3 +52,12 @@ def test_texts_stay_where_they_are(spark, model_file, monkeypatch):
     monkeypatch.setattr(pieces, "COMMON_UNITS", 3)
     encoded = pieces.encode(documents(spark, TEXTS), pieces.read_model(model_file))
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_decodes_any_ids(spark, model_file):
+    model = pieces.read_model(model_file)
+    first = model.first_byte
+    # The first character is the blank that encoding puts in front.
+    odd = [(None,), ([],), ([first + 32, first + 0xC3, first + 0xA9],), ([first + 32, first + 0xC3],), ([first + 32, -1, None, 10**8, first + 65],)]
+    rows = pieces.decode(spark.createDataFrame(odd, "ids array<int>"), model).collect()
+    assert [r.decoded for r in rows] == ["", "", "é", "\ufffd", "A"]
