@@ -27,7 +27,6 @@ text get equal results; further columns are kept, except ``ids``.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -46,13 +45,13 @@ from streetlens.llm.rows import let, stored
 BLANK = "▁"
 COMMON_UNITS = 100_000
 LONGEST_UNIT = 60
-_COUNTED_AT_ONCE = 50_000
+_COUNTED_AT_ONCE = 200_000
 _SENT_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 500_000
 _ROWS_AT_ONCE = 200
-_REMEMBERED = 50_000
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Finer units are fewer: the first pattern that no piece crosses is used.
-_UNITS = (f"{BLANK}*(?:[{_LATIN}]+|[^{BLANK}{_LATIN}]+)|{BLANK}+", f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+# The Latin letters, all of which take one or two bytes.
+_LATIN = np.array([re.match("[A-Za-zÀ-ÖØ-öø-ɏ]", chr(c)) is not None for c in range(0x800)])
+_NO_JOIN = np.iinfo(np.int64).max
 
 
 class Model(NamedTuple):
@@ -60,23 +59,87 @@ class Model(NamedTuple):
     merges: bool  # a byte-pair model
     pieces: list[tuple[str, int, float]]
     first_byte: int  # the id of byte 0
-    units: str
+    letters: bool  # no piece holds both Latin letters and other signs, so units don't either
     unordered: list[str]  # pieces that can't be merged from better ones
 
 
-def _merge(unit: str, cost: dict[str, float]) -> list[str]:
-    """The pieces of a unit after all merges, best first, then from the left."""
-    parts, none = list(unit), float("inf")
-    joined = [cost.get(a + b, none) for a, b in pairwise(parts)]
-    while joined and (least := min(joined)) < none:
-        i = joined.index(least)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del joined[i]
-        if i:
-            joined[i - 1] = cost.get(parts[i - 1] + parts[i], none)
-        if i < len(joined):
-            joined[i] = cost.get(parts[i] + parts[i + 1], none)
-    return parts
+class _Joins(NamedTuple):
+    """What merging needs to know of the pieces.  Parts are numbered; 0 is any character that no piece holds."""
+
+    characters: np.ndarray  # the part that a character is, by code point
+    ids: np.ndarray  # the piece id of a part, or -1
+    first: np.ndarray  # where the pairs of a bucket begin
+    deepest: int  # the most pairs in a bucket
+    pairs: np.ndarray  # parts that make a piece side by side, as left << 32 | right, by bucket and value
+    made: np.ndarray  # the part that each pair makes
+    rank: np.ndarray  # of the part that each pair makes: the lower, the earlier it is merged
+
+
+def _bucket(pairs: np.ndarray) -> np.ndarray:
+    """Spreads pairs over 2 ** 18 buckets, as a binary search among all pairs takes longer than the merging."""
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+
+
+def _joins(pieces: list[tuple[str, int, float]]) -> _Joins:
+    ids, scores = {p: i for p, i, _ in pieces}, {p: s for p, _, s in pieces}
+    part = {p: n for n, p in enumerate(sorted({*ids, *"".join(ids)}), 1)}
+    characters = np.zeros(max(ord(p) for p in part if len(p) == 1) + 2, np.int64)
+    for p, n in part.items():
+        if len(p) == 1:
+            characters[ord(p)] = n
+    ranks = {s: r for r, s in enumerate(sorted(set(scores.values()), reverse=True))}
+    found = [(part[p[:i]] << 32 | part[p[i:]], part[p], ranks[scores[p]]) for p in ids for i in range(1, len(p)) if p[:i] in part and p[i:] in part]
+    pairs = np.array(found, np.int64).reshape(-1, 3)
+    bucket = _bucket(pairs[:, 0])
+    by_bucket = np.lexsort((pairs[:, 0], bucket))
+    first = np.searchsorted(bucket[by_bucket], np.arange(2**18))
+    pairs, made, rank = np.vstack([pairs[by_bucket], (_NO_JOIN, 0, 0)]).T.copy()
+    return _Joins(characters, np.array([-1, *(ids.get(p, -1) for p in part)], np.int32), first, np.bincount(bucket, minlength=1).max(), pairs, made, rank)
+
+
+def _merge(units: list[str], joins: _Joins, first_byte: int) -> pa.ListArray:
+    """The ids of each unit after all merges, best first, then from the left.
+
+    All units take a step at a time together.  A line feed, which no piece holds, parts them.
+    """
+    codes = np.frombuffer("\n".join([*units, ""]).encode("utf-32-le"), np.uint32)
+    starts = np.cumsum([0, *(len(u) + 1 for u in units)])
+    parts = joins.characters[np.minimum(codes, len(joins.characters) - 1)]
+    left, right = np.arange(len(parts)) - 1, np.arange(len(parts)) + 1
+    right[-1:] = 0
+    made = np.zeros_like(parts)
+
+    def order(at: np.ndarray) -> np.ndarray:
+        """When the parts at these places join their right neighbours; notes what they make."""
+        pair = parts[at] << 32 | parts[right[at]]
+        found = joins.first[_bucket(pair)]
+        for _ in range(1, joins.deepest):
+            found += joins.pairs[found] < pair
+        made[at] = joins.made[found]
+        return np.where(joins.pairs[found] == pair, joins.rank[found] << 32 | at, _NO_JOIN)
+
+    turn = order(np.arange(len(parts)))
+    kept = np.ones(len(parts), bool)
+    kept[starts[1:] - 1] = False
+    while len(units):
+        least = np.minimum.reduceat(turn, starts[:-1])
+        at = least[least < _NO_JOIN] & 0xFFFFFFFF
+        if not len(at):
+            break
+        gone = right[at]
+        parts[at], kept[gone], turn[gone] = made[at], False, _NO_JOIN
+        right[at] = right[gone]
+        left[right[at]] = at
+        turn[at], turn[left[at]] = order(at), order(left[at])
+
+    ids = joins.ids[parts]
+    # A character that is no piece is encoded as its bytes.
+    plain = kept & (ids < 0)
+    size = kept.astype(np.int64)
+    size[plain] += sum((codes[plain] >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+    ids = np.repeat(ids, size)
+    ids[np.repeat(plain, size)] = np.frombuffer(codes[plain].tobytes().decode("utf-32-le").encode(), np.uint8).astype(np.int32) + first_byte
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size))[starts].astype(np.int32)), pa.array(ids))
 
 
 def _cheapest(unit: str, cost: dict[str, float], longest: int, unknown: float) -> list[str]:
@@ -113,42 +176,77 @@ def read_model(path: str) -> Model:
     if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.add_dummy_prefix or first_byte < 0:
         raise ValueError("only models without normalisation, with a leading blank and with byte pieces are supported")
     pieces = [(p.piece, i, p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
-    units = next(u for u in _UNITS if all(re.fullmatch(u, p) for p, *_ in pieces))
+    # With letters apart, units are fewer.
+    whole = pa.array([p.replace(BLANK, " ") for p, *_ in pieces])
+    letters = next(x for x in (True, False) if len(_cut(whole, x)[0]) == len(pieces))
     merges = model.trainer_spec.model_type == 2
-    return Model(proto, merges, pieces, first_byte, units, _unordered({p: -s for p, _, s in pieces}) if merges else [])
+    return Model(proto, merges, pieces, first_byte, letters, _unordered({p: -s for p, _, s in pieces}) if merges else [])
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewer rows at a time, as a batch of texts takes many times its size once it is split into Python objects."""
+def _in_parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, as a batch of texts takes many times its size while it is split."""
     for batch in batches:
-        yield from (batch.slice(at, _ROWS_AT_ONCE) for at in range(0, batch.num_rows, _ROWS_AT_ONCE))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // _BYTES_AT_ONCE)) + 1
+        yield from (batch.slice(a, b - a) for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]) if a < b)
 
 
-def _split(model: Model, text: str | None) -> list[str]:
-    return re.findall(model.units, BLANK + text.replace(" ", BLANK)) if text else []
+def _cut(texts: pa.StringArray, letters: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """The units of all texts, and the place of each text's first one, with the end.
 
-
-def _in_lattice(model: Model, unit: str) -> bool:
-    return len(unit) <= LONGEST_UNIT and not any(p in unit for p in model.unordered)
+    A unit is a run of signs other than blanks, with the blanks before it; ``letters`` tells
+    Latin letters from other signs.
+    """
+    _, offsets, data = texts.buffers()
+    begins = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    octets = np.frombuffer(data or b"", np.uint8)[: begins[-1]]
+    kinds = np.where(np.arange(256) == ord(" "), 0, 1).astype(np.uint8)
+    if letters:
+        kinds[:128] += _LATIN[:128]
+    kind = kinds[octets]
+    if letters:
+        lead = np.flatnonzero((octets >= 0xC2) & (octets < 0xE0))
+        lead = lead[_LATIN[(octets[lead].astype(np.int32) & 0x1F) << 6 | octets[lead + 1] & 0x3F]]
+        kind[lead] = kind[lead + 1] = 2
+    first = np.zeros(len(octets) + 1, bool)
+    first[1:-1] = (kind[1:] != kind[:-1]) & (kind[:-1] != 0)
+    first[begins] = True  # also marks the end
+    places = np.flatnonzero(first).astype(np.int32)
+    return pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), data), np.searchsorted(places, begins)
+
+
+def _split(model: Model, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The units of the texts, with a blank in front of each text, as in ``_cut``."""
+    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.string()), ""), BLANK, " ")
+    return _cut(pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, ""), model.letters)
+
+
+def _in_lattice(model: Model, units: pa.StringArray) -> pa.BooleanArray:
+    """Which units, with blanks marked, the lattice encodes."""
+    fits = pc.less_equal(pc.utf8_length(units), LONGEST_UNIT)
+    for p in model.unordered:
+        fits = pc.and_not(fits, pc.match_substring(units, p))
+    return fits
 
 
 def count_units(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Distinct units that the lattice encodes, and how often each occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
+        seen: list[pa.RecordBatch] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            units = [u for u in seen if _in_lattice(model, u)]
-            for part in (units[at : at + _SENT_AT_ONCE] for at in range(0, len(units), _SENT_AT_ONCE)):
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([seen[u] for u in part], pa.int64())], ["unit", "n"])
+            if seen:
+                sums = pa.Table.from_batches(seen).group_by("unit", use_threads=False).aggregate([("n", "sum")])
+                yield from sums.rename_columns(["unit", "n"]).to_batches(_SENT_AT_ONCE)
             seen.clear()
 
-        for rows in _in_parts(batches):
-            for t in rows.column(0).to_pylist():
-                seen.update(_split(model, t))
-                if len(seen) > _COUNTED_AT_ONCE:
-                    yield from counted()
+        for rows in _in_parts(batches, text):
+            units, n = _split(model, rows.column(text))[0].value_counts().flatten()
+            units = pc.replace_substring(units, " ", BLANK)
+            seen.append(pa.RecordBatch.from_arrays([units, n], ["unit", "n"]).filter(_in_lattice(model, units)))
+            if sum(s.num_rows for s in seen) > _COUNTED_AT_ONCE:
+                yield from counted()
         yield from counted()
 
     return docs.select(text).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
@@ -222,32 +320,41 @@ def _frequent(counted: DataFrame) -> DataFrame:
 def encode(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``ids``, the pieces of the text."""
     top = encode_units(_frequent(stored(count_units(docs, model, text), "counted_units", free_shuffles=True)), model).toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(dict(zip(top["unit"].to_pylist(), (np.array(x, np.int32).tobytes() for x in top["ids"].to_pylist()), strict=True)))
+    common = docs.sparkSession.sparkContext.broadcast((
+        pc.replace_substring(top["unit"].combine_chunks().cast(pa.string()), BLANK, " "),
+        top["ids"].combine_chunks().cast(pa.list_(pa.int32())),
+        _joins(model.pieces) if model.merges else None,
+    ))
     docs = docs.drop("ids")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, library = common.value, SentencePieceProcessor(model_proto=model.proto)
+        (known, known_ids, joins), library = common.value, SentencePieceProcessor(model_proto=model.proto)
         # After a line feed, which no piece holds, a unit gets no blank in front.
         skip = len(library.encode("\n"))
-        cost, number = {p: -s for p, _, s in model.pieces}, {p: i for p, i, _ in model.pieces}
-        longest, unknown = max(map(len, cost)), max(cost.values()) + 10
-        rare: dict[str, bytes] = {}
-
-        def fold(unit: str) -> bytes:
-            if not _in_lattice(model, unit):
-                ids = library.encode("\n" + unit.replace(BLANK, " "))[skip:]
-            else:
-                found = _merge(unit, cost) if model.merges else _cheapest(unit, cost, longest, unknown)
-                ids = [i for p in found for i in ([number[p]] if p in number else [model.first_byte + o for o in p.encode()])]
-            if len(rare) >= _REMEMBERED:
-                rare.clear()
-            rare[unit] = np.array(ids, np.int32).tobytes()
-            return rare[unit]
-
-        for batch in _in_parts(batches):
-            found = [b"".join([known.get(u) or rare.get(u) or fold(u) for u in _split(model, t)]) for t in batch.column(text).to_pylist()]
-            sizes = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        if not joins:
+            cost, number = {p: -s for p, _, s in model.pieces}, {p: i for p, i, _ in model.pieces}
+            longest, unknown = max(map(len, cost)), max(cost.values()) + 10
+
+        def best(units: list[str]) -> pa.ListArray:
+            if joins:
+                return _merge(units, joins, model.first_byte)
+            paths = (_cheapest(u, cost, longest, unknown) for u in units)
+            ids = [[i for p in path for i in ([number[p]] if p in number else [model.first_byte + o for o in p.encode()])] for path in paths]
+            return pa.array(ids, pa.list_(pa.int32()))
+
+        for batch in _in_parts(batches, text):
+            units, first = _split(model, batch.column(text))
+            units = units.dictionary_encode()
+            place = pc.index_in(units.dictionary, known)
+            rare = pc.replace_substring(units.dictionary.filter(place.is_null()), " ", BLANK)
+            fits = _in_lattice(model, rare)
+            others = [library.encode("\n" + u.replace(BLANK, " "))[skip:] for u in rare.filter(pc.invert(fits)).to_pylist()]
+            found = pa.concat_arrays([known_ids, best(rare.filter(fits).to_pylist()), pa.array(others, pa.list_(pa.int32()))])
+            # The rare units follow the known ones: first those of the lattice, then the library's.
+            place, fits = pc.fill_null(place, -1).to_numpy().copy(), fits.to_numpy(zero_copy_only=False)
+            place[place < 0] = len(known) + np.argsort(np.argsort(~fits, kind="stable"))
+            ids = found.take(pa.array(place[units.indices.to_numpy()]))
+            ids = pa.ListArray.from_arrays(ids.offsets.take(pa.array(first)), ids.values)
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
     return docs.mapInArrow(assemble, T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
@@ -262,17 +369,21 @@ def decode(encoded: DataFrame, model: Model, into: str = "decoded") -> DataFrame
     def texts(ids: pa.Array) -> pa.Array:
         flat = pc.fill_null(ids.flatten(), nothing).to_numpy(zero_copy_only=False)
         found = pieces.take(pa.array(np.where((flat < 0) | (flat > nothing), nothing, flat)))
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)]).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)])
+        # The pieces lie side by side already, so texts only need their bounds.
+        _, offsets, data = found.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[ends]
+        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data])
         try:
             decoded = joined.cast(pa.string())
         except pa.ArrowInvalid:  # ids that cut a character
             decoded = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
         return pc.utf8_slice_codeunits(pc.replace_substring(decoded, BLANK, " "), 1)
 
-    # Only the ids go to Python, not the texts and other columns beside them.
+    # Only the ids go to Python, not the texts and other columns beside them.  Texts go back a few at a time.
     @F.arrow_udf("string")
-    def run(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([texts(ids.slice(at, _ROWS_AT_ONCE)) for at in range(0, max(len(ids), 1), _ROWS_AT_ONCE)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield from (texts(ids.slice(at, _ROWS_AT_ONCE)) for at in range(0, len(ids), _ROWS_AT_ONCE))
 
     return encoded.drop(into).withColumn(into, run("ids"))

@@ -1,4 +1,6 @@
 import os
+import random
+import sys
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -54,6 +56,25 @@ def test_texts_stay_where_they_are(spark, model_file, monkeypatch):
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rare_units_are_merged_together():
+    """A big corpus has millions of them, so the calls that each one takes decide how long encoding runs."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model = SentencePieceProcessor(model_file=path), pieces.read_model(path)
+    joins, pick = pieces._joins(model.pieces), random.Random(1)
+    # Words made up for the test.
+    parts = ["th", "er", "an", "Ver", "ción", "ß", "é", "日", "😀", "\n", "²", "_", "0"]
+    units = [pieces.BLANK * pick.randint(0, 3) + "".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(2000)]
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        found = pieces._merge(units, joins, model.first_byte)
+    finally:
+        sys.setprofile(None)
+    skip = len(library.encode("\n"))
+    assert found.to_pylist() == [library.encode("\n" + u.replace(pieces.BLANK, " "))[skip:] for u in units]
+    assert len(calls) < 5 * len(units)
+
+
 def test_decodes_any_ids(spark, model_file):
     model = pieces.read_model(model_file)
     first = model.first_byte
